@@ -114,35 +114,57 @@ def compile_lexicon(entries: Sequence[str]) -> str | None:
     return _trie_regex(cleaned)
 
 
+# Marks placed around matches before splitting. Unicode noncharacters; a text
+# that already holds one takes the slower exact path instead.
+_OPEN, _CLOSE = "\ufdd0", "\ufdd1"
+
+
 def segment_stages(lexicon_regex: str | None) -> list:
     """Segmentation as consecutive Column -> Column stages.
 
     Join the syllables of lexicon words with '_', greedy longest match from the
     left over whitespace tokens; output tokens are joined by one space. One
-    regex pass finds the matches left to right, ``split`` on the same regex
-    gives the text between them, and the two are interleaved again with the
-    matched spaces turned into underscores: linear in the text length. Each
-    stage reads the previous stage's column, so no regex runs twice.
+    regex pass wraps every match in marks; splitting at the opening mark (a
+    single character, so no pattern is compiled per row) gives pieces that each
+    start with a match, whose spaces become underscores. Linear in the text
+    length. Each stage reads the previous stage's column, so no regex runs twice.
     """
     if lexicon_regex is None:
         return [normalize_ws]
     pattern = F.lit(lexicon_regex)
 
-    def find(c: Column) -> Column:
-        return F.struct(
-            c.alias("t"), F.regexp_extract_all(c, pattern, 0).alias("m"), F.split(c, lexicon_regex, -1).alias("p")
-        )
+    def mark(c: Column) -> Column:
+        clean = (F.instr(c, _OPEN) == 0) & (F.instr(c, _CLOSE) == 0)
+        return F.struct(c.alias("t"), F.when(clean, F.regexp_replace(c, pattern, _OPEN + "$0" + _CLOSE)).alias("m"))
+
+    def glue(piece: Column) -> Column:
+        head = F.substring_index(piece, _CLOSE, 1)
+        tail = F.substring_index(piece, _CLOSE, -1)
+        return F.concat(F.replace(head, F.lit(" "), F.lit("_")), tail)
 
     def join(s: Column) -> Column:
-        m, p = s["m"], s["p"]
-        glued = F.zip_with(
-            m,
-            F.slice(p, 2, F.greatest(F.size(p) - 1, F.lit(1))),
-            lambda x, y: F.concat(F.replace(x, F.lit(" "), F.lit("_")), F.coalesce(y, F.lit(""))),
+        pieces = F.split(s["m"], _OPEN, -1)
+        fast = F.concat(
+            F.element_at(pieces, 1),
+            F.array_join(F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(1))), glue), ""),
         )
-        return F.when(F.size(m) == 0, s["t"]).otherwise(F.concat(F.element_at(p, 1), F.array_join(glued, "")))
+        return F.when(s["m"].isNull() & s["t"].isNotNull(), _segment_exact(s["t"], lexicon_regex)).otherwise(
+            F.when(F.size(pieces) <= 1, s["m"]).otherwise(fast)
+        )
+
+    return [normalize_ws, mark, join]
+
 
-    return [normalize_ws, find, join]
+def _segment_exact(text: Column, lexicon_regex: str) -> Column:
+    """Marker-free form (for texts holding the marks): split on the pattern."""
+    matches = F.regexp_extract_all(text, F.lit(lexicon_regex), 0)
+    pieces = F.split(text, lexicon_regex, -1)
+    glued = F.zip_with(
+        matches,
+        F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(1))),
+        lambda x, y: F.concat(F.replace(x, F.lit(" "), F.lit("_")), F.coalesce(y, F.lit(""))),
+    )
+    return F.when(F.size(matches) == 0, text).otherwise(F.concat(F.element_at(pieces, 1), F.array_join(glued, "")))
 
 
 def segment_words(c: Column, lexicon_regex: str | None) -> Column:

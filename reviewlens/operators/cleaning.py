@@ -38,7 +38,7 @@ class CleaningProfile:
     def apply(self, df: DataFrame, input_col: str, output_col: str) -> DataFrame:
         """Add ``output_col`` = the profile applied to ``input_col``."""
         tmp = f"__{output_col}_work"
-        out = df.withColumn(tmp, F.col(input_col))
+        out = spread(df).withColumn(tmp, F.col(input_col))
         for _, stages in self.steps:
             for fn in stages:
                 out = out.withColumn(tmp, fn(F.col(tmp)))
@@ -48,6 +48,36 @@ class CleaningProfile:
         return [n for n, _ in self.steps]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Cleaning is CPU-heavy per byte. When a batch scan yields fewer splits
+    than the cluster has cores (a few small files), spread the rows over all
+    cores first; large inputs already have more splits and pass unchanged."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a cleaned table to the session's checkpoint folder before
+    filtering, joining or exploding it.
+
+    Filters on a cleaned column (and those Catalyst infers from joins and
+    explodes) are pushed below the projection that computes it, which would
+    re-run the whole rewrite chain once per filter. A reliable checkpoint runs
+    the chain once, cuts the lineage, holds no executor memory and survives
+    the loss of an executor.
+    """
+    if df.isStreaming:
+        return df
+    from reviewlens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def step(name: str, res: CleaningResources) -> Step:
     """A named single step, bound to the dictionaries in ``res``."""
     lex = rewrite.compile_lexicon(res.lexicon)

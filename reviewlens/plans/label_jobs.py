@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import keyword_flag
 from reviewlens.operators import datasets, metrics
-from reviewlens.operators.cleaning import serving_profile, training_profile
+from reviewlens.operators.cleaning import materialize, serving_profile, training_profile
 from reviewlens.session import work_dir
 from reviewlens.sources import csv_files, dictionaries
 from reviewlens.sources.dictionaries import CleaningResources
@@ -32,7 +32,8 @@ def training_texts(spark: SparkSession, folder: str, res: CleaningResources | No
     res = res or CleaningResources.load(spark, folder)
     t = datasets.labelled_table(_labelled(spark, folder)).where(F.col("free_text").isNotNull())
     t = t.withColumn("label", datasets.collapse_label(F.col("label_id")))
-    return training_profile(res).apply(t, "free_text", "text").select("sample_id", "split", "label", "text")
+    cleaned = training_profile(res).apply(t, "free_text", "text").select("sample_id", "split", "label", "text")
+    return materialize(cleaned)
 
 
 def drop_empty_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import classify, features, metrics
+from reviewlens.operators.cleaning import materialize
 from reviewlens.plans.label_jobs import training_texts
 from reviewlens.session import work_dir
 from reviewlens.sources.dictionaries import CleaningResources
@@ -28,7 +29,8 @@ def hashed_tf(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _train_docs(spark: SparkSession, folder: str) -> DataFrame:
-    return features.with_bigrams(labelled_rows(spark, folder).where(F.col("split") == "train"))
+    docs = features.with_bigrams(labelled_rows(spark, folder).where(F.col("split") == "train"))
+    return materialize(docs)
 
 
 def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,8 +42,8 @@ def top_bigrams_per_label(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _prepared(spark: SparkSession, folder: str, res: CleaningResources) -> DataFrame:
-    # Cleaning is the costly part; keep the cleaned rows for the fits.
-    return classify.prepare(labelled_rows(spark, folder, res)).persist()
+    # The cleaned rows are persisted by training_texts; the fits reuse them.
+    return classify.prepare(labelled_rows(spark, folder, res))
 
 
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -28,6 +29,22 @@ def build_session(master: str | None = None, app_name: str = "reviewlens", conf:
     return builder.getOrCreate()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    Where it is unset (local runs, tests) a new local folder is made and
+    registered for the session.
+    """
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        base = tempfile.mkdtemp(prefix="reviewlens-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's outputs, under the session's shared
     checkpoint folder (``spark.checkpoint.dir``).
@@ -35,13 +52,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     Where that setting is unset (local runs, tests) a new local folder is made
     and registered as the checkpoint folder for the session.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir() if spark.sparkContext.getCheckpointDir() else None
-    if not base:
-        base = tempfile.mkdtemp(prefix="reviewlens-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
