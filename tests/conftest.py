@@ -35,3 +35,8 @@ def sf_small(data_root):
 @pytest.fixture(scope="session")
 def sf_mid(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sf_odd(data_root):
+    return os.path.join(data_root, "odd")
