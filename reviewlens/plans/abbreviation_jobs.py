@@ -109,3 +109,36 @@ def expand_in_context(spark: SparkSession, folder: str) -> DataFrame:
     joined = comments.select("sample_id", "free_text").join(per_comment, "sample_id", "left")
     text = F.when(F.col("spans").isNull(), F.col("free_text")).otherwise(D.splice(F.col("free_text"), F.col("spans")))
     return joined.select("sample_id", text.alias("text"))
+
+
+# SQL statements of the same results (DuckDB dialect, tables as views).
+_ANNOTATIONS_SQL = """
+SELECT abb, start_index, end_index, cmt, origin FROM abbreviation_spans
+GROUP BY abb, start_index, end_index, cmt, origin
+"""
+
+SPAN_MASK_SQL = """
+SELECT abb, start_index, end_index, cmt, origin,
+       CAST(CASE WHEN least(end_index, 8000) > start_index THEN range(start_index, least(end_index, 8000))
+                 ELSE [] END AS INTEGER[]) AS positions
+FROM (""" + _ANNOTATIONS_SQL + """) a
+"""
+
+ENCODE_LABELS_SQL = """
+SELECT origin, CAST(row_number() OVER (ORDER BY origin) - 1 AS INTEGER) AS label_index
+FROM (SELECT DISTINCT origin FROM abbreviation_spans WHERE origin IS NOT NULL) o
+"""
+
+ONE_HOT_ABBREVIATION_SQL = """
+SELECT a.abb, start_index, end_index, cmt, origin, CAST(i.ix AS INTEGER) AS feature_index
+FROM (""" + _ANNOTATIONS_SQL + """) a
+JOIN (SELECT abb, row_number() OVER (ORDER BY abb) - 1 AS ix FROM (SELECT DISTINCT abb FROM abbreviation_spans) d) i
+  ON a.abb = i.abb
+"""
+
+SPLICE_EXPANSIONS_SQL = """
+SELECT abb, start_index, end_index, cmt, origin,
+       substring(cmt, 1, start_index) || origin || substring(cmt, end_index + 1) AS expanded
+FROM (""" + _ANNOTATIONS_SQL + """) a
+WHERE origin IS NOT NULL AND end_index <= length(cmt)
+"""

@@ -119,3 +119,44 @@ def weighted_f1(spark: SparkSession, folder: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.classification_report(confusion_matrix(spark, folder))
+
+
+# SQL statements of the same results (DuckDB dialect, tables as views), used to
+# check the jobs above.
+LABELLED_TABLE_SQL = """
+SELECT sample_id, split, free_text,
+       CASE WHEN regexp_full_match(trim(label_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(label_id) AS INTEGER) END AS label_id
+FROM labelled_comments
+"""
+
+COLLAPSE_LABELS_SQL = """
+SELECT sample_id, split, CASE WHEN label_id = 2 THEN 1 ELSE label_id END AS label_id
+FROM (""" + LABELLED_TABLE_SQL + """) t
+"""
+
+LABEL_DISTRIBUTION_SQL = """
+SELECT split, label_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT free_text) AS BIGINT) AS distinct_texts
+FROM (""" + LABELLED_TABLE_SQL + """) t
+GROUP BY split, label_id
+"""
+
+PREVIEW_ROWS_SQL = """
+SELECT sample_id, free_text, label_id FROM labelled_comments
+WHERE split = 'train' ORDER BY sample_id LIMIT 5
+"""
+
+EXAMPLES_PER_LABEL_SQL = """
+SELECT label, CAST(rank AS INTEGER) AS rank, sample_id, free_text FROM (
+  SELECT label_id AS label, sample_id, free_text,
+         row_number() OVER (PARTITION BY label_id ORDER BY sample_id) AS rank
+  FROM (""" + LABELLED_TABLE_SQL + """) t
+  WHERE split = 'train' AND label_id IN (0, 1, 2)
+) r
+WHERE rank <= CASE label WHEN 0 THEN 10 ELSE 5 END
+"""
+
+READ_STOP_WORDS_SQL = "SELECT DISTINCT list_name, word FROM stop_words"
+
+READ_DICTIONARY_SQL = """
+SELECT rule_set, priority, key, value FROM rewrite_rules WHERE key IS NOT NULL AND length(key) > 0
+"""

@@ -84,3 +84,9 @@ def _flag_job(fn, name):
 flag_repeated_char = _flag_job(text.flag_repeated_char, "flag_repeated_char")
 flag_has_space = _flag_job(text.flag_has_space, "flag_has_space")
 flag_non_alpha = _flag_job(text.flag_non_alpha, "flag_non_alpha")
+
+
+# SQL statements of the same results (DuckDB dialect, tables as views).
+FLAG_HAS_SPACE_SQL = "SELECT sample_id, contains(free_text, ' ') AS flag FROM labelled_comments"
+
+LOWERCASE_SQL = "SELECT sample_id, lower(free_text) AS text FROM labelled_comments"
