@@ -20,7 +20,7 @@ from reviewlens.streaming import jobs
 def stream_source(spark: SparkSession, folder: str) -> DataFrame:
     """Land every feed record in a Parquet folder through a checkpoint."""
     base = work_dir(spark, "landed-feed")
-    q = jobs.land_records(jobs.feed_stream(spark, folder), f"{base}/data", f"{base}/checkpoint")
+    q = jobs.land_records(jobs.feed_stream(spark, folder, spread=False), f"{base}/data", f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{base}/data").select(*jobs.RECORD_COLUMNS)
 
@@ -58,7 +58,7 @@ def stream_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_redelivered(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "dedupe")
-    q = jobs.start_dedupe(jobs.feed_stream(spark, folder), f"{base}/checkpoint", f"{base}/sets")
+    q = jobs.start_dedupe(jobs.feed_stream(spark, folder, spread=False), f"{base}/checkpoint", f"{base}/sets")
     q.awaitTermination()
     return jobs.read_deduped(spark, f"{base}/sets")
 

@@ -32,12 +32,24 @@ def kafka_stream(spark: SparkSession, options: dict) -> DataFrame:
 
 
 def feed_stream(
-    spark: SparkSession, folder: str | None = None, name: str = "feed_messages", kafka_options: dict | None = None
+    spark: SparkSession,
+    folder: str | None = None,
+    name: str = "feed_messages",
+    kafka_options: dict | None = None,
+    spread: bool = True,
 ) -> DataFrame:
-    """The raw review feed as a stream of topic records."""
+    """The raw review feed as a stream of topic records.
+
+    With ``spread`` each micro-batch is spread over all cores before the
+    CPU-heavy cleaning: a topic is read with at least that many offset-range
+    tasks (no shuffle), landed files are repartitioned.
+    """
+    cores = spark.sparkContext.defaultParallelism
     if kafka_options:
-        return kafka_stream(spark, kafka_options)
-    return stream_table(spark, folder, name)
+        opts = {"minPartitions": str(cores), **kafka_options} if spread else kafka_options
+        return kafka_stream(spark, opts)
+    records = stream_table(spark, folder, name)
+    return records.repartition(cores) if spread else records
 
 
 def _trigger(writer, trigger: dict | None):
