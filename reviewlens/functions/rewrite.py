@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import normalize_ws, squeeze_spaces, tokens
+from reviewlens.functions.text import normalize_ws, only_if, squeeze_spaces, tokens
 
 # Above this many rules a sequential fold is expressed with one higher-order
 # ``aggregate`` instead of nested ``replace`` calls, keeping the plan small.
@@ -36,17 +36,19 @@ def ordered_replace(c: Column, rules: Sequence[tuple[str, str]], pad_value: bool
     return F.aggregate(arr, c, lambda acc, r: F.replace(acc, r["k"], r["v"]))
 
 
-def rewrite_with_rules(c: Column, rules: Sequence[tuple[str, str]]) -> Column:
+def rewrite_with_rules(c: Column, rules: Sequence[tuple[str, str]], squeezed: bool = False) -> Column:
     """Ordered substring rewrite into space-padded values, then squeeze spaces."""
-    return squeeze_spaces(ordered_replace(c, rules))
+    keys = [k for k, _ in rules if k]
+    return only_if(c, keys, squeeze_spaces(ordered_replace(c, rules)), squeezed)
 
 
-def expand_phrases(c: Column, rules: Sequence[tuple[str, str]]) -> Column:
+def expand_phrases(c: Column, rules: Sequence[tuple[str, str]], squeezed: bool = False) -> Column:
     """Replace space-delimited phrases in order; the text is padded by one space
     at each end, so adjacent equal phrases share a space (x x x -> y x y)."""
     padded = F.concat(F.lit(" "), c, F.lit(" "))
     pairs = [(" " + k + " ", " " + v + " ") for k, v in rules if k]
-    return squeeze_spaces(ordered_replace(padded, pairs, pad_value=False))
+    keys = [k for k, _ in rules if k]
+    return only_if(c, keys, squeeze_spaces(ordered_replace(padded, pairs, pad_value=False)), squeezed)
 
 
 def resolve_token_rules(rules: Sequence[tuple[str, str]]) -> dict[str, str]:
@@ -148,8 +150,10 @@ def segment_stages(lexicon_regex: str | None) -> list:
             F.element_at(pieces, 1),
             F.array_join(F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(1))), glue), ""),
         )
-        return F.when(s["m"].isNull() & s["t"].isNotNull(), _segment_exact(s["t"], lexicon_regex)).otherwise(
-            F.when(F.size(pieces) <= 1, s["m"]).otherwise(fast)
+        return (
+            F.when(s["m"].isNull() & s["t"].isNotNull(), _segment_exact(s["t"], lexicon_regex))
+            .when(F.instr(s["m"], _OPEN) == 0, s["m"])
+            .otherwise(fast)
         )
 
     return [normalize_ws, mark, join]

@@ -20,7 +20,10 @@ TOKEN = r"(?U)" + NOT_WS + "+"
 _WS_RUN = r"(?U)" + WS + "+"
 # Leading whitespace, or trailing whitespace that starts a final run (the
 # lookbehind keeps the scan linear on long whitespace runs).
-_STRIP = r"(?U)\A" + WS + r"+|(?<!" + WS + r")" + WS + r"++\z"
+_STRIP = r"(?U)\A" + WS + r"++|(?<!" + WS + r")" + WS + r"++\z"
+# The same, plus every space that is followed by another space: removing these
+# in one pass squeezes space runs and strips the ends together.
+_SQUEEZE = _STRIP + r"| (?= )"
 
 # Characters counted as digits when dropping tokens: decimal digits of any
 # script, superscripts ¹²³⁰⁴⁵⁶⁷⁸⁹, subscripts ₀-₉ and circled ①-⑨.
@@ -62,9 +65,9 @@ def strip_ws(c: Column) -> Column:
 def squeeze_spaces(c: Column) -> Column:
     """Runs of U+0020 become one space, then whitespace is stripped at both ends.
 
-    Inner tabs and newlines stay. Idempotent.
+    Inner tabs and newlines stay. Idempotent. One regex pass.
     """
-    return strip_ws(F.regexp_replace(c, " {2,}", " "))
+    return F.regexp_replace(c, _SQUEEZE, "")
 
 
 def normalize_ws(c: Column) -> Column:
@@ -99,16 +102,36 @@ def lowercase(c: Column) -> Column:
     return F.lower(c)
 
 
-def remove_urls(c: Column) -> Column:
-    return squeeze_spaces(F.regexp_replace(c, URL, " "))
+def contains_any(c: Column, needles) -> Column:
+    """True when any literal needle occurs in the text (byte search, no regex)."""
+    cond = None
+    for n in needles:
+        hit = F.instr(c, n) > 0
+        cond = hit if cond is None else (cond | hit)
+    return cond if cond is not None else F.lit(False)
 
 
-def remove_emails(c: Column) -> Column:
-    return squeeze_spaces(F.regexp_replace(c, MAIL, " "))
+def only_if(c: Column, needles, op: Column, squeezed: bool) -> Column:
+    """``op``, skipped when none of the literal needles it needs is present.
+
+    Only for input already squeezed: the skipped rule could not change such a
+    text, and squeezing it again is a no-op.
+    """
+    if not squeezed:
+        return op
+    return F.when(contains_any(c, needles), op).otherwise(c)
+
+
+def remove_urls(c: Column, squeezed: bool = False) -> Column:
+    return only_if(c, ("http://", "https://", "www."), squeeze_spaces(F.regexp_replace(c, URL, " ")), squeezed)
+
+
+def remove_emails(c: Column, squeezed: bool = False) -> Column:
+    return only_if(c, ("@",), squeeze_spaces(F.regexp_replace(c, MAIL, " ")), squeezed)
 
 
-def remove_tags(c: Column) -> Column:
-    return squeeze_spaces(F.regexp_replace(c, TAG, " "))
+def remove_tags(c: Column, squeezed: bool = False) -> Column:
+    return only_if(c, ("@", "#", "://"), squeeze_spaces(F.regexp_replace(c, TAG, " ")), squeezed)
 
 
 def drop_digit_tokens(c: Column) -> Column:
@@ -117,16 +140,16 @@ def drop_digit_tokens(c: Column) -> Column:
     return normalize_ws(F.regexp_replace(c, digit_token, ""))
 
 
-def strip_sentence_punct(c: Column) -> Column:
-    return squeeze_spaces(F.regexp_replace(c, r"[.,?!]", " "))
+def strip_sentence_punct(c: Column, squeezed: bool = False) -> Column:
+    return only_if(c, (".", ",", "?", "!"), squeeze_spaces(F.regexp_replace(c, r"[.,?!]", " ")), squeezed)
 
 
-def normalize_laughter(c: Column) -> Column:
+def normalize_laughter(c: Column, squeezed: bool = False) -> Column:
     """Each original token holding a laughter marker is replaced, as a substring
     of the running text, by ' ha ha ' (tokens in order, repeats included)."""
     laugh_tokens = F.filter(tokens(c), lambda t: t.rlike(_LAUGH))
     replaced = F.aggregate(laugh_tokens, c, lambda acc, t: F.replace(acc, t, F.lit(" ha ha ")))
-    return squeeze_spaces(replaced)
+    return only_if(c, LAUGH_MARKERS, squeeze_spaces(replaced), squeezed)
 
 
 def remove_emoji(c: Column) -> Column:

@@ -78,27 +78,43 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def step(name: str, res: CleaningResources) -> Step:
-    """A named single step, bound to the dictionaries in ``res``."""
+# Steps whose output has single inner spaces and no whitespace at the ends.
+_SQUEEZING = {
+    "remove_stop_words", "remove_stop_words_underscore", "emoticons_to_emoji", "remove_urls", "remove_emails",
+    "remove_tags", "drop_digit_tokens", "strip_sentence_punct", "normalize_laughter", "expand_phrases",
+    "remove_emoji", "collapse_repeats", "strip_symbols", "expand_abbreviations", "emoji_to_words",
+    "segment_words", "squeeze_spaces",
+}
+# Steps that keep their input squeezed if it was.
+_PRESERVING = {"lowercase"}
+
+
+def step(name: str, res: CleaningResources, squeezed: bool = False) -> Step:
+    """A named single step, bound to the dictionaries in ``res``.
+
+    ``squeezed`` says the input is already squeezed, which lets rewrite steps
+    skip rows holding nothing they could change.
+    """
     lex = rewrite.compile_lexicon(res.lexicon)
+    q = squeezed
     table: dict[str, Callable[[Column], Column] | list] = {
         "strip_boilerplate": text.strip_boilerplate,
         "remove_stop_words": lambda c: text.remove_stop_words(c, res.words(SPACE_LIST)),
         "remove_stop_words_underscore": lambda c: text.remove_stop_words(c, res.words(UNDERSCORE_LIST)),
         "lowercase": text.lowercase,
-        "emoticons_to_emoji": lambda c: rewrite.rewrite_with_rules(c, res.rule_list(EMOTICON)),
-        "remove_urls": text.remove_urls,
-        "remove_emails": text.remove_emails,
-        "remove_tags": text.remove_tags,
+        "emoticons_to_emoji": lambda c: rewrite.rewrite_with_rules(c, res.rule_list(EMOTICON), q),
+        "remove_urls": lambda c: text.remove_urls(c, q),
+        "remove_emails": lambda c: text.remove_emails(c, q),
+        "remove_tags": lambda c: text.remove_tags(c, q),
         "drop_digit_tokens": text.drop_digit_tokens,
-        "strip_sentence_punct": text.strip_sentence_punct,
-        "normalize_laughter": text.normalize_laughter,
-        "expand_phrases": lambda c: rewrite.expand_phrases(c, res.rule_list(PHRASE_ABBR)),
+        "strip_sentence_punct": lambda c: text.strip_sentence_punct(c, q),
+        "normalize_laughter": lambda c: text.normalize_laughter(c, q),
+        "expand_phrases": lambda c: rewrite.expand_phrases(c, res.rule_list(PHRASE_ABBR), q),
         "remove_emoji": text.remove_emoji,
         "collapse_repeats": text.collapse_repeats,
         "strip_symbols": text.strip_symbols,
         "expand_abbreviations": lambda c: rewrite.expand_abbreviations(c, res.rule_list(TOKEN_ABBR)),
-        "emoji_to_words": lambda c: rewrite.rewrite_with_rules(c, res.rule_list(EMOJI_WORD)),
+        "emoji_to_words": lambda c: rewrite.rewrite_with_rules(c, res.rule_list(EMOJI_WORD), q),
         "segment_words": rewrite.segment_stages(lex),
         "squeeze_spaces": text.squeeze_spaces,
     }
@@ -132,7 +148,11 @@ TRAINING_STEPS = ("lowercase", *CORE_STEPS, "segment_words", "remove_stop_words_
 def profile(name: str, res: CleaningResources) -> CleaningProfile:
     """The named profile ('serving' or 'training') bound to ``res``."""
     names = {"serving": SERVING_STEPS, "training": TRAINING_STEPS}[name]
-    return CleaningProfile(name, [step(n, res) for n in names], res)
+    steps, squeezed = [], False
+    for n in names:
+        steps.append(step(n, res, squeezed))
+        squeezed = n in _SQUEEZING or (squeezed and n in _PRESERVING)
+    return CleaningProfile(name, steps, res)
 
 
 def serving_profile(res: CleaningResources) -> CleaningProfile:
