@@ -144,8 +144,11 @@ def segment_stages(lexicon_regex: str | None) -> list:
         tail = F.substring_index(piece, _CLOSE, -1)
         return F.concat(F.replace(head, F.lit(" "), F.lit("_")), tail)
 
+    def split(s: Column) -> Column:
+        return F.struct(s["t"].alias("t"), s["m"].alias("m"), F.split(s["m"], _OPEN, -1).alias("p"))
+
     def join(s: Column) -> Column:
-        pieces = F.split(s["m"], _OPEN, -1)
+        pieces = s["p"]
         fast = F.concat(
             F.element_at(pieces, 1),
             F.array_join(F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(1))), glue), ""),
@@ -156,7 +159,7 @@ def segment_stages(lexicon_regex: str | None) -> list:
             .otherwise(fast)
         )
 
-    return [normalize_ws, mark, join]
+    return [normalize_ws, mark, split, join]
 
 
 def _segment_exact(text: Column, lexicon_regex: str) -> Column:
