@@ -42,6 +42,8 @@ URL = r"(?U)(?:https?://|www\.)" + NOT_WS + "+"
 # An '@'-delimited segment, '@', and a following segment holding an inner dot.
 # Matches start only at a segment start, which keeps the scan linear.
 MAIL = r"(?<![^@])[^@]++@[^@]+\.[^@]+"
+# Token-scoped variant: one whitespace token holding '@' and a later inner dot.
+MAIL_TOKEN = r"(?U)(?<![^\s@])[^\s@]++@[^\s@]+\.[^\s@]+"
 # Mentions, hashtags and '://' fragments up to the next whitespace.
 TAG = r"(?U)(?:[@#]|://)" + NOT_WS + "+"
 # Runs of one repeated word character (letters, digits of any script, '_').
@@ -126,8 +128,12 @@ def remove_urls(c: Column, squeezed: bool = False) -> Column:
     return only_if(c, ("http://", "https://", "www."), squeeze_spaces(F.regexp_replace(c, URL, " ")), squeezed)
 
 
-def remove_emails(c: Column, squeezed: bool = False) -> Column:
-    return only_if(c, ("@",), squeeze_spaces(F.regexp_replace(c, MAIL, " ")), squeezed)
+def remove_emails(c: Column, squeezed: bool = False, scope: str = "segment") -> Column:
+    """Blank address-like spans. ``scope='segment'`` (default) blanks whole
+    '@'-delimited segments, spaces included, which usually erases most of the
+    comment; ``scope='token'`` blanks only the whitespace token of the address."""
+    pattern = {"segment": MAIL, "token": MAIL_TOKEN}[scope]
+    return only_if(c, ("@",), squeeze_spaces(F.regexp_replace(c, pattern, " ")), squeezed)
 
 
 def remove_tags(c: Column, squeezed: bool = False) -> Column:
@@ -144,11 +150,20 @@ def strip_sentence_punct(c: Column, squeezed: bool = False) -> Column:
     return only_if(c, (".", ",", "?", "!"), squeeze_spaces(F.regexp_replace(c, r"[.,?!]", " ")), squeezed)
 
 
-def normalize_laughter(c: Column, squeezed: bool = False) -> Column:
-    """Each original token holding a laughter marker is replaced, as a substring
-    of the running text, by ' ha ha ' (tokens in order, repeats included)."""
-    laugh_tokens = F.filter(tokens(c), lambda t: t.rlike(_LAUGH))
-    replaced = F.aggregate(laugh_tokens, c, lambda acc, t: F.replace(acc, t, F.lit(" ha ha ")))
+def normalize_laughter(c: Column, squeezed: bool = False, exact: bool = True) -> Column:
+    """Laughter tokens become 'ha ha'.
+
+    ``exact=True`` (default): each original token holding a marker is replaced,
+    as a substring of the running text, by ' ha ha ' (tokens in order, repeats
+    included), so 'kk kkk' gives 'ha ha ha ha k'. ``exact=False`` replaces each
+    such token once, as a token: 'kk kkk' gives 'ha ha ha ha'.
+    """
+    if exact:
+        laugh_tokens = F.filter(tokens(c), lambda t: t.rlike(_LAUGH))
+        replaced = F.aggregate(laugh_tokens, c, lambda acc, t: F.replace(acc, t, F.lit(" ha ha ")))
+    else:
+        token = r"(?U)(?<!" + NOT_WS + r")" + NOT_WS + r"*?(?:" + _LAUGH + r")" + NOT_WS + "*"
+        replaced = F.regexp_replace(c, token, " ha ha ")
     return only_if(c, LAUGH_MARKERS, squeeze_spaces(replaced), squeezed)
 
 

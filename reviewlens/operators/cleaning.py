@@ -145,8 +145,20 @@ SERVING_STEPS = ("strip_boilerplate", "remove_stop_words", "lowercase", *CORE_ST
 TRAINING_STEPS = ("lowercase", *CORE_STEPS, "segment_words", "remove_stop_words_underscore")
 
 
-def profile(name: str, res: CleaningResources) -> CleaningProfile:
-    """The named profile ('serving' or 'training') bound to ``res``."""
+def profile(name: str, res: CleaningResources, keep_words=()) -> CleaningProfile:
+    """The named profile ('serving' or 'training') bound to ``res``.
+
+    ``keep_words`` are removed from both stop-word lists first; the serving
+    list holds the sentiment keyword and the negation 'không', so keeping them
+    lets the keyword rule see text such as 'hàng tốt'.
+    """
+    if keep_words:
+        keep = set(keep_words)
+        res = CleaningResources(
+            stop_words={k: [w for w in v if w not in keep] for k, v in res.stop_words.items()},
+            rules=res.rules,
+            lexicon=res.lexicon,
+        )
     names = {"serving": SERVING_STEPS, "training": TRAINING_STEPS}[name]
     steps, squeezed = [], False
     for n in names:
@@ -155,12 +167,12 @@ def profile(name: str, res: CleaningResources) -> CleaningProfile:
     return CleaningProfile(name, steps, res)
 
 
-def serving_profile(res: CleaningResources) -> CleaningProfile:
-    return profile("serving", res)
+def serving_profile(res: CleaningResources, keep_words=()) -> CleaningProfile:
+    return profile("serving", res, keep_words)
 
 
-def training_profile(res: CleaningResources) -> CleaningProfile:
-    return profile("training", res)
+def training_profile(res: CleaningResources, keep_words=()) -> CleaningProfile:
+    return profile("training", res, keep_words)
 
 
 def apply_step(df: DataFrame, name: str, res: CleaningResources, input_col: str, output_col: str) -> DataFrame:

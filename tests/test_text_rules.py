@@ -144,3 +144,15 @@ def test_long_text_cleans_in_bounded_time(spark):
     out = serving_profile(res).apply(df, "c", "p").first()["p"]
     assert time.time() - t < 60
     assert out.startswith("a_b xin chào bạn a_b")
+
+
+def test_options(spark):
+    # Made-up address for the test.
+    assert apply_col(spark, lambda c: text.remove_emails(c, scope="token"), ["liên hệ a@b.example nhé"]) == ["liên hệ nhé"]
+    assert apply_col(spark, lambda c: text.normalize_laughter(c, exact=False), ["kk kkk ahihi vui"]) == [
+        "ha ha ha ha ha ha vui"
+    ]
+    res = CleaningResources(stop_words={"space": ["tốt", "không", "rất"]}, rules={}, lexicon=[])
+    df = spark.createDataFrame([(1, "hàng rất tốt")], "id int, c string")
+    out = serving_profile(res, keep_words=["tốt"]).apply(df, "c", "p").first()["p"]
+    assert out == "hàng tốt"
