@@ -51,7 +51,10 @@ def examples_per_label(table: DataFrame, per_label: dict[int, int], split: str =
         F.col("label_id").alias("label"), "sample_id", "free_text"
     )
     ranked = rows.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= F.element_at(k, F.col("label"))).select(
+    # The literal bound lets Catalyst keep only that many rows per label in
+    # each task before the shuffle (a window group limit).
+    top = ranked.where(F.col("rank") <= max(per_label.values()))
+    return top.where(F.col("rank") <= F.element_at(k, F.col("label"))).select(
         "label", F.col("rank").cast("int").alias("rank"), "sample_id", "free_text"
     )
 
