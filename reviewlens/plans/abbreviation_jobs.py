@@ -142,3 +142,28 @@ SELECT abb, start_index, end_index, cmt, origin,
 FROM (""" + _ANNOTATIONS_SQL + """) a
 WHERE origin IS NOT NULL AND end_index <= length(cmt)
 """
+
+
+def expansion_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out check of the expansion model, per abbreviation.
+
+    Fit on the 'train' annotation rows, score the 'test' rows with a known
+    origin on their own spans, and compare with always choosing the sense most
+    often seen with that abbreviation in training: abb, rows, model_accuracy,
+    baseline_accuracy.
+    """
+    ann = annotations(spark, folder)
+    train = ann.where(F.col("split") == "train")
+    test = ann.where((F.col("split") == "test") & F.col("origin").isNotNull())
+    scored = D.fit_expansion_model(train).predict(test)
+    counts = train.where(F.col("origin").isNotNull()).groupBy("abb", "origin").agg(F.count(F.lit(1)).alias("n"))
+    # Most frequent sense per abbreviation (ties: smallest origin).
+    common = counts.groupBy("abb").agg(
+        F.min_by("origin", F.struct((-F.col("n")).alias("neg_n"), F.col("origin").alias("o"))).alias("common")
+    )
+    joined = scored.join(common, "abb", "left")
+    return joined.groupBy("abb").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg((F.col("expansion") == F.col("origin")).cast("double")).alias("model_accuracy"),
+        F.avg(F.coalesce(F.col("common") == F.col("origin"), F.lit(False)).cast("double")).alias("baseline_accuracy"),
+    )

@@ -122,3 +122,19 @@ def test_span_mask_and_splice(spark, odd):
     for r in abbreviation_jobs.splice_expansions(spark, odd).collect():
         c = r["cmt"]
         assert r["expanded"] == c[: r["start_index"]] + r["origin"] + c[r["end_index"] :]
+
+
+def test_expansion_model_beats_most_common_sense(spark, data_root):
+    rows = abbreviation_jobs.expansion_accuracy(spark, os.path.join(data_root, "sf0.01")).collect()
+    n = sum(r["rows"] for r in rows)
+    model = sum(r["rows"] * r["model_accuracy"] for r in rows) / n
+    base = sum(r["rows"] * r["baseline_accuracy"] for r in rows) / n
+    assert model > base
+
+
+def test_tree_beats_majority_share(spark, data_root):
+    preds = model_jobs.train_tree_classifier(spark, os.path.join(data_root, "sf0.01")).collect()
+    acc = sum(r["label"] == r["prediction"] for r in preds) / len(preds)
+    labels = [r["label"] for r in preds]
+    majority = max(labels.count(v) for v in set(labels)) / len(labels)
+    assert acc > majority
