@@ -54,10 +54,13 @@ def spread(df: DataFrame) -> DataFrame:
     cores first; large inputs already have more splits and pass unchanged."""
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # No RDD view (for example over Spark Connect): leave the plan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -22,14 +22,11 @@ def ratings_array(pages: DataFrame) -> DataFrame:
     Null when the page is not status 200, the body is not a JSON object, or
     data.ratings is missing, null or not an array.
     """
-    v = F.expr("try_parse_json(body)")
-    ok = (F.col("status") == 200) & F.col("_v").isNotNull() & F.expr("schema_of_variant(_v) like 'OBJECT%'")
+    v = F.try_parse_json("body")
+    ok = (F.col("status") == 200) & F.col("_v").isNotNull() & F.schema_of_variant("_v").startswith("OBJECT")
     return (
         pages.withColumn("_v", v)
-        .withColumn(
-            "ratings",
-            F.when(ok, F.expr("try_variant_get(_v, '$.data.ratings', 'array<variant>')")),
-        )
+        .withColumn("ratings", F.when(ok, F.try_variant_get("_v", "$.data.ratings", "array<variant>")))
         .drop("_v")
     )
 
@@ -39,7 +36,7 @@ def review_elements(pages: DataFrame, keep=PAGE_COLUMNS) -> DataFrame:
     whether it is a JSON object (``is_item``)."""
     arr = ratings_array(pages)
     return arr.select(*keep, F.posexplode("ratings").alias("position", "item")).withColumn(
-        "is_item", F.expr("schema_of_variant(item) like 'OBJECT%'")
+        "is_item", F.schema_of_variant("item").startswith("OBJECT")
     )
 
 
@@ -51,34 +48,26 @@ def review_items(pages: DataFrame, keep=PAGE_COLUMNS) -> DataFrame:
 def json_field(item: Column, key: str) -> Column:
     """The item's value at ``key`` as a variant: SQL null when the key is absent,
     a variant null when the value is JSON null."""
-    return F.expr(f"variant_get({_sql(item)}, '$.{key}')")
-
-
-def _sql(c: Column) -> str:
-    # Column names used here are plain identifiers.
-    return c._jc.toString()
+    return F.variant_get(item, f"$.{key}", "variant")
 
 
 def as_integer(v: Column) -> Column:
     """bigint when the variant holds a JSON integer, else null."""
-    t = F.expr(f"schema_of_variant({_sql(v)})")
-    return F.when(t.isin(*_INT_TYPES), F.expr(f"variant_get({_sql(v)}, '$', 'bigint')"))
+    return F.when(F.schema_of_variant(v).isin(*_INT_TYPES), F.variant_get(v, "$", "bigint"))
 
 
 def as_string(v: Column) -> Column:
     """The string when the variant holds a JSON string, else null."""
-    t = F.expr(f"schema_of_variant({_sql(v)})")
-    return F.when(t == "STRING", F.expr(f"variant_get({_sql(v)}, '$', 'string')"))
+    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
 def as_text(v: Column) -> Column:
     """Message text of a present value: null for JSON null, the string for a JSON
     string, the JSON text of anything else ('5' for 5). Absent stays null."""
-    t = F.expr(f"schema_of_variant({_sql(v)})")
     return (
-        F.when(v.isNull() | F.expr(f"is_variant_null({_sql(v)})"), F.lit(None).cast("string"))
-        .when(t == "STRING", F.expr(f"variant_get({_sql(v)}, '$', 'string')"))
-        .otherwise(F.expr(f"to_json({_sql(v)})"))
+        F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
+        .when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+        .otherwise(F.to_json(v))
     )
 
 
@@ -153,7 +142,7 @@ def format_review_time(pages: DataFrame, zone: str = "UTC") -> DataFrame:
 def _json_value(v: Column) -> Column:
     """JSON text of a message field: '"N/A"' when absent, 'null' for JSON null,
     the value's own JSON otherwise (numbers stay numbers)."""
-    return F.when(v.isNull(), F.lit('"N/A"')).otherwise(F.coalesce(F.expr(f"to_json({_sql(v)})"), F.lit("null")))
+    return F.when(v.isNull(), F.lit('"N/A"')).otherwise(F.coalesce(F.to_json(v), F.lit("null")))
 
 
 def encode_reviews(pages: DataFrame, zone: str = "UTC") -> DataFrame:
