@@ -113,6 +113,14 @@ def contains_any(c: Column, needles) -> Column:
     return cond if cond is not None else F.lit(False)
 
 
+def only_if_match(c: Column, pattern: str, op: Column, squeezed: bool) -> Column:
+    """``op``, skipped when ``pattern`` finds nothing (one find pass instead of
+    a replace and a squeeze). Only for input already squeezed, as below."""
+    if not squeezed:
+        return op
+    return F.when(c.rlike(pattern), op).otherwise(c)
+
+
 def only_if(c: Column, needles, op: Column, squeezed: bool) -> Column:
     """``op``, skipped when none of the literal needles it needs is present.
 
@@ -140,10 +148,13 @@ def remove_tags(c: Column, squeezed: bool = False) -> Column:
     return only_if(c, ("@", "#", "://"), squeeze_spaces(F.regexp_replace(c, TAG, " ")), squeezed)
 
 
-def drop_digit_tokens(c: Column) -> Column:
+def drop_digit_tokens(c: Column, squeezed: bool = False) -> Column:
     """Drop whitespace tokens holding any digit; join the rest with one space."""
     digit_token = r"(?U)(?<!" + NOT_WS + r")" + NOT_WS + "*" + DIGIT_CLASS + NOT_WS + "*"
-    return normalize_ws(F.regexp_replace(c, digit_token, ""))
+    # A squeezed text without digits changes only if it holds whitespace other
+    # than single spaces (which joining turns into spaces).
+    changes = r"(?U)" + DIGIT_CLASS + r"|[^\S ]|[\x1c-\x1f]"
+    return only_if_match(c, changes, normalize_ws(F.regexp_replace(c, digit_token, "")), squeezed)
 
 
 def strip_sentence_punct(c: Column, squeezed: bool = False) -> Column:
@@ -167,16 +178,16 @@ def normalize_laughter(c: Column, squeezed: bool = False, exact: bool = True) ->
     return only_if(c, LAUGH_MARKERS, squeeze_spaces(replaced), squeezed)
 
 
-def remove_emoji(c: Column) -> Column:
-    return squeeze_spaces(F.regexp_replace(c, EMOJI_RUN, " "))
+def remove_emoji(c: Column, squeezed: bool = False) -> Column:
+    return only_if_match(c, EMOJI_RUN, squeeze_spaces(F.regexp_replace(c, EMOJI_RUN, " ")), squeezed)
 
 
-def collapse_repeats(c: Column) -> Column:
-    return squeeze_spaces(F.regexp_replace(c, REPEAT, "$1"))
+def collapse_repeats(c: Column, squeezed: bool = False) -> Column:
+    return only_if_match(c, REPEAT, squeeze_spaces(F.regexp_replace(c, REPEAT, "$1")), squeezed)
 
 
-def strip_symbols(c: Column) -> Column:
-    return squeeze_spaces(F.regexp_replace(c, SYMBOL, " "))
+def strip_symbols(c: Column, squeezed: bool = False) -> Column:
+    return only_if_match(c, SYMBOL, squeeze_spaces(F.regexp_replace(c, SYMBOL, " ")), squeezed)
 
 
 def keyword_flag(c: Column, keyword: str = SENTIMENT_KEYWORD) -> Column:

@@ -109,13 +109,13 @@ def step(name: str, res: CleaningResources, squeezed: bool = False) -> Step:
         "remove_urls": lambda c: text.remove_urls(c, q),
         "remove_emails": lambda c: text.remove_emails(c, q),
         "remove_tags": lambda c: text.remove_tags(c, q),
-        "drop_digit_tokens": text.drop_digit_tokens,
+        "drop_digit_tokens": lambda c: text.drop_digit_tokens(c, q),
         "strip_sentence_punct": lambda c: text.strip_sentence_punct(c, q),
         "normalize_laughter": lambda c: text.normalize_laughter(c, q),
         "expand_phrases": lambda c: rewrite.expand_phrases(c, res.rule_list(PHRASE_ABBR), q),
-        "remove_emoji": text.remove_emoji,
-        "collapse_repeats": text.collapse_repeats,
-        "strip_symbols": text.strip_symbols,
+        "remove_emoji": lambda c: text.remove_emoji(c, q),
+        "collapse_repeats": lambda c: text.collapse_repeats(c, q),
+        "strip_symbols": lambda c: text.strip_symbols(c, q),
         "expand_abbreviations": lambda c: rewrite.expand_abbreviations(c, res.rule_list(TOKEN_ABBR)),
         "emoji_to_words": lambda c: rewrite.rewrite_with_rules(c, res.rule_list(EMOJI_WORD), q),
         "segment_words": rewrite.segment_stages(lex),

@@ -134,6 +134,26 @@ def test_profiles_match_plain_python_on_odd_rows(spark, odd):
         assert not (set(row["t"].split()) & under)
 
 
+def test_profiles_on_made_up_edge_rows(spark):
+    # Made-up rows with separators, tabs, digits, emoji and symbols in odd places.
+    res = CleaningResources(
+        stop_words={"space": ["và"], "underscore": ["cảm_ơn"]},
+        rules={"token_abbr": [("k", "không")], "emoticon": [(":)", "🙂")], "phrase_abbr": [("ok ok", "ổn")]},
+        lexicon=["cảm ơn", "a b"],
+    )
+    rows = [
+        "a\x1cb c", "x\tk y", "  a b\n", "đẹp😍 :) ok ok", "Cảm ơn 2 lần!!!", "a__b c--d", "k\x1fk", "", " ",
+        "ha\u00a0ha kk", "@a b@c.d e", "tốttt 100k",
+    ]
+    r = {k: res.rule_list(k) for k in ("emoticon", "phrase_abbr", "token_abbr")}
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "i int, t string")
+    out = training_profile(res).apply(serving_profile(res).apply(df, "t", "s"), "t", "u").collect()
+    for row in out:
+        t = rows[row["i"]]
+        assert row["s"] == B.serving(t, r, {"và"}, res.lexicon), t
+        assert row["u"] == B.training(t, r, {"cảm_ơn"}, res.lexicon), t
+
+
 def test_long_text_cleans_in_bounded_time(spark):
     import time
 
