@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import normalize_ws, only_if, squeeze_spaces, tokens
+from reviewlens.functions.text import normalize_ws, once, only_if, squeeze_spaces, tokens
 
 # Above this many rules a sequential fold is expressed with one higher-order
 # ``aggregate`` instead of nested ``replace`` calls, keeping the plan small.
@@ -39,16 +39,20 @@ def ordered_replace(c: Column, rules: Sequence[tuple[str, str]], pad_value: bool
 def rewrite_with_rules(c: Column, rules: Sequence[tuple[str, str]], squeezed: bool = False) -> Column:
     """Ordered substring rewrite into space-padded values, then squeeze spaces."""
     keys = [k for k, _ in rules if k]
-    return only_if(c, keys, squeeze_spaces(ordered_replace(c, rules)), squeezed)
+    return only_if(c, keys, lambda x: squeeze_spaces(ordered_replace(x, rules)), squeezed)
 
 
 def expand_phrases(c: Column, rules: Sequence[tuple[str, str]], squeezed: bool = False) -> Column:
     """Replace space-delimited phrases in order; the text is padded by one space
     at each end, so adjacent equal phrases share a space (x x x -> y x y)."""
-    padded = F.concat(F.lit(" "), c, F.lit(" "))
     pairs = [(" " + k + " ", " " + v + " ") for k, v in rules if k]
     keys = [k for k, _ in rules if k]
-    return only_if(c, keys, squeeze_spaces(ordered_replace(padded, pairs, pad_value=False)), squeezed)
+
+    def op(x: Column) -> Column:
+        padded = F.concat(F.lit(" "), x, F.lit(" "))
+        return squeeze_spaces(ordered_replace(padded, pairs, pad_value=False))
+
+    return only_if(c, keys, op, squeezed)
 
 
 def resolve_token_rules(rules: Sequence[tuple[str, str]]) -> dict[str, str]:
@@ -136,28 +140,34 @@ def segment_stages(lexicon_regex: str | None) -> list:
     pattern = F.lit(lexicon_regex)
 
     def mark(c: Column) -> Column:
-        clean = (F.instr(c, _OPEN) == 0) & (F.instr(c, _CLOSE) == 0)
-        return F.struct(c.alias("t"), F.when(clean, F.regexp_replace(c, pattern, _OPEN + "$0" + _CLOSE)).alias("m"))
+        def fn(x: Column) -> Column:
+            clean = (F.instr(x, _OPEN) == 0) & (F.instr(x, _CLOSE) == 0)
+            return F.struct(x.alias("t"), F.when(clean, F.regexp_replace(x, pattern, _OPEN + "$0" + _CLOSE)).alias("m"))
+
+        return once(c, fn)
 
     def glue(piece: Column) -> Column:
         head = F.substring_index(piece, _CLOSE, 1)
         tail = F.substring_index(piece, _CLOSE, -1)
         return F.concat(F.replace(head, F.lit(" "), F.lit("_")), tail)
 
-    def split(s: Column) -> Column:
-        return F.struct(s["t"].alias("t"), s["m"].alias("m"), F.split(s["m"], _OPEN, -1).alias("p"))
-
-    def join(s: Column) -> Column:
-        pieces = s["p"]
-        fast = F.concat(
-            F.element_at(pieces, 1),
-            F.array_join(F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(1))), glue), ""),
-        )
-        return (
-            F.when(s["m"].isNull() & s["t"].isNotNull(), _segment_exact(s["t"], lexicon_regex))
-            .when(F.instr(s["m"], _OPEN) == 0, s["m"])
-            .otherwise(fast)
-        )
+    def split(c: Column) -> Column:
+        return once(c, lambda s: F.struct(s["t"].alias("t"), s["m"].alias("m"), F.split(s["m"], _OPEN, -1).alias("p")))
+
+    def join(c: Column) -> Column:
+        def fn(s: Column) -> Column:
+            pieces = s["p"]
+            fast = F.concat(
+                F.element_at(pieces, 1),
+                F.array_join(F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(1))), glue), ""),
+            )
+            return (
+                F.when(s["m"].isNull() & s["t"].isNotNull(), _segment_exact(s["t"], lexicon_regex))
+                .when(F.instr(s["m"], _OPEN) == 0, s["m"])
+                .otherwise(fast)
+            )
+
+        return once(c, fn)
 
     return [normalize_ws, mark, split, join]
 

@@ -59,6 +59,17 @@ BOILERPLATE = ("Chất lượng sản phẩm:", "Tính năng nổi bật:")
 SENTIMENT_KEYWORD = "tốt"
 
 
+def once(c: Column, fn) -> Column:
+    """``fn(c)`` with ``c`` referenced a single time, however often ``fn`` uses it.
+
+    Catalyst substitutes a column's defining expression for every reference
+    when it pushes a filter below a projection. A chain of steps that each used
+    their input several times would grow exponentially under that substitution;
+    binding the input to a lambda variable keeps it linear.
+    """
+    return F.element_at(F.transform(F.array(c), fn), 1)
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing whitespace."""
     return F.regexp_replace(c, _STRIP, "")
@@ -113,27 +124,27 @@ def contains_any(c: Column, needles) -> Column:
     return cond if cond is not None else F.lit(False)
 
 
-def only_if_match(c: Column, pattern: str, op: Column, squeezed: bool) -> Column:
+def only_if_match(c: Column, pattern: str, op, squeezed: bool) -> Column:
     """``op``, skipped when ``pattern`` finds nothing (one find pass instead of
     a replace and a squeeze). Only for input already squeezed, as below."""
     if not squeezed:
-        return op
-    return F.when(c.rlike(pattern), op).otherwise(c)
+        return op(c)
+    return once(c, lambda x: F.when(x.rlike(pattern), op(x)).otherwise(x))
 
 
-def only_if(c: Column, needles, op: Column, squeezed: bool) -> Column:
+def only_if(c: Column, needles, op, squeezed: bool) -> Column:
     """``op``, skipped when none of the literal needles it needs is present.
 
     Only for input already squeezed: the skipped rule could not change such a
     text, and squeezing it again is a no-op.
     """
     if not squeezed:
-        return op
-    return F.when(contains_any(c, needles), op).otherwise(c)
+        return op(c)
+    return once(c, lambda x: F.when(contains_any(x, needles), op(x)).otherwise(x))
 
 
 def remove_urls(c: Column, squeezed: bool = False) -> Column:
-    return only_if(c, ("http://", "https://", "www."), squeeze_spaces(F.regexp_replace(c, URL, " ")), squeezed)
+    return only_if(c, ("http://", "https://", "www."), lambda x: squeeze_spaces(F.regexp_replace(x, URL, " ")), squeezed)
 
 
 def remove_emails(c: Column, squeezed: bool = False, scope: str = "segment") -> Column:
@@ -141,11 +152,11 @@ def remove_emails(c: Column, squeezed: bool = False, scope: str = "segment") ->
     '@'-delimited segments, spaces included, which usually erases most of the
     comment; ``scope='token'`` blanks only the whitespace token of the address."""
     pattern = {"segment": MAIL, "token": MAIL_TOKEN}[scope]
-    return only_if(c, ("@",), squeeze_spaces(F.regexp_replace(c, pattern, " ")), squeezed)
+    return only_if(c, ("@",), lambda x: squeeze_spaces(F.regexp_replace(x, pattern, " ")), squeezed)
 
 
 def remove_tags(c: Column, squeezed: bool = False) -> Column:
-    return only_if(c, ("@", "#", "://"), squeeze_spaces(F.regexp_replace(c, TAG, " ")), squeezed)
+    return only_if(c, ("@", "#", "://"), lambda x: squeeze_spaces(F.regexp_replace(x, TAG, " ")), squeezed)
 
 
 def drop_digit_tokens(c: Column, squeezed: bool = False) -> Column:
@@ -154,11 +165,11 @@ def drop_digit_tokens(c: Column, squeezed: bool = False) -> Column:
     # A squeezed text without digits changes only if it holds whitespace other
     # than single spaces (which joining turns into spaces).
     changes = r"(?U)" + DIGIT_CLASS + r"|[^\S ]|[\x1c-\x1f]"
-    return only_if_match(c, changes, normalize_ws(F.regexp_replace(c, digit_token, "")), squeezed)
+    return only_if_match(c, changes, lambda x: normalize_ws(F.regexp_replace(x, digit_token, "")), squeezed)
 
 
 def strip_sentence_punct(c: Column, squeezed: bool = False) -> Column:
-    return only_if(c, (".", ",", "?", "!"), squeeze_spaces(F.regexp_replace(c, r"[.,?!]", " ")), squeezed)
+    return only_if(c, (".", ",", "?", "!"), lambda x: squeeze_spaces(F.regexp_replace(x, r"[.,?!]", " ")), squeezed)
 
 
 def normalize_laughter(c: Column, squeezed: bool = False, exact: bool = True) -> Column:
@@ -169,30 +180,35 @@ def normalize_laughter(c: Column, squeezed: bool = False, exact: bool = True) ->
     included), so 'kk kkk' gives 'ha ha ha ha k'. ``exact=False`` replaces each
     such token once, as a token: 'kk kkk' gives 'ha ha ha ha'.
     """
-    if exact:
-        laugh_tokens = F.filter(tokens(c), lambda t: t.rlike(_LAUGH))
-        replaced = F.aggregate(laugh_tokens, c, lambda acc, t: F.replace(acc, t, F.lit(" ha ha ")))
-    else:
-        token = r"(?U)(?<!" + NOT_WS + r")" + NOT_WS + r"*?(?:" + _LAUGH + r")" + NOT_WS + "*"
-        replaced = F.regexp_replace(c, token, " ha ha ")
-    return only_if(c, LAUGH_MARKERS, squeeze_spaces(replaced), squeezed)
+    def op(x: Column) -> Column:
+        if exact:
+            laugh_tokens = F.filter(tokens(x), lambda t: t.rlike(_LAUGH))
+            replaced = F.aggregate(laugh_tokens, x, lambda acc, t: F.replace(acc, t, F.lit(" ha ha ")))
+        else:
+            token = r"(?U)(?<!" + NOT_WS + r")" + NOT_WS + r"*?(?:" + _LAUGH + r")" + NOT_WS + "*"
+            replaced = F.regexp_replace(x, token, " ha ha ")
+        return squeeze_spaces(replaced)
+
+    if exact and not squeezed:
+        return once(c, op)
+    return only_if(c, LAUGH_MARKERS, op, squeezed)
 
 
 def remove_emoji(c: Column, squeezed: bool = False) -> Column:
-    return only_if_match(c, EMOJI_RUN, squeeze_spaces(F.regexp_replace(c, EMOJI_RUN, " ")), squeezed)
+    return only_if_match(c, EMOJI_RUN, lambda x: squeeze_spaces(F.regexp_replace(x, EMOJI_RUN, " ")), squeezed)
 
 
 def collapse_repeats(c: Column, squeezed: bool = False) -> Column:
-    return only_if_match(c, REPEAT, squeeze_spaces(F.regexp_replace(c, REPEAT, "$1")), squeezed)
+    return only_if_match(c, REPEAT, lambda x: squeeze_spaces(F.regexp_replace(x, REPEAT, "$1")), squeezed)
 
 
 def strip_symbols(c: Column, squeezed: bool = False) -> Column:
-    return only_if_match(c, SYMBOL, squeeze_spaces(F.regexp_replace(c, SYMBOL, " ")), squeezed)
+    return only_if_match(c, SYMBOL, lambda x: squeeze_spaces(F.regexp_replace(x, SYMBOL, " ")), squeezed)
 
 
 def keyword_flag(c: Column, keyword: str = SENTIMENT_KEYWORD) -> Column:
     """1 when the text contains the keyword anywhere, else 0; null stays null."""
-    return F.when(c.isNull(), F.lit(None)).otherwise(F.instr(c, keyword) > 0).cast("int")
+    return (F.instr(c, keyword) > 0).cast("int")
 
 
 def flag_repeated_char(c: Column) -> Column:

@@ -176,3 +176,18 @@ def test_options(spark):
     df = spark.createDataFrame([(1, "hàng rất tốt")], "id int, c string")
     out = serving_profile(res, keep_words=["tốt"]).apply(df, "c", "p").first()["p"]
     assert out == "hàng tốt"
+
+
+def test_filter_on_cleaned_text_keeps_plan_small(spark):
+    # A filter pushed below the cleaning projections substitutes each step's
+    # expression for its input; every step must use its input once.
+    res = CleaningResources(
+        stop_words={"space": ["và"], "underscore": ["và"]},
+        rules={"token_abbr": [("k", "không")], "emoticon": [(":)", "🙂")], "phrase_abbr": [("ok ok", "ổn")]},
+        lexicon=["cảm ơn"],
+    )
+    df = spark.createDataFrame([("k :) ok ok cảm ơn",), (None,)], "c string")
+    out = serving_profile(res).apply(df, "c", "p")
+    out = training_profile(res).apply(out, "p", "t").where(F.col("t").isNotNull() & (F.length("t") > 0))
+    assert len(out._jdf.queryExecution().optimizedPlan().toString()) < 400_000
+    assert [r["t"] for r in out.collect()] == ["không ổn cảm_ơn"]
