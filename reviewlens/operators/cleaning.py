@@ -148,12 +148,16 @@ SERVING_STEPS = ("strip_boilerplate", "remove_stop_words", "lowercase", *CORE_ST
 TRAINING_STEPS = ("lowercase", *CORE_STEPS, "segment_words", "remove_stop_words_underscore")
 
 
-def profile(name: str, res: CleaningResources, keep_words=()) -> CleaningProfile:
+def profile(name: str, res: CleaningResources, keep_words=(), overrides: dict | None = None) -> CleaningProfile:
     """The named profile ('serving' or 'training') bound to ``res``.
 
     ``keep_words`` are removed from both stop-word lists first; the serving
     list holds the sentiment keyword and the negation 'không', so keeping them
     lets the keyword rule see text such as 'hàng tốt'.
+
+    ``overrides`` maps a step name to a Column -> Column function used instead
+    of the built-in step, for example a statistical word segmenter wrapped in a
+    pandas UDF in place of ``segment_words``.
     """
     if keep_words:
         keep = set(keep_words)
@@ -165,8 +169,12 @@ def profile(name: str, res: CleaningResources, keep_words=()) -> CleaningProfile
     names = {"serving": SERVING_STEPS, "training": TRAINING_STEPS}[name]
     steps, squeezed = [], False
     for n in names:
-        steps.append(step(n, res, squeezed))
-        squeezed = n in _SQUEEZING or (squeezed and n in _PRESERVING)
+        if overrides and n in overrides:
+            steps.append((n, [overrides[n]]))
+            squeezed = False
+        else:
+            steps.append(step(n, res, squeezed))
+            squeezed = n in _SQUEEZING or (squeezed and n in _PRESERVING)
     return CleaningProfile(name, steps, res)
 
 

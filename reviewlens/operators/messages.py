@@ -54,10 +54,12 @@ def item_key(key: Column) -> Column:
     return key.cast("string")
 
 
-def score_reviews(decoded: DataFrame, serving: CleaningProfile) -> DataFrame:
-    """Add processed_comment (serving profile of comment) and keyword sentiment."""
+def score_reviews(decoded: DataFrame, serving: CleaningProfile, scorer=keyword_flag) -> DataFrame:
+    """Add processed_comment (serving profile of comment) and sentiment, by
+    default the keyword rule; ``scorer`` is any Column -> Column function of the
+    processed text."""
     out = serving.apply(decoded, "comment", "processed_comment")
-    return out.withColumn("sentiment", keyword_flag(F.col("processed_comment")))
+    return out.withColumn("sentiment", scorer(F.col("processed_comment")))
 
 
 def encode_result_value(processed: Column, sentiment: Column) -> Column:

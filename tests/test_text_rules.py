@@ -191,3 +191,17 @@ def test_filter_on_cleaned_text_keeps_plan_small(spark):
     out = training_profile(res).apply(out, "p", "t").where(F.col("t").isNotNull() & (F.length("t") > 0))
     assert len(out._jdf.queryExecution().optimizedPlan().toString()) < 400_000
     assert [r["t"] for r in out.collect()] == ["không ổn cảm_ơn"]
+
+
+def test_step_override(spark):
+    res = CleaningResources(stop_words={"space": []}, rules={}, lexicon=["a b"])
+    def upper_join(c):
+        return F.upper(F.regexp_replace(c, " ", "-"))
+
+    df = spark.createDataFrame([("a b c",)], "c string")
+    out = serving_profile(res).apply(df, "c", "p").first()["p"]
+    assert out == "a_b c"
+    from reviewlens.operators.cleaning import profile
+
+    out = profile("serving", res, overrides={"segment_words": upper_join}).apply(df, "c", "p").first()["p"]
+    assert out == "A-B-C"
