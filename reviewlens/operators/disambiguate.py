@@ -158,7 +158,7 @@ class ExpansionModel:
         )
 
 
-def fit_expansion_model(annotations: DataFrame, max_iter: int = 100) -> ExpansionModel:
+def fit_expansion_model(annotations: DataFrame, max_iter: int = 40) -> ExpansionModel:
     """Fit on annotation rows (dedupe first): abbreviations and vocabulary come
     from all rows, the classifier from the rows with a non-null origin."""
     rows = annotations.where(F.col("origin").isNotNull())
