@@ -37,18 +37,22 @@ def feed_stream(
     name: str = "feed_messages",
     kafka_options: dict | None = None,
     spread: bool = True,
+    max_per_trigger: int | None = None,
 ) -> DataFrame:
     """The raw review feed as a stream of topic records.
 
     With ``spread`` each micro-batch is spread over all cores before the
     CPU-heavy cleaning: a topic is read with at least that many offset-range
-    tasks (no shuffle), landed files are repartitioned.
+    tasks (no shuffle), landed files are repartitioned. ``max_per_trigger``
+    caps a micro-batch (offsets for a topic, files for a folder).
     """
     cores = spark.sparkContext.defaultParallelism
     if kafka_options:
-        opts = {"minPartitions": str(cores), **kafka_options} if spread else kafka_options
+        opts = {"minPartitions": str(cores), **kafka_options} if spread else dict(kafka_options)
+        if max_per_trigger:
+            opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
         return kafka_stream(spark, opts)
-    records = stream_table(spark, folder, name)
+    records = stream_table(spark, folder, name, max_files_per_trigger=max_per_trigger)
     return records.repartition(cores) if spread else records
 
 

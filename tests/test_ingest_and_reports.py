@@ -178,3 +178,20 @@ def test_dedupe_keep_last(spark, odd):
         k = (r["abb"], r["start_index"], r["end_index"], r["cmt"], r["origin"])
         latest[k] = max(latest.get(k, -1), order[r["split"]])
     assert {k: order[r["split"]] for k, r in zip(keys, rows)} == latest
+
+
+def test_merge_by_order_is_idempotent_and_batching_free(spark, odd, tmp_path):
+    from reviewlens.operators import upsert
+    from reviewlens.sources import pages
+
+    items = pages.flatten_review_pages(read_table(spark, odd, "rating_pages"))
+    once = upsert.merge(spark, str(tmp_path / "a"), items, 1)
+    halves = items.randomSplit([0.5, 0.5], seed=7)
+    upsert.merge(spark, str(tmp_path / "b"), halves[1], 1)
+    upsert.merge(spark, str(tmp_path / "b"), halves[0], 2)
+    again = upsert.merge(spark, str(tmp_path / "b"), items, 3)
+    cols = list(upsert.REVIEW_TABLE_COLUMNS)
+    a = sorted(tuple(r) for r in once.select(*cols).collect())
+    b = sorted(tuple(r) for r in again.select(*cols).collect())
+    assert a == b
+    assert len(a) == len({r[0] for r in a})
