@@ -104,8 +104,10 @@ def flatten_review_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def project_reviews(pages: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Message fields as strings: 'N/A' for an absent key, null for JSON null."""
+def project_reviews(pages: DataFrame, zone: str = "UTC", extra: tuple[str, ...] = ()) -> DataFrame:
+    """Message fields as strings: 'N/A' for an absent key, null for JSON null.
+
+    ``extra`` page columns (such as item_id) are carried along."""
     items = review_items(pages).withColumns(
         {
             "_rs": json_field(F.col("item"), "rating_star"),
@@ -121,6 +123,7 @@ def project_reviews(pages: DataFrame, zone: str = "UTC") -> DataFrame:
     return items.select(
         "page_id",
         F.col("position").cast("int").alias("position"),
+        *extra,
         na_or_text("_rs").alias("rating"),
         na_or_text("_c").alias("comment"),
         na_or_text("_o").alias("orderid"),

@@ -117,7 +117,25 @@ def test_read_review_csv_matches_csv_module(spark, odd):
 
 def test_write_review_csv_round_trip(spark, odd, tmp_path):
     out = page_jobs.write_review_csv(spark, odd, str(tmp_path / "csv"))
-    assert out.count() == page_jobs.flatten_review_pages(spark, odd).count()
+    want = {}
+    for p in read_table(spark, odd, "rating_pages").collect():
+        arr = _items(p["body"]) if p["status"] == 200 and p["body"] is not None else None
+        for i, it in enumerate(arr or []):
+            if not isinstance(it, dict):
+                continue
+
+            def cell(k):
+                if k not in it:
+                    return "N/A"
+                v = it[k]
+                return "" if v is None else v if isinstance(v, str) else json.dumps(v)
+
+            t = it.get("ctime")
+            t = t if isinstance(t, int) and not isinstance(t, bool) else None
+            when = "N/A" if not t else datetime.fromtimestamp(t, timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+            want[(p["page_id"], i)] = (p["item_id"], cell("rating_star"), cell("comment"), cell("orderid"), when)
+    got = {(r["page_id"], r["position"]): (r["item_id"], r["rating"], r["comment"], r["order_id"], r["time"]) for r in out.collect()}
+    assert got == want
     first = next((tmp_path / "csv").rglob("*.csv"))
     assert first.read_bytes().startswith("﻿Rating;Comment;Order ID;Time".encode("utf-8"))
 
