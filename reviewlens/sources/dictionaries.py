@@ -43,10 +43,11 @@ def split_rules(rules: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _bounded_collect(df: DataFrame, what: str):
-    n = df.count()
-    if n > MAX_DICTIONARY_ROWS:
-        raise ValueError(f"{what} has {n} rows; at most {MAX_DICTIONARY_ROWS} can be compiled into expressions")
-    return df.collect()
+    """Collect a small table, reading at most one row past the bound."""
+    rows = df.limit(MAX_DICTIONARY_ROWS + 1).collect()
+    if len(rows) > MAX_DICTIONARY_ROWS:
+        raise ValueError(f"{what} has more than {MAX_DICTIONARY_ROWS} rows; too many to compile into expressions")
+    return rows
 
 
 @dataclass
@@ -77,15 +78,15 @@ class CleaningResources:
 
     @staticmethod
     def from_tables(stop_words: DataFrame, rewrite_rules: DataFrame, compound_lexicon: DataFrame) -> "CleaningResources":
-        sw: dict[str, list[str]] = {}
-        for r in _bounded_collect(read_stop_words(stop_words), "stop_words"):
-            sw.setdefault(r["list_name"], []).append(r["word"])
+        sw: dict[str, set[str]] = {}
+        for r in _bounded_collect(stop_words.select("list_name", "word"), "stop_words"):
+            sw.setdefault(r["list_name"], set()).add(r["word"])
         usable, _ = split_rules(rewrite_rules)
         rules: dict[str, list[tuple[str, str]]] = {}
         rows = _bounded_collect(usable, "rewrite_rules")
         for r in sorted(rows, key=lambda r: (r["rule_set"], r["priority"])):
             rules.setdefault(r["rule_set"], []).append((r["key"], r["value"] if r["value"] is not None else ""))
-        lex = [r["entry"] for r in _bounded_collect(compound_lexicon.select("entry").distinct(), "compound_lexicon")]
+        lex = {r["entry"] for r in _bounded_collect(compound_lexicon.select("entry"), "compound_lexicon")}
         return CleaningResources(
             stop_words={k: sorted(v) for k, v in sw.items()}, rules=rules, lexicon=sorted(e for e in lex if e)
         )
