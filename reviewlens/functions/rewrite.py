@@ -125,7 +125,7 @@ def compile_lexicon(entries: Sequence[str]) -> str | None:
 _OPEN, _CLOSE = "\ufdd0", "\ufdd1"
 
 
-def segment_stages(lexicon_regex: str | None) -> list:
+def segment_stages(lexicon_regex: str | None, normalized: bool = False) -> list:
     """Segmentation as consecutive Column -> Column stages.
 
     Join the syllables of lexicon words with '_', greedy longest match from the
@@ -133,43 +133,31 @@ def segment_stages(lexicon_regex: str | None) -> list:
     regex pass wraps every match in marks; splitting at the opening mark (a
     single character, so no pattern is compiled per row) gives pieces that each
     start with a match, whose spaces become underscores. Linear in the text
-    length. Each stage reads the previous stage's column, so no regex runs twice.
+    length. ``normalized`` says the input already has single spaces only.
     """
+    first = [] if normalized else [normalize_ws]
     if lexicon_regex is None:
-        return [normalize_ws]
+        return first or [lambda c: c]
     pattern = F.lit(lexicon_regex)
 
-    def mark(c: Column) -> Column:
-        def fn(x: Column) -> Column:
-            clean = (F.instr(x, _OPEN) == 0) & (F.instr(x, _CLOSE) == 0)
-            return F.struct(x.alias("t"), F.when(clean, F.regexp_replace(x, pattern, _OPEN + "$0" + _CLOSE)).alias("m"))
-
-        return once(c, fn)
-
     def glue(piece: Column) -> Column:
         head = F.substring_index(piece, _CLOSE, 1)
         tail = F.substring_index(piece, _CLOSE, -1)
         return F.concat(F.replace(head, F.lit(" "), F.lit("_")), tail)
 
-    def split(c: Column) -> Column:
-        return once(c, lambda s: F.struct(s["t"].alias("t"), s["m"].alias("m"), F.split(s["m"], _OPEN, -1).alias("p")))
-
-    def join(c: Column) -> Column:
-        def fn(s: Column) -> Column:
-            pieces = s["p"]
-            fast = F.concat(
-                F.element_at(pieces, 1),
-                F.array_join(F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(1))), glue), ""),
-            )
-            return (
-                F.when(s["m"].isNull() & s["t"].isNotNull(), _segment_exact(s["t"], lexicon_regex))
-                .when(F.instr(s["m"], _OPEN) == 0, s["m"])
-                .otherwise(fast)
-            )
-
-        return once(c, fn)
-
-    return [normalize_ws, mark, split, join]
+    def glue_all(pieces: Column) -> Column:
+        rest = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(1)))
+        return F.concat(F.element_at(pieces, 1), F.array_join(F.transform(rest, glue), ""))
+
+    def assemble(marked: Column) -> Column:
+        return F.when(F.instr(marked, _OPEN) == 0, marked).otherwise(once(F.split(marked, _OPEN, -1), glue_all))
+
+    def segment(x: Column) -> Column:
+        clean = (F.instr(x, _OPEN) == 0) & (F.instr(x, _CLOSE) == 0)
+        marked = F.regexp_replace(x, pattern, _OPEN + "$0" + _CLOSE)
+        return F.when(clean, once(marked, assemble)).otherwise(_segment_exact(x, lexicon_regex))
+
+    return first + [lambda c: once(c, segment)]
 
 
 def _segment_exact(text: Column, lexicon_regex: str) -> Column:

@@ -8,6 +8,7 @@ projections into a single narrow stage (no shuffle, no Python).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -88,15 +89,23 @@ _SQUEEZING = {
     "remove_emoji", "collapse_repeats", "strip_symbols", "expand_abbreviations", "emoji_to_words",
     "segment_words", "squeeze_spaces",
 }
+# Steps whose output is whitespace tokens joined by single spaces.
+_NORMALIZING = {"remove_stop_words", "remove_stop_words_underscore", "expand_abbreviations", "segment_words"}
 # Steps that keep their input squeezed if it was.
 _PRESERVING = {"lowercase"}
 
 
-def step(name: str, res: CleaningResources, squeezed: bool = False) -> Step:
+def _odd_space(res: CleaningResources) -> bool:
+    """Whether some abbreviation expansion holds whitespace other than spaces."""
+    return any(re.search(r"[^\S ]|[\x1c-\x1f]", v) for _, v in res.rule_list(TOKEN_ABBR))
+
+
+def step(name: str, res: CleaningResources, squeezed: bool = False, normalized: bool = False) -> Step:
     """A named single step, bound to the dictionaries in ``res``.
 
     ``squeezed`` says the input is already squeezed, which lets rewrite steps
-    skip rows holding nothing they could change.
+    skip rows holding nothing they could change; ``normalized`` says it has
+    single spaces and no other whitespace.
     """
     lex = rewrite.compile_lexicon(res.lexicon)
     q = squeezed
@@ -118,7 +127,7 @@ def step(name: str, res: CleaningResources, squeezed: bool = False) -> Step:
         "strip_symbols": lambda c: text.strip_symbols(c, q),
         "expand_abbreviations": lambda c: rewrite.expand_abbreviations(c, res.rule_list(TOKEN_ABBR)),
         "emoji_to_words": lambda c: rewrite.rewrite_with_rules(c, res.rule_list(EMOJI_WORD), q),
-        "segment_words": rewrite.segment_stages(lex),
+        "segment_words": rewrite.segment_stages(lex, normalized),
         "squeeze_spaces": text.squeeze_spaces,
     }
     fn = table[name]
@@ -167,14 +176,15 @@ def profile(name: str, res: CleaningResources, keep_words=(), overrides: dict |
             lexicon=res.lexicon,
         )
     names = {"serving": SERVING_STEPS, "training": TRAINING_STEPS}[name]
-    steps, squeezed = [], False
+    steps, squeezed, normalized = [], False, False
     for n in names:
         if overrides and n in overrides:
             steps.append((n, [overrides[n]]))
-            squeezed = False
+            squeezed = normalized = False
         else:
-            steps.append(step(n, res, squeezed))
+            steps.append(step(n, res, squeezed, normalized))
             squeezed = n in _SQUEEZING or (squeezed and n in _PRESERVING)
+            normalized = n in _NORMALIZING and not (n == "expand_abbreviations" and _odd_space(res))
     return CleaningProfile(name, steps, res)
 
 

@@ -205,3 +205,11 @@ def test_step_override(spark):
 
     out = profile("serving", res, overrides={"segment_words": upper_join}).apply(df, "c", "p").first()["p"]
     assert out == "A-B-C"
+
+
+def test_expansion_holding_a_tab_is_segmented_like_plain_python(spark):
+    # Made-up dictionary whose expansion holds a tab.
+    res = CleaningResources(stop_words={}, rules={"token_abbr": [("k", "a\tb")]}, lexicon=["a b"])
+    df = spark.createDataFrame([("k c",)], "c string")
+    out = serving_profile(res).apply(df, "c", "p").first()["p"]
+    assert out == B.serving("k c", {"emoticon": [], "phrase_abbr": [], "token_abbr": [("k", "a\tb")]}, set(), ["a b"])
