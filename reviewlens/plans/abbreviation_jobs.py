@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import datasets
 from reviewlens.operators import disambiguate as D
+from reviewlens.operators.cleaning import materialize
 from reviewlens.sources.tables import read_table
 
 IDS = list(datasets.SPAN_COLUMNS)
 
 
-def annotations(spark: SparkSession, folder: str) -> DataFrame:
-    """Annotation rows: the deduplicated spans (latest split kept)."""
-    return datasets.dedupe_keep_last(read_table(spark, folder, "abbreviation_spans"))
+def annotations(spark: SparkSession, folder: str, reuse: bool = False) -> DataFrame:
+    """Annotation rows: the deduplicated spans (latest split kept).
+
+    With ``reuse`` the result is checkpointed once, for jobs that read it
+    several times (vocabulary, encoders and the model fit)."""
+    ann = datasets.dedupe_keep_last(read_table(spark, folder, "abbreviation_spans"))
+    return materialize(ann) if reuse else ann
 
 
 def span_mask(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,14 +43,14 @@ def one_hot_abbreviation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vocabulary_tf_idf(spark: SparkSession, folder: str) -> DataFrame:
-    ann = annotations(spark, folder)
+    ann = annotations(spark, folder, reuse=True)
     weights = D.fit_vocabulary(ann, "cmt")
     return D.tfidf_long(ann, weights, "cmt").select("cmt", "term", "weight")
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """Long form of [one-hot abb | span mask | vocabulary TF-IDF] per annotation."""
-    ann = annotations(spark, folder).cache()
+    ann = annotations(spark, folder, reuse=True)
     abbs = sorted(r[0] for r in ann.select("abb").distinct().collect())
     a = len(abbs)
     abb_ix = F.create_map(*[x for i, s in enumerate(abbs) for x in (F.lit(s), F.lit(i))])
@@ -75,7 +80,7 @@ def locate_abbreviations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _predicted(spark: SparkSession, folder: str) -> DataFrame:
-    model = D.fit_expansion_model(annotations(spark, folder))
+    model = D.fit_expansion_model(annotations(spark, folder, reuse=True))
     comments = read_table(spark, folder, "labelled_comments").select("sample_id", "free_text")
     occ = D.locate(comments, _ambiguous(spark, folder))
     ctx = occ.join(comments.select("sample_id", F.substring("free_text", 1, D.MASK_WIDTH).alias("cmt")), "sample_id")
@@ -152,7 +157,7 @@ def expansion_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     often seen with that abbreviation in training: abb, rows, model_accuracy,
     baseline_accuracy.
     """
-    ann = annotations(spark, folder)
+    ann = annotations(spark, folder, reuse=True)
     train = ann.where(F.col("split") == "train")
     test = ann.where((F.col("split") == "test") & F.col("origin").isNotNull())
     scored = D.fit_expansion_model(train).predict(test)
