@@ -138,3 +138,27 @@ def test_tree_beats_majority_share(spark, data_root):
     labels = [r["label"] for r in preds]
     majority = max(labels.count(v) for v in set(labels)) / len(labels)
     assert acc > majority
+
+
+def test_monitor_sees_every_result_once(spark, small):
+    cols = ["partition", "offset", "processed_comment", "sentiment"]
+    seen = _rows(stream_jobs.stream_monitor(spark, small), cols)
+    assert seen == _rows(feed_jobs.decode_results(spark, small), cols)
+
+
+def test_stream_scoring_equals_batch_scoring(spark, small, tmp_path):
+    from reviewlens.operators import messages
+    from reviewlens.operators.classify import TextClassifier
+    from reviewlens.streaming import jobs
+
+    model_jobs.train_classifier(spark, small, "logistic", str(tmp_path / "model"))
+    clf = TextClassifier.load(spark, str(tmp_path / "model"))
+    q = jobs.start_model_scoring(
+        jobs.feed_stream(spark, small), clf, str(tmp_path / "ckpt"), str(tmp_path / "out")
+    )
+    q.awaitTermination()
+    cols = ["partition", "offset", "processed", "prediction"]
+    streamed = _rows(spark.read.parquet(str(tmp_path / "out")), cols)
+    batch = clf.score_text(messages.decode_reviews(read_table(spark, small, "feed_messages")), "comment")
+    assert streamed == _rows(batch, cols)
+    assert all(r[3] is None for r in streamed if r[2] in (None, ""))
