@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,38 +28,19 @@ def build_session(master: str | None = None, app_name: str = "reviewlens", conf:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``), as a full URI.
 
-    Where it is unset (local runs, tests) a new local folder is made and
-    registered for the session.
+    Where it is unset, a fresh folder under ``/tmp`` of Hadoop's default
+    filesystem is registered for the session: on a cluster that is storage
+    which all executors share, on one machine its own disk.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="reviewlens-")
-        spark.conf.set("spark.checkpoint.dir", base)
     if not sc.getCheckpointDir():
+        base = spark.conf.get("spark.checkpoint.dir", None) or f"/tmp/reviewlens-{uuid.uuid4().hex[:12]}"
         sc.setCheckpointDir(base)
-    return base
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's outputs, under the session's shared
-    checkpoint folder (``spark.checkpoint.dir``).
-
-    Where that setting is unset (local runs, tests) a new local folder is made
-    and registered as the checkpoint folder for the session.
-    """
-    base = ensure_checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local-only helpers."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> str:
-    if "://" not in path and not path.startswith("file:"):
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh folder name for one run's outputs, under the session's shared checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
