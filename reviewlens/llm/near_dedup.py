@@ -172,29 +172,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tested = scratch.store(_confirm(first, texts, shingle, percent), "links")
     links = tested.where("linked").select(F.col("b").alias("a"), F.col("a").alias("b"))
     classes = connected_components(links)
-    members, n_hubs = shared.select("key", "node"), 1
+    # Hubs are tried in the order of their rank in a bucket, more of them each time. A pair is
+    # formed in its first common bucket only, and only while its ends are in different classes.
+    ranked = Window.partitionBy("key").orderBy("node")
+    members, done, n_hubs = shared.select("key", "node", F.row_number().over(ranked).alias("rank")), 0, 1
     while True:
-        # Buckets that still hold several classes; hubs that met every other class leave them.
-        split = members.join(classes, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-        split = scratch.store(split, "members")
-        several = scratch.store(split.groupBy("key").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r != s").select("key"), "several")
+        rooted = members.join(classes, "node", "left").select("key", "node", "rank", F.coalesce("root", "node").alias("root"))
+        rooted = scratch.store(rooted, "members")
+        several = rooted.where(F.col("rank") > done).groupBy("key").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r != s").select("key")
+        several = scratch.store(several, "several")
         if several.isEmpty():
             break
-        split = scratch.store(split.join(several, "key"), "split")
-        ranked = Window.partitionBy("key").orderBy("node")
-        hubs = scratch.store(split.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= n_hubs).select("key", F.col("node").alias("hub"), F.col("root").alias("hub_root")), "hubs")
-        pairs = (
-            split.join(hubs, "key").where("root != hub_root")
-            .select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
-            .join(tested.select("a", "b"), ["a", "b"], "left_anti")
+        members = scratch.store(rooted.join(several, "key").join(nodes.select("node", "bands"), "node"), "split")
+        hubs = members.where((F.col("rank") > done) & (F.col("rank") <= done + n_hubs)).select("key", *(F.col(c).alias(f"hub_{c}") for c in ("node", "rank", "root", "bands")))
+        met = members.join(hubs, "key").where(
+            (F.col("rank") > F.col("hub_rank")) & (F.col("root") != F.col("hub_root")) & (F.get(F.array_intersect("bands", "hub_bands"), F.lit(0)) == F.col("key"))
         )
+        pairs = met.select(F.col("hub_node").alias("a"), F.col("node").alias("b")).join(tested.select("a", "b"), ["a", "b"], "left_anti")
         found = scratch.store(_confirm(pairs, texts, shingle, percent), "links")
         tested = tested.union(found)
         if not found.where("linked").isEmpty():
-            links = tested.where("linked").select(F.col("b").alias("a"), F.col("a").alias("b"))
-            classes = connected_components(links)
-        members = split.join(hubs.select("key", F.col("hub").alias("node")), ["key", "node"], "left_anti").select("key", "node")
-        n_hubs *= 4
+            classes = connected_components(tested.where("linked").select(F.col("b").alias("a"), F.col("a").alias("b")))
+        members = members.select("key", "node", "rank")
+        done, n_hubs = done + n_hubs, n_hubs * 4
 
     placed = scratch.store(nodes.select("digest", "node").join(classes, "node", "left").select("digest", F.coalesce("root", "node").alias("root")), "classes")
     rows = scratch.store(sketches.select("id", "row", "n_shingles", "digest").join(placed, "digest", "left"), "placed")
