@@ -11,14 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.decontamination import contamination
+from reviewlens.llm.language_model import fit_language_model, language_score
+from reviewlens.llm.licences import KNOWN_LICENCES, find_licences
 from reviewlens.llm.near_dedup import near_duplicates
 from reviewlens.llm.packing import pack_pieces, token_pieces
 from reviewlens.llm.quality_classifier import fit_quality_model, quality_score
+from reviewlens.llm.quality_rules import apply_quality_rules
 from reviewlens.llm.secret_scan import secret_spans
+from reviewlens.llm.url_filter import judge_urls
 from reviewlens.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 QUALITY_THRESHOLD = 0.3
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def tokenizer_path() -> str:
@@ -31,6 +36,31 @@ def held_out(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
+def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of the documents that aren't held out."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_language_model(docs.where(~held_out(7, 2)))
+    scored = docs.select("doc_id", held_out(7, 2).alias("held_out"), language_score("text", model).alias("s"))
+    return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL of every page is allowed."""
+    return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule measures of every document, and whether it is kept."""
+    judged = apply_quality_rules(read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Known licences that every document is or states."""
+    known = spark.createDataFrame(KNOWN_LICENCES, "name string, text string")
+    return find_licences(read_table(spark, folder, "documents"), known).withColumnRenamed("id", "doc_id")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens placed in sequences of 2048; ids as a checksum of each piece."""
     pieces = token_pieces(read_table(spark, folder, "documents"), tokenizer_path())
