@@ -18,6 +18,7 @@ from reviewlens.llm.packing import pack_pieces, token_pieces
 from reviewlens.llm.quality_classifier import fit_quality_model, quality_score
 from reviewlens.llm.quality_rules import apply_quality_rules
 from reviewlens.llm.secret_scan import secret_spans
+from reviewlens.llm.suffix_dedup import remove_repeats
 from reviewlens.llm.url_filter import judge_urls
 from reviewlens.sources.tables import read_table
 
@@ -91,6 +92,14 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(F.col("id").alias("doc_id"), "n_words", "n_hit", items.alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
 
 
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in an earlier one, and a digest of what is left."""
+    left = remove_repeats(read_table(spark, folder, "documents"))
+    spans = F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>"))
+    removed = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return left.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size(spans).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document, on shingles of two words."""
     marked = near_duplicates(read_table(spark, folder, "documents"), shingle=2)
