@@ -1,7 +1,7 @@
 """Removal of byte strings that stand in an earlier document too.
 
 Strings of 50 bytes are compared through sorted suffixes. Spark first finds the
-places worth sorting: of every 50 bytes, the least 8-byte gram by hash is an
+places worth sorting: of every 50 bytes, the least 24-byte gram by hash is an
 anchor, so equal strings have equal anchors, and only anchors of several documents
 go on, each with the bytes around it. Suffixes of those passages are sorted by
 induction: the order of the few that begin a rise gives that of all others through
@@ -12,20 +12,21 @@ needed. Neighbours in the order that share 50 bytes are copies of one string.
 
 from __future__ import annotations
 
-import hashlib
 import tempfile
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.storage import Scratch
 from reviewlens.llm.words import mix, text_slices
 
 LENGTH = 50
-_GRAM = 8
+_WORD = 8
+_GRAM = 3 * _WORD
 _SPAN = LENGTH - _GRAM + 1
 # Between passages; no UTF-8 text has this byte.
 _BORDER = 0xFF
@@ -34,13 +35,22 @@ GROUP_ROWS = 200_000
 
 def _words_of_8(data: np.ndarray) -> np.ndarray:
     """The 8 bytes from each place on as one number that sorts like them; zeros follow the end."""
-    padded = np.concatenate([data, np.zeros(_GRAM, np.uint8)])
+    padded = np.concatenate([data, np.zeros(_WORD, np.uint8)])
     words = np.zeros(len(data), np.uint64)
-    for k in range(_GRAM):
+    for k in range(_WORD):
         words = words << np.uint64(8) | padded[k : k + len(data)]
     return words
 
 
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """Hash of the gram at each place, never zero."""
+    words = np.concatenate([_words_of_8(data), np.zeros(_GRAM, np.uint64)])
+    hashes = np.zeros(len(data), np.uint64)
+    for k in range(0, _GRAM, _WORD):
+        hashes = mix(hashes + words[k : k + len(data)])
+    return hashes | np.uint64(1)
+
+
 def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
     """``pick`` (minimum or maximum) over each run of ``size`` values from its place on."""
     done = 1
@@ -51,12 +61,11 @@ def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
     return values
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def anchors(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places of the grams that are least in some string of 50 bytes within one text."""
-    n = len(data)
+    n = len(grams)
     if n < LENGTH:
         return np.zeros(0, np.int64)
-    grams = mix(_words_of_8(data)) | np.uint64(1)
     least = _sliding(grams, _SPAN, np.minimum)
     ends = np.repeat(offsets[1:], np.diff(offsets))
     least[np.arange(n) + LENGTH > ends] = 0
@@ -116,8 +125,8 @@ def sorted_suffixes(text: np.ndarray) -> np.ndarray:
     rises = np.r_[text, 0][next_change + 1] > text
     rises[next_change == n - 1] = False
     seeds = np.flatnonzero(rises[1:] & ~rises[:-1]) + 1
-    words = np.concatenate([_words_of_8(text), np.zeros(LENGTH + _GRAM, np.uint64)])
-    seeds = seeds[np.lexsort([words[seeds + k] for k in range(LENGTH - LENGTH % _GRAM, -1, -_GRAM)])]
+    words = np.concatenate([_words_of_8(text), np.zeros(LENGTH + _WORD, np.uint64)])
+    seeds = seeds[np.lexsort([words[seeds + k] for k in range(LENGTH - LENGTH % _WORD, -1, -_WORD)])]
     seeds_by = np.split(seeds, np.searchsorted(text[seeds], np.arange(1, 256)))
 
     falling, queues = [], [RunQueue() for _ in range(256)]
@@ -156,7 +165,7 @@ def first_owners(passages: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     order = order[whole[order]]
     words = _words_of_8(text)
     same = np.ones(max(0, len(order) - 1), bool)
-    for k in (*range(0, LENGTH - _GRAM, _GRAM), LENGTH - _GRAM):
+    for k in (*range(0, LENGTH - _WORD, _WORD), LENGTH - _WORD):
         same &= words[order[1:] + k] == words[order[:-1] + k]
     firsts = np.flatnonzero(np.r_[True, ~same][: len(order)])
     found = np.zeros(len(text), np.int64)
@@ -179,15 +188,15 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in text_slices(batch.column("text")):
-                at = anchors(piece.data, piece.offsets)
+                grams = gram_hashes(piece.data)
+                at = anchors(grams, piece.offsets)
                 text = np.searchsorted(piece.offsets, at, "right") - 1
-                gram = mix(_words_of_8(piece.data)[at]).view(np.int64)
                 rows = pa.array(text + piece.first)
-                yield pa.RecordBatch.from_arrays([pa.array(gram), batch.column("row").take(rows), batch.column("doc").take(rows), pa.array((at - piece.offsets[text]).astype(np.int32))], names=["gram", "row", "doc", "at"])
+                yield pa.RecordBatch.from_arrays([pa.array(grams[at].view(np.int64)), batch.column("row").take(rows), batch.column("doc").take(rows), pa.array((at - piece.offsets[text]).astype(np.int32))], names=["gram", "row", "doc", "at"])
 
-    found = scratch.store(texts.mapInArrow(find, "gram long, row long, doc long, at int"), "anchors")
-    several = scratch.store(found.groupBy("gram").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("gram"), "repeated-anchors")
-    places = found.join(several, "gram").groupBy("row").agg(F.array_sort(F.collect_set("at")).alias("places"))
+    same = Window.partitionBy("gram")
+    found = texts.mapInArrow(find, "gram long, row long, doc long, at int").select("row", "at", F.min("doc").over(same).alias("a"), F.max("doc").over(same).alias("b"))
+    places = found.where("a < b").groupBy("row").agg(F.array_sort(F.collect_set("at")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,25 +205,25 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 at = np.array(batch.column("places")[i].values)
                 starts = np.maximum(at + _GRAM - LENGTH, 0)
                 passages = [text[s : a + LENGTH] for s, a in zip(starts.tolist(), at.tolist())]
-                grams = [hashlib.blake2b(text[a : a + _GRAM], digest_size=4).digest() for a in at.tolist()]
+                grams = [zlib.crc32(text[a : a + _GRAM]) for a in at.tolist()]
                 same = lambda column: pa.array(np.full(len(at), batch.column(column)[i].as_py()))
-                yield pa.RecordBatch.from_arrays([same("row"), same("doc"), pa.array(starts.astype(np.int32)), pa.array(np.frombuffer(b"".join(grams), np.int32)), pa.array(passages, pa.binary())], names=["row", "doc", "start", "gram", "passage"])
+                yield pa.RecordBatch.from_arrays([same("row"), same("doc"), pa.array(starts.astype(np.int32)), pa.array(grams, pa.int64()), pa.array(passages, pa.binary())], names=["row", "doc", "start", "gram", "passage"])
 
-    passages = scratch.store(texts.dropDuplicates(["row"]).join(places, "row").mapInArrow(cut, "row long, doc long, start int, gram int, passage binary"), "passages")
+    passages = texts.join(places, "row").mapInArrow(cut, "row long, doc long, start int, gram long, passage binary")
+    passages = scratch.store(passages.withColumn("digest", F.unhex(F.md5("passage"))), "passages")
     groups = F.lit(1 + passages.count() // GROUP_ROWS)
-    distinct = passages.groupBy("passage").agg(F.min("doc").alias("doc"), F.first("gram").alias("gram")).withColumn("group", F.pmod("gram", groups))
+    distinct = passages.groupBy("digest").agg(F.min("doc").alias("doc"), F.first("gram").alias("gram"), F.first("passage").alias("passage")).withColumn("group", F.pmod("gram", groups))
 
     def owners(table: pa.Table) -> pa.Table:
         """Ranges of string starts in each passage that share their first owner."""
-        own = table.column("passage").to_pylist()
         rows = []
-        for passage, first in zip(own, first_owners(own, table.column("doc").to_numpy())):
+        for digest, first in zip(table.column("digest").to_pylist(), first_owners(table.column("passage").to_pylist(), table.column("doc").to_numpy())):
             edges = np.flatnonzero(np.r_[True, first[1:] != first[:-1]][: len(first)])
-            rows += [(passage, int(s), int(e) - 1, int(first[s])) for s, e in zip(edges, [*edges[1:], len(first)])]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, (pa.binary(), pa.int32(), pa.int32(), pa.int64()))], names=["passage", "from", "to", "first"])
+            rows += [(digest, int(s), int(e) - 1, int(first[s])) for s, e in zip(edges, [*edges[1:], len(first)])]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, (pa.binary(), pa.int32(), pa.int32(), pa.int64()))], names=["digest", "from", "to", "first"])
 
-    owned = scratch.store(distinct.groupBy("group").applyInArrow(owners, "passage binary, from int, to int, first long"), "owners")
-    spans = passages.join(owned, "passage").where("first < doc").groupBy("row").agg(F.array_sort(F.collect_set(F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to") + LENGTH).alias("end")))).alias("spans"))
+    owned = scratch.store(distinct.groupBy("group").applyInArrow(owners, "digest binary, from int, to int, first long"), "owners")
+    spans = passages.select("row", "doc", "start", "digest").join(owned, "digest").where("first < doc").groupBy("row").agg(F.array_sort(F.collect_set(F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to") + LENGTH).alias("end")))).alias("spans"))
 
     def merge(column: pa.Array) -> pa.Array:
         out = []
