@@ -17,12 +17,12 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StringIndexer, VectorAssembler
 from pyspark.ml.feature import StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.operators.datasets import SPAN_COLUMNS
+from reviewlens.operators.features import term_totals
 
 MASK_WIDTH = 8000
 VOCABULARY_SIZE = 1200
@@ -66,10 +66,8 @@ def fit_vocabulary(rows: DataFrame, text_col: str = "cmt", size: int = VOCABULAR
     Counting is a grouped aggregation; only the top ``size`` terms (a bound set
     by the parameter) reach the driver.
     """
-    docs = rows.select(F.monotonically_increasing_id().alias("_d"), terms(F.col(text_col)).alias("t"))
     n_docs = rows.count()
-    per_doc = docs.select("_d", F.explode("t").alias("term")).groupBy("term", "_d").agg(F.count(F.lit(1)).alias("c"))
-    stats = per_doc.groupBy("term").agg(F.sum("c").alias("total"), F.count(F.lit(1)).alias("df"))
+    stats = term_totals(rows.select(terms(F.col(text_col)).alias("t")), "t").withColumnsRenamed({"occurrences": "total", "documents": "df"})
     top = stats.orderBy(F.col("total").desc(), F.col("term").asc()).limit(size).collect()
     vocab = sorted(r["term"] for r in top)
     dfs = {r["term"]: r["df"] for r in top}
@@ -87,21 +85,11 @@ def tfidf_vector(df: DataFrame, weights: TermWeights, text_col: str, out: str) -
 
 
 def tfidf_long(df: DataFrame, weights: TermWeights, text_col: str = "cmt") -> DataFrame:
-    """(text, term, weight) for every distinct text and vocabulary term in it."""
-    spark = df.sparkSession
-    vocab = spark.createDataFrame(
-        list(zip(weights.vocabulary, weights.idf, range(len(weights.vocabulary)))), "term string, idf double, j int"
-    )
-    texts = df.select(F.col(text_col).alias("_text")).distinct()
-    tc = texts.select("_text", F.explode(terms(F.col("_text"))).alias("term")).groupBy("_text", "term").agg(
-        F.count(F.lit(1)).alias("tf")
-    )
-    # The vocabulary is bounded by its size parameter, so it is broadcast.
-    w = tc.join(F.broadcast(vocab), "term").withColumn("raw", F.col("tf") * F.col("idf"))
-    norm = w.groupBy("_text").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
-    return w.join(norm, "_text").select(
-        F.col("_text").alias(text_col), "term", "j", (F.col("raw") / F.col("norm")).alias("weight")
-    )
+    """Each row once per vocabulary term in its text, with term, its index j and weight; no shuffle."""
+    vector = F.unwrap_udt("_v")
+    cells = tfidf_vector(df, weights, text_col, "_v").select(*df.columns, F.explode(F.arrays_zip(vector["indices"].alias("j"), vector["values"].alias("w"))).alias("_c"))
+    names = F.array(*[F.lit(t) for t in weights.vocabulary])
+    return cells.select(*df.columns, F.get(names, F.col("_c.j")).alias("term"), F.col("_c.j").alias("j"), F.col("_c.w").alias("weight"))
 
 
 @dataclass
@@ -110,7 +98,6 @@ class ExpansionModel:
 
     abbs: list[str]
     origins: list[str]
-    senses: dict[str, list[str]]
     weights: TermWeights
     classifier: LogisticRegressionModel
 
@@ -134,45 +121,25 @@ class ExpansionModel:
         return asm.transform(x).drop("_ai", "_pos", "_ai_s", "_pos_s", "_abb_vec", "_pos_vec", "_text_vec")
 
     def predict(self, occ: DataFrame) -> DataFrame:
-        """Adds ``expansion``: the highest-probability origin among the senses
-        seen with the row's abbreviation (any origin if the abb is unseen)."""
+        """Adds ``expansion``: the highest-probability origin."""
         scored = self.classifier.transform(self.features(occ))
-        allowed = F.create_map(
-            *[
-                x
-                for abb, senses in sorted(self.senses.items())
-                for x in (F.lit(abb), F.array(*[F.lit(self.origins.index(s)) for s in senses]))
-            ]
-        )
-        probs = vector_to_array("probability")
-        cand = F.coalesce(F.try_element_at(allowed, F.col("abb")), F.sequence(F.lit(0), F.lit(len(self.origins) - 1)))
-        best = F.aggregate(
-            cand,
-            F.struct(F.lit(-1.0).alias("p"), F.lit(-1).alias("i")),
-            lambda acc, i: F.when(probs[i] > acc["p"], F.struct(probs[i].alias("p"), i.alias("i"))).otherwise(acc),
-        )
         names = F.array(*[F.lit(o) for o in self.origins])
-        out = scored.withColumn("_best", best)
-        return out.withColumn("expansion", F.element_at(names, F.col("_best.i") + 1)).drop(
-            "_best", "features", "rawPrediction", "probability", "prediction"
+        return scored.withColumn("expansion", F.element_at(names, F.col("prediction").cast("int") + 1)).drop(
+            "features", "rawPrediction", "probability", "prediction"
         )
 
 
-def fit_expansion_model(annotations: DataFrame, max_iter: int = 40) -> ExpansionModel:
+def fit_expansion_model(annotations: DataFrame, max_iter: int = 300) -> ExpansionModel:
     """Fit on annotation rows (dedupe first): abbreviations and vocabulary come
     from all rows, the classifier from the rows with a non-null origin."""
     rows = annotations.where(F.col("origin").isNotNull())
     abbs = sorted(r[0] for r in annotations.select("abb").distinct().collect())
     origins = sorted(r[0] for r in rows.select("origin").distinct().collect())
-    pairs = rows.select("abb", "origin").distinct().collect()
-    senses: dict[str, list[str]] = {}
-    for r in pairs:
-        senses.setdefault(r["abb"], []).append(r["origin"])
     weights = fit_vocabulary(annotations, "cmt")
-    stub = ExpansionModel(abbs, origins, {k: sorted(v) for k, v in senses.items()}, weights, None)
+    stub = ExpansionModel(abbs, origins, weights, None)
     o_ix = F.create_map(*[x for i, s in enumerate(origins) for x in (F.lit(s), F.lit(float(i)))])
     train = stub.features(rows).withColumn("label", F.element_at(o_ix, F.col("origin")))
-    lr = LogisticRegression(family="multinomial", maxIter=max_iter, regParam=0.001, featuresCol="features", labelCol="label")
+    lr = LogisticRegression(family="multinomial", maxIter=max_iter, regParam=0.001, standardization=False, featuresCol="features", labelCol="label")
     stub.classifier = lr.fit(train)
     return stub
 

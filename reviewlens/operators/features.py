@@ -2,14 +2,13 @@
 
 Bigrams come from MLlib's ``NGram`` and hashing from ``HashingTF`` (32-bit
 MurmurHash3, seed 42, of the UTF-8 bytes), the same stages a fitted classifier
-uses. Whole-term TF-IDF is computed with grouped aggregations and one join of
-document-term counts to document frequencies.
+uses. Whole-term TF-IDF is computed with grouped aggregations and one salted join
+of document-term counts to document frequencies.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF, NGram
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,50 +29,51 @@ def with_bigrams(df: DataFrame, text_col: str = "text") -> DataFrame:
 def hashed_counts(df: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """(sample_id, bucket, count) for every bucket hit by a row's bigrams."""
     tf = HashingTF(numFeatures=num_features, inputCol="bigrams", outputCol="tf").transform(df)
-    arr = tf.select("sample_id", vector_to_array("tf").alias("v"))
-    cells = arr.select("sample_id", F.posexplode("v").alias("bucket", "count"))
-    return cells.where(F.col("count") > 0).select("sample_id", F.col("bucket").cast("int"), "count")
+    vector = F.unwrap_udt("tf")
+    cells = tf.select("sample_id", F.explode(F.arrays_zip(vector["indices"].alias("bucket"), vector["values"].alias("count"))).alias("c"))
+    return cells.select("sample_id", "c.bucket", "c.count")
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """(sample_id, term, tf) over each document's bigrams."""
-    return docs.select("sample_id", F.explode("bigrams").alias("term")).groupBy("sample_id", "term").agg(
-        F.count(F.lit(1)).alias("tf")
+def term_totals(docs: DataFrame, terms_col: str, *by: str) -> DataFrame:
+    """occurrences and documents of every term (column ``term``), per ``by``.
+
+    Every term is sent once for each occurrence and once more for each document,
+    so one partial aggregation per term is all that is shuffled.
+    """
+    marks = F.concat(
+        F.transform(terms_col, lambda t: F.struct(t.alias("term"), F.lit(1).alias("o"), F.lit(0).alias("d"))),
+        F.transform(F.array_distinct(terms_col), lambda t: F.struct(t.alias("term"), F.lit(0).alias("o"), F.lit(1).alias("d"))),
+    )
+    return docs.select(*by, F.explode(marks).alias("m")).groupBy(*by, "m.term").agg(
+        F.sum("m.o").cast("long").alias("occurrences"), F.sum("m.d").cast("long").alias("documents")
     )
 
 
-def tf_idf(docs: DataFrame) -> DataFrame:
+def tf_idf(docs: DataFrame, salts: int = 32) -> DataFrame:
     """Weight = occurrences x ln((N + 1) / (df + 1)), terms kept whole.
 
-    N is the number of documents; df(t) the documents holding t. The join of
-    document-term counts to term document frequencies is a sort-merge join on
-    term; adaptive execution splits a skewed (very common) term's partition.
+    N is the number of documents; df(t) the documents holding t. A term's
+    documents are dealt over ``salts`` join keys, each with a copy of its
+    frequency, so a term that every document holds spreads over many tasks.
     """
-    tc = term_counts(docs)
-    n_docs = docs.agg(F.count(F.lit(1)).alias("N"))
-    dfreq = tc.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    joined = tc.join(dfreq, "term").withColumn("_k", F.lit(1)).join(
-        F.broadcast(n_docs.withColumn("_k", F.lit(1))), "_k"
-    )
-    w = F.col("tf") * F.log((F.col("N") + 1) / (F.col("df") + 1))
-    return joined.select("sample_id", "term", w.cast("double").alias("weight"))
+    n_docs = docs.count()
+    salt = F.pmod(F.xxhash64("sample_id"), F.lit(salts)).cast("int")
+    counts = docs.select("sample_id", salt.alias("salt"), F.explode("bigrams").alias("term")).groupBy("sample_id", "salt", "term").agg(F.count(F.lit(1)).alias("tf"))
+    frequency = term_totals(docs, "bigrams").select("term", "documents", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+    weight = F.col("tf") * F.log((F.lit(n_docs) + 1) / (F.col("documents") + 1))
+    return counts.join(frequency, ["term", "salt"]).select("sample_id", "term", weight.cast("double").alias("weight"))
 
 
 def top_terms_per_label(docs: DataFrame, k: int = 20, salt: int = 64) -> DataFrame:
     """The k most frequent bigrams per label (ties by ascending bigram) with
     occurrences and documents.
 
-    Counting is a two-level grouped aggregation. The top-k runs in two steps:
+    Counting is one grouped aggregation. The top-k runs in two steps:
     first per (label, hash bucket of the bigram), then over the few survivors,
     so a label holding most of the corpus never ranks its whole vocabulary in
     one task.
     """
-    per_doc = docs.select("label", "sample_id", F.explode("bigrams").alias("bigram")).groupBy(
-        "label", "bigram", "sample_id"
-    ).agg(F.count(F.lit(1)).alias("c"))
-    stats = per_doc.groupBy("label", "bigram").agg(
-        F.sum("c").cast("long").alias("occurrences"), F.count(F.lit(1)).cast("long").alias("documents")
-    )
+    stats = term_totals(docs, "bigrams", "label").withColumnRenamed("term", "bigram")
     order = [F.col("occurrences").desc(), F.col("bigram").asc()]
     bucket = F.pmod(F.xxhash64("bigram"), F.lit(salt))
     local = stats.withColumn("_r", F.row_number().over(Window.partitionBy("label", bucket).orderBy(*order)))

@@ -16,14 +16,23 @@ from reviewlens.operators.cleaning import CleaningProfile
 
 _CORRUPT = "_corrupt_record"
 # Message fields are read as strings: numbers keep their JSON text ('5').
-REVIEW_MESSAGE_SCHEMA = f"rating string, comment string, orderid string, time string, {_CORRUPT} string"
+_FIELDS = "rating:string,comment:string,orderid:string,time:string"
 RESULT_MESSAGE_SCHEMA = "processed_comment string, sentiment int"
 
 
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _parse_review(value: Column) -> Column:
-    return F.from_json(
-        value.cast("string"), REVIEW_MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    )
+    """The message's fields; null unless the value is one JSON object and nothing else.
+
+    It is parsed alone in an array and again in an object: text after the first
+    JSON value makes a second element or fails one of the two.
+    """
+    text = value.cast("string")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{_FIELDS}>>", _STRICT)
+    named = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v struct<rating:string>, {_CORRUPT} string", _STRICT | {"columnNameOfCorruptRecord": _CORRUPT})
+    return F.when((F.size(listed) == 1) & named[_CORRUPT].isNull(), F.get(listed, F.lit(0)))
 
 
 def decode_reviews(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -33,7 +42,7 @@ def decode_reviews(records: DataFrame, keep: tuple[str, ...] = ("partition", "of
     the nulling of fields read that parsed struct.
     """
     parsed = records.select(*keep, F.col("value").isNull().alias("_null_value"), _parse_review(F.col("value")).alias("_m"))
-    corrupt = F.col("_null_value") | F.col("_m").isNull() | F.col(f"_m.{_CORRUPT}").isNotNull()
+    corrupt = F.col("_null_value") | F.col("_m").isNull()
     flagged = parsed.select(*keep, "_m", corrupt.alias("corrupt"))
 
     def field(name: str, alias: str) -> Column:

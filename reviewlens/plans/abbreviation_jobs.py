@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators import datasets
@@ -28,9 +28,12 @@ def span_mask(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct expansions with their zero-based rank in code-point order."""
-    model = D.fit_index(annotations(spark, folder), "origin", "label_index")
-    spark_labels = spark.createDataFrame([(o, i) for i, o in enumerate(model.labels)], "origin string, label_index int")
-    return spark_labels
+    origins = annotations(spark, folder).where(F.col("origin").isNotNull()).select("origin").distinct()
+    # Sorted ranges, each numbered from the count of the ranges before it.
+    ranges = materialize(origins.repartitionByRange("origin").sortWithinPartitions("origin").select("origin", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("n")))
+    parts = ranges.groupBy("part").agg(F.count("*").alias("rows"), F.min("n").alias("first"))
+    before = F.sum("rows").over(Window.orderBy("part")) - F.col("rows")
+    return ranges.join(parts.select("part", "first", before.alias("before")), "part").select("origin", (F.col("n") - F.col("first") + F.col("before")).cast("int").alias("label_index"))
 
 
 def one_hot_abbreviation(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +48,8 @@ def one_hot_abbreviation(spark: SparkSession, folder: str) -> DataFrame:
 def vocabulary_tf_idf(spark: SparkSession, folder: str) -> DataFrame:
     ann = annotations(spark, folder, reuse=True)
     weights = D.fit_vocabulary(ann, "cmt")
-    return D.tfidf_long(ann, weights, "cmt").select("cmt", "term", "weight")
+    texts = ann.groupBy(F.sha2("cmt", 256).alias("digest")).agg(F.first("cmt").alias("cmt")).select("cmt")
+    return D.tfidf_long(texts, weights, "cmt").select("cmt", "term", "weight")
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,8 +63,7 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
         *IDS, (F.col("p") + a).alias("index"), F.lit(1.0).alias("value")
     )
     weights = D.fit_vocabulary(ann, "cmt")
-    tl = D.tfidf_long(ann, weights, "cmt")
-    text = ann.join(tl, "cmt").select(*IDS, (F.col("j") + a + D.MASK_WIDTH).alias("index"), F.col("weight").alias("value"))
+    text = D.tfidf_long(ann, weights, "cmt").select(*IDS, (F.col("j") + a + D.MASK_WIDTH).alias("index"), F.col("weight").alias("value"))
     return onehot.unionByName(mask).unionByName(text).where(F.col("value") != 0).select(
         *IDS, F.col("index").cast("int"), F.col("value").cast("double")
     )
@@ -81,10 +84,8 @@ def locate_abbreviations(spark: SparkSession, folder: str) -> DataFrame:
 
 def _predicted(spark: SparkSession, folder: str) -> DataFrame:
     model = D.fit_expansion_model(annotations(spark, folder, reuse=True))
-    comments = read_table(spark, folder, "labelled_comments").select("sample_id", "free_text")
-    occ = D.locate(comments, _ambiguous(spark, folder))
-    ctx = occ.join(comments.select("sample_id", F.substring("free_text", 1, D.MASK_WIDTH).alias("cmt")), "sample_id")
-    return model.predict(ctx)
+    comments = read_table(spark, folder, "labelled_comments").select("sample_id", "free_text", F.col("free_text").alias("cmt"))
+    return model.predict(D.locate(comments, _ambiguous(spark, folder)))
 
 
 def predict_expansion(spark: SparkSession, folder: str) -> DataFrame:

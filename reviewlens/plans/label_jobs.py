@@ -26,11 +26,12 @@ def collapse_labels(spark: SparkSession, folder: str) -> DataFrame:
     return datasets.collapse_labels(labelled_table(spark, folder))
 
 
-def training_texts(spark: SparkSession, folder: str, res: CleaningResources | None = None) -> DataFrame:
+def training_texts(spark: SparkSession, folder: str, res: CleaningResources | None = None, splits: tuple[str, ...] = ()) -> DataFrame:
     """sample_id, split, collapsed label and training-cleaned text, for rows
-    with text that is not null (label may be null)."""
+    with text that is not null (label may be null), of ``splits`` or all."""
     res = res or CleaningResources.load(spark, folder)
     t = datasets.labelled_table(_labelled(spark, folder)).where(F.col("free_text").isNotNull())
+    t = t.where(F.col("split").isin(*splits)) if splits else t
     t = t.withColumn("label", datasets.collapse_label(F.col("label_id")))
     cleaned = training_profile(res).apply(t, "free_text", "text").select("sample_id", "split", "label", "text")
     return materialize(cleaned)

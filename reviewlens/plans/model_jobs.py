@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import classify, features, metrics
-from reviewlens.operators.cleaning import materialize
 from reviewlens.plans.label_jobs import training_texts
 from reviewlens.session import work_dir
 from reviewlens.sources.dictionaries import CleaningResources
 
 
-def labelled_rows(spark: SparkSession, folder: str, res: CleaningResources | None = None) -> DataFrame:
+def labelled_rows(spark: SparkSession, folder: str, res: CleaningResources | None = None, splits: tuple[str, ...] = ()) -> DataFrame:
     """Rows with a parsable label (2 collapsed to 1) and a non-empty
     training-cleaned text: sample_id, split, label, text."""
-    t = training_texts(spark, folder, res)
+    t = training_texts(spark, folder, res, splits)
     return t.where(F.col("label").isNotNull() & (F.length("text") > 0))
 
 
@@ -29,8 +28,7 @@ def hashed_tf(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _train_docs(spark: SparkSession, folder: str) -> DataFrame:
-    docs = features.with_bigrams(labelled_rows(spark, folder).where(F.col("split") == "train"))
-    return materialize(docs)
+    return features.with_bigrams(labelled_rows(spark, folder, splits=("train",)))
 
 
 def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +41,7 @@ def top_bigrams_per_label(spark: SparkSession, folder: str) -> DataFrame:
 
 def _prepared(spark: SparkSession, folder: str, res: CleaningResources) -> DataFrame:
     # The cleaned rows are persisted by training_texts; the fits reuse them.
-    return classify.prepare(labelled_rows(spark, folder, res))
+    return classify.prepare(labelled_rows(spark, folder, res, ("train", "test")))
 
 
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,12 +50,12 @@ def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     return classify.cross_validate(rows.where(F.col("split") == "train"))
 
 
-def train_classifier(spark: SparkSession, folder: str, kind: str, model_path: str | None = None):
-    """Fit on split 'train', save with the training profile (overwriting) and
+def train_classifier(spark: SparkSession, folder: str, kind: str, model_path: str | None = None, grid: list[dict] | None = None):
+    """Fit on split 'train' (choosing among the settings of ``grid``), save with the training profile (overwriting) and
     return (classifier, prepared rows)."""
     res = CleaningResources.load(spark, folder)
     rows = _prepared(spark, folder, res)
-    model = classify.fit_selected(kind, rows.where(F.col("split") == "train"))
+    model = classify.fit_selected(kind, rows.where(F.col("split") == "train"), grid)
     clf = classify.TextClassifier(model, "training", res)
     clf.save(model_path or work_dir(spark, f"{kind}-classifier"))
     return clf, rows

@@ -7,13 +7,15 @@ holds once all available input is committed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from reviewlens.operators import messages
 from reviewlens.operators.classify import TextClassifier
 from reviewlens.plans.model_jobs import train_classifier
 from reviewlens.session import work_dir
 from reviewlens.sources.dictionaries import CleaningResources
+from reviewlens.sources.tables import read_table
 from reviewlens.streaming import jobs
 
 
@@ -80,3 +82,28 @@ def score_stream_with_model(spark: SparkSession, folder: str) -> DataFrame:
     q = jobs.start_model_scoring(jobs.feed_stream(spark, folder), clf, f"{base}/checkpoint", f"{base}/scores")
     q.awaitTermination()
     return spark.read.parquet(f"{base}/scores").select("partition", "offset", "processed", "prediction")
+
+
+def _drops(spark: SparkSession, folder: str) -> list[DataFrame]:
+    feed = read_table(spark, folder, "feed_messages")
+    mid = feed.groupBy("partition").agg(((F.min("offset") + F.max("offset")) / 2).alias("mid"))
+    tagged = feed.join(F.broadcast(mid), "partition").withColumn("drop", (F.col("offset") > F.col("mid")).cast("int"))
+    return [tagged.where(F.col("drop") == i).drop("mid", "drop") for i in (0, 1)]
+
+
+def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """The live sentiment job, stopped after the first half of each partition's
+    records and resumed from its checkpoint when the rest has landed."""
+    base = work_dir(spark, "stream-resume")
+    landing, ckpt, out = f"{base}/landing", f"{base}/checkpoint", f"{base}/results"
+    res = CleaningResources.load(spark, folder)
+    first, second = _drops(spark, folder)
+    first.write.mode("append").parquet(landing)
+    schema = spark.read.parquet(landing).schema
+    for drop in (None, second):
+        if drop is not None:
+            drop.write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(schema).parquet(landing)
+        q = jobs.start_sentiment_job(stream, res, ckpt, out)
+        q.awaitTermination()
+    return read_results(spark, out)

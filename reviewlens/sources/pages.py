@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAGE_COLUMNS = ("page_id", "item_id", "shop_id", "fetched_at")
+# Epoch seconds of the years 1 to 9999, a day within either end for time zones.
+_TIMES = (-62135510400, 253402214400)
 _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -22,7 +24,13 @@ def ratings_array(pages: DataFrame) -> DataFrame:
     Null when the page is not status 200, the body is not a JSON object, or
     data.ratings is missing, null or not an array.
     """
-    v = F.try_parse_json("body")
+    # Alone in an array and in an object: text after the first JSON value fails one of them.
+    # Of a key that an object repeats, the last value counts.
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), F.col("body"), F.lit("}")))
+    second = F.try_variant_get(listed, "$[1]", "variant")
+    v = F.when(named.isNotNull() & second.isNull(), F.try_variant_get(listed, "$[0]", "variant"))
     ok = (F.col("status") == 200) & F.col("_v").isNotNull() & F.schema_of_variant("_v").startswith("OBJECT")
     return (
         pages.withColumn("_v", v)
@@ -73,7 +81,9 @@ def as_text(v: Column) -> Column:
 
 def format_epoch(seconds: Column, zone: str = "UTC") -> Column:
     """Epoch seconds as 'yyyy-MM-dd HH:mm:ss' wall-clock time in ``zone``,
-    independent of the session time zone; 0 or null gives 'N/A'."""
+    independent of the session time zone; 0, null and times outside the years 1
+    to 9999 (such as milliseconds) give 'N/A'."""
+    seconds = F.when(seconds.between(*_TIMES), seconds)
     utc_wall = F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
     return F.when(seconds.isNull() | (seconds == 0), F.lit("N/A")).otherwise(

@@ -6,9 +6,3 @@ def apply_col(spark, fn, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
     rows = df.select("i", fn(F.col("t")).alias("o")).collect()
     return [r["o"] for r in sorted(rows, key=lambda r: r["i"])]
-
-
-def load_rules(spark, folder):
-    from reviewlens.sources.dictionaries import CleaningResources
-
-    return CleaningResources.load(spark, folder)
