@@ -113,16 +113,24 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     """Fit on at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     Rows whose id, label or text is null are not learned from. Whole texts are
-    used. The bound keeps the sample small enough for one machine at any corpus
+    used. The bound keeps the sample small enough for one task at any corpus
     size; it limits learning only, never scoring.
     """
     chosen = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("id"), "id", "label").limit(max_rows)
-    rows = (
+    sample = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-        .join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), "id", F.xxhash64("text")).limit(max_rows).select("text", "label").toArrow()
+        .join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), "id", F.xxhash64("text")).limit(max_rows).select("text", "label")
     )
-    return train(rows.column("text").combine_chunks(), rows.column("label").to_numpy())
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(list(batches), pa.schema([("text", pa.string()), ("label", pa.int32())]))
+        model = train(rows.column("text").combine_chunks(), rows.column("label").to_numpy())
+        yield pa.RecordBatch.from_pylist([{"weights": model.weights.tobytes(), "bias": model.bias}])
+
+    # The sample is trained on in one task, so the driver receives only the model.
+    fitted = sample.coalesce(1).mapInArrow(fit, "weights binary, bias double").first()
+    return QualityModel(np.frombuffer(fitted["weights"], np.float32), fitted["bias"]) if fitted else train(pa.array([], pa.string()), np.zeros(0))
 
 
 def quality_score(text: Column | str, model: QualityModel) -> Column:
