@@ -4,10 +4,12 @@ A document is the set of its distinct word shingles. One hash per shingle is
 dealt into bins by its high bits; the least hash of each bin is the signature,
 and a bin that stayed empty borrows from the first filled bin in an order of its
 own (optimal densification). Bands of bins are bucket keys. In a bucket,
-candidates form stars around a hub instead of all pairs; every candidate is
-confirmed on the full sets, and buckets whose members still fall into several
-classes are searched again from further hubs until no untested pair could join
-two classes. Classes are the connected components of the confirmed links.
+candidates form stars around a few hubs instead of all pairs, and every candidate
+is confirmed on the full sets. A large bucket can hold texts that are all close to
+one template but not to each other; no star settles those. Members of buckets that
+still fall into several classes are therefore compared by their rarest shingles,
+which sets this similar must share, so that no link between two classes is missed
+and few other pairs are tested. Classes are the connected components of the links.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ from reviewlens.llm.words import hash_words, mix, text_slices
 BANDS = 32
 BAND_BINS = 5
 _BINS = BANDS * BAND_BINS
+STAR_HUBS = (1, 2)
+# Shingles share this many counters of how common they are.
+COUNTERS = 1 << 20
 _FOLD = np.uint64(0xD6E8FEB86659FD93)
 # For each empty bin, the order in which it asks the others.
 _ASKING_ORDER = np.argsort(np.random.default_rng(7).random((_BINS, _BINS)), axis=1).argsort(axis=1).astype(np.int16)
@@ -141,6 +146,65 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def _links(tested: DataFrame) -> DataFrame:
+    return tested.where("linked").select(F.col("b").alias("a"), F.col("a").alias("b"))
+
+
+def _split_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """(key, node, root) of the buckets whose members fall into several classes."""
+    rooted = members.join(classes, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    several = rooted.groupBy("key").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r != s").select("key")
+    return rooted.join(several, "key")
+
+
+def _pairs_by_rare_shingles(rooted: DataFrame, scratch: Scratch, shingle: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes (node, root, text) of different roots, with all that are similar enough.
+
+    With shingles in one order for all sets, rarest first, similar sets have their
+    first common shingle so early in both that the rest can still hold the overlap
+    they need.
+    """
+    slots = lambda hashes: (hashes & np.uint64(COUNTERS - 1)).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for s in shingle_sets(batch.column("text"), shingle):
+                counts[slots(s)] += 1
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
+
+    # At most COUNTERS rows, whatever the input.
+    counted = rooted.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    commonness = np.zeros(COUNTERS, np.int64)
+    commonness[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
+    rank = np.empty(COUNTERS, np.int32)
+    rank[np.argsort(commonness, kind="stable")] = np.arange(COUNTERS, dtype=np.int32)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts, sizes = [], []
+            for s in shingle_sets(batch.column("text"), shingle):
+                firsts.append(s[np.argsort(rank[slots(s)], kind="stable")][: (100 - percent) * len(s) // 100 + 1])
+                sizes.append(len(s))
+            n = np.array([len(f) for f in firsts], np.int64)
+            of = pa.array(np.repeat(np.arange(len(n)), n))
+            places = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([np.zeros(0, np.uint64), *firsts]).view(np.int64)), batch.column("node").take(of), batch.column("root").take(of), pa.array(sizes, pa.int64()).take(of), pa.array(places)],
+                names=["shingle", "node", "root", "size", "place"],
+            )
+
+    rows = scratch.store(rooted.select("node", "root", "text").mapInArrow(rarest, "shingle long, node long, root long, size long, place long"), "rare-shingles")
+    # Of two rows with different roots, one at least is outside the largest class at the shingle.
+    largest = rows.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("roots")).where("roots > 1").drop("roots")
+    rows = scratch.store(rows.join(largest, "shingle"), "shared-shingles")
+    x, y = rows.where("root != largest").alias("x"), rows.alias("y")
+    first_in_both = (100 + percent) * F.least(F.expr("x.size - x.place"), F.expr("y.size - y.place")) >= percent * F.expr("x.size + y.size")
+    met = F.expr("x.shingle = y.shingle and x.root != y.root and (y.root = y.largest or x.node < y.node)")
+    return x.join(y, met & first_in_both).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
     """One row per input row: id, row (hash of id and text), n_shingles, component_id, kept_row.
 
@@ -170,31 +234,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     first = shared.groupBy("node").agg(F.min("hub").alias("a")).where("a != node").select("a", F.col("node").alias("b"))
     tested = scratch.store(_confirm(first, texts, shingle, percent), "links")
-    links = tested.where("linked").select(F.col("b").alias("a"), F.col("a").alias("b"))
-    classes = connected_components(links)
-    members, n_hubs = shared.select("key", "node"), 1
-    while True:
-        # Buckets that still hold several classes; hubs that met every other class leave them.
-        split = members.join(classes, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-        split = scratch.store(split, "members")
-        several = scratch.store(split.groupBy("key").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r != s").select("key"), "several")
-        if several.isEmpty():
-            break
-        split = scratch.store(split.join(several, "key"), "split")
+    classes = connected_components(_links(tested))
+    members = shared.select("key", "node")
+    for n_hubs in STAR_HUBS:
+        split = scratch.store(_split_buckets(members, classes), "split")
         ranked = Window.partitionBy("key").orderBy("node")
         hubs = scratch.store(split.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= n_hubs).select("key", F.col("node").alias("hub"), F.col("root").alias("hub_root")), "hubs")
-        pairs = (
-            split.join(hubs, "key").where("root != hub_root")
-            .select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
-            .join(tested.select("a", "b"), ["a", "b"], "left_anti")
-        )
-        found = scratch.store(_confirm(pairs, texts, shingle, percent), "links")
-        tested = tested.union(found)
-        if not found.where("linked").isEmpty():
-            links = tested.where("linked").select(F.col("b").alias("a"), F.col("a").alias("b"))
-            classes = connected_components(links)
+        pairs = split.join(hubs, "key").where("root != hub_root").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
+        tested = tested.union(scratch.store(_confirm(pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti"), texts, shingle, percent), "links"))
+        classes = connected_components(_links(tested))
+        # Hubs have met every other class of their bucket.
         members = split.join(hubs.select("key", F.col("hub").alias("node")), ["key", "node"], "left_anti").select("key", "node")
-        n_hubs *= 2
+
+    unsettled = _split_buckets(members, classes).select("node", "root").distinct()
+    pairs = _pairs_by_rare_shingles(scratch.store(texts.join(unsettled, "node"), "unsettled"), scratch, shingle, percent)
+    tested = tested.union(scratch.store(_confirm(pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti"), texts, shingle, percent), "links"))
+    classes = connected_components(_links(tested))
 
     placed = scratch.store(nodes.select("digest", "node").join(classes, "node", "left").select("digest", F.coalesce("root", "node").alias("root")), "classes")
     rows = scratch.store(sketches.select("id", "row", "n_shingles", "digest").join(placed, "digest", "left"), "placed")

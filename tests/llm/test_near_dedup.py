@@ -34,7 +34,7 @@ def classes(rows, size, percent=80):
 
 
 def made_up_rows():
-    """Texts made up for the test: unrelated ones, exact copies, a chain of edits and copies near the limit."""
+    """Texts made up for the test: unrelated ones, exact copies, chains of edits, copies near the limit."""
     r = random.Random(5)
     vocabulary = [f"w{i}" for i in range(400)]
     rows = []
@@ -49,6 +49,11 @@ def made_up_rows():
         for _ in range(4):
             chain[r.randrange(len(chain))] = r.choice(vocabulary)
             rows.append("\n".join(chain))
+    # Close to one template, but mostly not to each other.
+    template = [f"t{i}" for i in range(60)]
+    for _ in range(40):
+        edits = r.sample(range(60), r.choice([1, 2, 3, 4]))
+        rows.append(" ".join(r.choice(vocabulary) if i in edits else w for i, w in enumerate(template)))
     rows += [None, "", " \t\n", "one", "ONE", "one two", "One  two", "É e", "é e", "One two three"]
     r.shuffle(rows)
     return list(enumerate(rows, 10))
