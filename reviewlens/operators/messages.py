@@ -35,18 +35,25 @@ def _parse_review(value: Column) -> Column:
     return F.when((F.size(listed) == 1) & named[_CORRUPT].isNull(), F.get(listed, F.lit(0)))
 
 
+def _number_as_written(field: Column, text: Column, key: str) -> Column:
+    """``field``, with the digits of the JSON text where the parser has rewritten a fraction (4.50 as 4.5)."""
+    written = F.regexp_extract(text, rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    is_fraction = field.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$")
+    return F.when(is_fraction & (written.try_cast("double") == field.try_cast("double")), written).otherwise(field)
+
+
 def decode_reviews(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Feed records -> keep columns + rating, comment, order_id, time, corrupt.
 
     Parsing happens once per record in its own projection; the corrupt flag and
     the nulling of fields read that parsed struct.
     """
-    parsed = records.select(*keep, F.col("value").isNull().alias("_null_value"), _parse_review(F.col("value")).alias("_m"))
+    parsed = records.select(*keep, F.col("value").isNull().alias("_null_value"), _parse_review(F.col("value")).alias("_m"), F.col("value").cast("string").alias("_text"))
     corrupt = F.col("_null_value") | F.col("_m").isNull()
-    flagged = parsed.select(*keep, "_m", corrupt.alias("corrupt"))
+    flagged = parsed.select(*keep, "_m", "_text", corrupt.alias("corrupt"))
 
     def field(name: str, alias: str) -> Column:
-        return F.when(F.col("corrupt"), F.lit(None).cast("string")).otherwise(F.col(f"_m.{name}")).alias(alias)
+        return F.when(F.col("corrupt"), F.lit(None).cast("string")).otherwise(_number_as_written(F.col(f"_m.{name}"), F.col("_text"), name)).alias(alias)
 
     return flagged.select(
         *keep,

@@ -24,6 +24,13 @@ def test_only_one_whole_json_object_is_a_message(spark, value, corrupt):
     assert messages.decode_reviews(row).first().corrupt is corrupt
 
 
+def test_numbers_keep_their_json_text(spark):
+    values = ['{"rating":4.50}', '{"rating" : 1e2}', '{"rating":5}', '{"rating":"4.5"}', '{"comment":"\\"rating\\":4.50","rating":4.5}', '{"rating":null}', '{"rating":"5 sao."}']
+    rows = spark.createDataFrame([(0, i, v.encode()) for i, v in enumerate(values)], "partition int, offset long, value binary")
+    got = [r.rating for r in messages.decode_reviews(rows).orderBy("offset").collect()]
+    assert got == ["4.50", "1e2", "5", "4.5", "4.5", None, "5 sao."]
+
+
 def test_page_bodies_and_times(spark):
     body = '{"data":{"ratings":[{"ctime":%s,"comment":"c"}]}}'
     bodies = [body % 1700000000000, body % 1700000000, body % 1700000000 + " text", body % -(10**18), '{"a":1,"a":2,' + (body % 0)[1:], body % 1 + "],[" + body % 2]
