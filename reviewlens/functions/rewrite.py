@@ -85,6 +85,46 @@ def expand_abbreviations(c: Column, rules: Sequence[tuple[str, str]]) -> Column:
     return squeeze_spaces(F.array_join(mapped, " "))
 
 
+def substring_hits(c: Column, rules: Sequence[tuple[str, str]]) -> Column:
+    """Numbers of the rules (from 0) whose key the text holds when their turn comes in :func:`rewrite_with_rules`."""
+    return _replace_hits(c, [(k, f" {v} ") for k, v in rules])
+
+
+def phrase_hits(c: Column, rules: Sequence[tuple[str, str]]) -> Column:
+    """The same for :func:`expand_phrases`."""
+    return _replace_hits(F.concat(F.lit(" "), c, F.lit(" ")), [(f" {k} ", f" {v} ") for k, v in rules])
+
+
+def _replace_hits(c: Column, pairs: Sequence[tuple[str, str]]) -> Column:
+    none = F.array().cast("array<int>")
+    if not pairs:
+        return none
+    rules = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(k).alias("k"), F.lit(v).alias("v")) for i, (k, v) in enumerate(pairs)])
+
+    def turn(state: Column, rule: Column) -> Column:
+        text, hits = state["text"], state["hits"]
+        after = F.struct(F.replace(text, rule["k"], rule["v"]).alias("text"), F.concat(hits, F.array(rule["i"])).alias("hits"))
+        return F.when(F.contains(text, rule["k"]), after).otherwise(state)
+
+    return F.aggregate(rules, F.struct(c.alias("text"), none.alias("hits")), turn, lambda state: state["hits"])
+
+
+def token_hits(c: Column, rules: Sequence[tuple[str, str]]) -> Column:
+    """The same for :func:`expand_abbreviations`: which rules meet a token depends on the starting token only."""
+    met: dict[str, list[int]] = {}
+    for start in {k for k, _ in rules}:
+        word, met[start] = start, []
+        for i, (k, v) in enumerate(rules):
+            if k == word:
+                word = v
+                met[start].append(i)
+    if not met:
+        return F.array().cast("array<int>")
+    lookup = F.create_map(*[x for k in sorted(met) for x in (F.lit(k), F.array(*map(F.lit, met[k])))])
+    known = F.filter(F.array_distinct(tokens(c)), lambda t: t.isin(*met))
+    return F.flatten(F.transform(known, lambda t: F.try_element_at(lookup, t)))
+
+
 def _trie_regex(entries: Sequence[str]) -> str:
     """Regex matching the longest of ``entries`` that ends at a token boundary.
 

@@ -115,6 +115,8 @@ def step(name: str, res: CleaningResources, squeezed: bool = False, normalized:
         "segment_words": rewrite.segment_stages(lex, normalized),
         "squeeze_spaces": text.squeeze_spaces,
     }
+    if name not in table:
+        raise ValueError(f"unknown cleaning step {name!r}; known: {', '.join(sorted(table))}")
     fn = table[name]
     return name, (fn if isinstance(fn, list) else [fn])
 
@@ -160,7 +162,11 @@ def profile(name: str, res: CleaningResources, keep_words=(), overrides: dict |
             rules=res.rules,
             lexicon=res.lexicon,
         )
-    names = {"serving": SERVING_STEPS, "training": TRAINING_STEPS}[name]
+    return custom_profile({"serving": SERVING_STEPS, "training": TRAINING_STEPS}[name], res, name, overrides)
+
+
+def custom_profile(names: Sequence[str], res: CleaningResources, name: str = "custom", overrides: dict | None = None) -> CleaningProfile:
+    """A profile of the steps ``names``, applied in that order; steps may repeat. An unknown name is an error."""
     steps, squeezed, normalized = [], False, False
     for n in names:
         if overrides and n in overrides:
@@ -181,6 +187,29 @@ def training_profile(res: CleaningResources, keep_words=()) -> CleaningProfile:
     return profile("training", res, keep_words)
 
 
+def rule_hits(df: DataFrame, input_col: str, res: CleaningResources) -> DataFrame:
+    """Per row, the dictionary rules that the serving profile finds at work in ``input_col``.
+
+    Returns one column ``hits``: an array of distinct (rule_set, rule_no), where rule_no counts the usable rules
+    of a set from 0 by priority. Each rule meets the text as earlier steps and rules left it. Null text gives no hits.
+    """
+    traced = {
+        "emoticons_to_emoji": (EMOTICON, rewrite.substring_hits),
+        "expand_phrases": (PHRASE_ABBR, rewrite.phrase_hits),
+        "expand_abbreviations": (TOKEN_ABBR, rewrite.token_hits),
+    }
+    out, found = df.select(F.col(input_col).alias("text")), []
+    for i, (name, stages) in enumerate(serving_profile(res).steps):
+        if name in traced:
+            rule_set, hits = traced[name]
+            pairs = F.transform(hits(F.col("text"), res.rule_list(rule_set)), lambda n: F.struct(F.lit(rule_set).alias("rule_set"), n.alias("rule_no")))
+            found.append(f"hits_{i}")
+            out = out.withColumn(found[-1], F.coalesce(pairs, F.array().cast("array<struct<rule_set:string,rule_no:int>>")))
+        for fn in stages:
+            out = out.withColumn("text", fn(F.col("text")))
+    return out.select(F.array_distinct(F.concat(*found)).alias("hits"))
+
+
 def apply_step(df: DataFrame, name: str, res: CleaningResources, input_col: str, output_col: str) -> DataFrame:
     """Apply one named step as its own projection."""
     _, stages = step(name, res)

@@ -98,3 +98,17 @@ def approx_length_quantiles(decoded: DataFrame, accuracy: int = 10_000) -> DataF
 
 def with_item_key(records: DataFrame) -> DataFrame:
     return records.withColumn("item_key", item_key(F.col("key")))
+
+
+def sentiment_agreement(scored: DataFrame, key: str) -> DataFrame:
+    """Per ``key``: records, those with both ``sentiment`` and ``model_sentiment`` (compared), and of these the
+    positive ones by either and the equal ones."""
+    keyword, model = F.col("sentiment"), F.col("model_sentiment")
+    both = keyword.isNotNull() & model.isNotNull()
+    return scored.groupBy(key).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(both).alias("compared"),
+        F.count_if(both & (keyword == 1)).alias("keyword_positive"),
+        F.count_if(both & (model == 1)).alias("model_positive"),
+        F.count_if(keyword == model).alias("agree"),
+    )

@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators import classify, features, metrics
+from reviewlens.operators import classify, features, messages, metrics, reports
+from reviewlens.operators.cleaning import serving_profile
 from reviewlens.plans.label_jobs import training_texts
 from reviewlens.session import work_dir
 from reviewlens.sources.dictionaries import CleaningResources
+from reviewlens.sources.tables import read_table
+
+# Per model, the setting to tune and its candidates.
+TUNING_GRIDS = {"tree": ("maxDepth", (5, 10, 17)), "logistic": ("regParam", (0.3, 0.03, 0.003))}
+# Clean comments count as positive, offensive ones as negative.
+CLASS_SENTIMENT = {0: 1, 1: 0}
 
 
 def labelled_rows(spark: SparkSession, folder: str, res: CleaningResources | None = None, splits: tuple[str, ...] = ()) -> DataFrame:
@@ -110,3 +117,34 @@ def evaluate_classifier(spark: SparkSession, folder: str) -> DataFrame:
             )
         ).alias("m")
     ).select("m.metric", "m.value")
+
+
+def tune_text_classifier(spark: SparkSession, folder: str, grids: dict = TUNING_GRIDS, model_path: str | None = None) -> DataFrame:
+    """5-fold accuracy of every candidate setting, and the test accuracy of each model's best one.
+
+    The best models are refitted on all training rows and saved with their cleaning profile under
+    ``model_path``, one folder per model.
+    """
+    res = CleaningResources.load(spark, folder)
+    rows = _prepared(spark, folder, res)
+    train, test = (rows.where(F.col("split") == split) for split in ("train", "test"))
+    model_path = model_path or work_dir(spark, "tuned-classifiers")
+    out = []
+    for kind, (setting, values) in grids.items():
+        tuned = classify.tune(kind, train, [{setting: v} for v in values])
+        classify.TextClassifier(tuned.bestModel, "training", res).save(f"{model_path}/{kind}")
+        right = (F.col("prediction") == F.col("label")).cast("double")
+        accuracy = classify.predict(tuned.bestModel, test).agg(F.avg(right)).first()[0]
+        best = tuned.bestModel.stages[-1].getOrDefault(setting)
+        out += [(kind, float(v), float(m), v == best, accuracy if v == best else None) for v, m in zip(values, tuned.avgMetrics)]
+    return spark.createDataFrame(out, "model string, setting double, cv_accuracy double, chosen boolean, test_accuracy double")
+
+
+def model_vs_keyword_sentiment(spark: SparkSession, folder: str, label_map: dict[int, int] = CLASS_SENTIMENT) -> DataFrame:
+    """Per product key, how often the trained classifier and the keyword rule agree on the feed's comments."""
+    clf, _ = train_classifier(spark, folder, "logistic")
+    records = reports.with_item_key(read_table(spark, folder, "feed_messages"))
+    decoded = messages.decode_reviews(records, keep=("item_key",))
+    scored = clf.score_text(messages.score_reviews(decoded, serving_profile(clf.resources)), "comment")
+    both = scored.select("item_key", "sentiment", classify.class_sentiment(F.col("prediction"), label_map).alias("model_sentiment"))
+    return reports.sentiment_agreement(both, "item_key")

@@ -17,6 +17,7 @@ from reviewlens.session import work_dir
 from reviewlens.sources.dictionaries import CleaningResources
 from reviewlens.sources.tables import read_table
 from reviewlens.streaming import jobs
+from reviewlens.streaming.progress import BatchLog
 
 
 def stream_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +45,16 @@ def stream_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return read_results(spark, run_sentiment(spark, folder, base))
 
 
+def stream_result_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and processing time of every micro-batch of the live sentiment job."""
+    base = work_dir(spark, "stream-latency")
+    res = CleaningResources.load(spark, folder)
+    with BatchLog(spark) as log:
+        q = jobs.start_sentiment_job(jobs.feed_stream(spark, folder), res, f"{base}/checkpoint", f"{base}/results")
+        q.awaitTermination()
+        return spark.createDataFrame(log.batches(q), "batch_id bigint, records bigint, processing_ms bigint")
+
+
 def stream_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Watch the result messages every 5 seconds; return every row handed to
     the viewer."""
