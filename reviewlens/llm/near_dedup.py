@@ -47,7 +47,8 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         h, n = words.hashes, len(words.hashes)
         folded = h.copy()
         for k in range(1, size):
-            folded[: n - k] = folded[: n - k] * _FOLD + h[k:]
+            rest = max(n - k, 0)
+            folded[:rest] = folded[:rest] * _FOLD + h[k:]
         folded = mix(folded)
         for first, end in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
             count = end - first

@@ -1,9 +1,10 @@
 import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from reviewlens.llm.near_dedup import connected_components, drop_near_duplicates, near_duplicates
+from reviewlens.llm.near_dedup import connected_components, drop_near_duplicates, near_duplicates, shingle_sets
 
 
 def shingles(text, size):
@@ -78,6 +79,17 @@ def test_one_document_of_each_class_stays_with_its_columns(spark):
     assert sorted(kept.collect(), key=repr) == sorted([(1, text, "p"), (3, None, "r"), (4, "", "s"), (5, "x y z", "u")], key=repr)
 
 
+def test_short_texts_alone_in_their_slice():
+    for n in range(7):
+        (found,) = shingle_sets(pa.array([" ".join("abcdefg"[:n])]), 5)
+        assert len(found) == (max(1, n - 4) if n else 0)
+
+
+def test_table_of_one_short_text(spark):
+    for text in ("one two", "one two three"):
+        assert drop_near_duplicates(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect() == [(1, text)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).count() == 0
