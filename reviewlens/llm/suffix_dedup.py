@@ -3,11 +3,13 @@
 Strings of 50 bytes are compared through sorted suffixes. Spark first finds the
 places worth sorting: of every 50 bytes, the least 24-byte gram by hash is an
 anchor, so equal strings have equal anchors, and only anchors of several documents
-go on, each with the bytes around it. Suffixes of those passages are sorted by
-induction: the order of the few that begin a rise gives that of all others through
-queues of runs, one for each first byte, which move to disk when they grow. As only
-50 bytes matter, the first suffixes are sorted to that depth and no recursion is
-needed. Neighbours in the order that share 50 bytes are copies of one string.
+go on, each with the bytes around it. Passages are dealt by anchor into groups of
+bounded size, whose suffixes are sorted by induction: the order of the few that
+begin a rise gives that of all others through queues of runs, one for each first
+byte, which move to disk when they grow and are read back in blocks. As only 50 bytes
+matter, the first suffixes are sorted to that depth and no recursion is needed.
+Neighbours in the order that share 50 bytes are copies of one string. An anchor that
+is too common for one group has its strings dealt over all tasks by their 50 bytes.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ _SPAN = LENGTH - _GRAM + 1
 # Between passages; no UTF-8 text has this byte.
 _BORDER = 0xFF
 GROUP_ROWS = 200_000
+# Anchors of more passages than this are split by string.
+COMMON_ROWS = 4_000
 
 
 def _words_of_8(data: np.ndarray) -> np.ndarray:
@@ -88,19 +92,26 @@ class RunQueue:
         self.held += len(run)
         if self.held > self.LIMIT:
             self.file = self.file or tempfile.TemporaryFile()
+            self.file.seek(0, 2)
             for r in self.runs:
                 self.file.write(r.tobytes())
             self.runs, self.held = [], 0
 
-    def take(self) -> np.ndarray:
-        on_disk = []
-        if self.file:
-            self.file.seek(0)
-            on_disk = [np.frombuffer(self.file.read(), np.int64)]
-            self.file.close()
-        taken = np.concatenate([np.zeros(0, np.int64), *on_disk, *self.runs])
-        self.__init__()
-        return taken
+    def blocks(self) -> Iterator[np.ndarray]:
+        """Empty the queue in blocks of bounded size, with what is pushed meanwhile."""
+        read = 0
+        while self.file or self.runs:
+            if self.file:
+                self.file.seek(read)
+                if block := self.file.read(8 * self.LIMIT):
+                    read += len(block)
+                    yield np.frombuffer(block, np.int64)
+                else:
+                    self.file.close()
+                    self.file, read = None, 0
+            else:
+                runs, self.runs, self.held = self.runs, [], 0
+                yield np.concatenate(runs)
 
 
 def _push_before(text: np.ndarray, suffixes: np.ndarray, queues: list[RunQueue], wanted) -> None:
@@ -132,23 +143,19 @@ def sorted_suffixes(text: np.ndarray) -> np.ndarray:
     falling, queues = [], [RunQueue() for _ in range(256)]
     queues[text[-1]].push(np.array([n - 1]))
     for byte in range(256):
-        parts, now = [], queues[byte].take()
-        while len(now):
-            parts.append(now)
-            _push_before(text, now, queues, lambda first: first > byte)
-            now = now[now > 0] - 1
-            now = now[text[now] == byte]
+        parts = []
+        for block in queues[byte].blocks():
+            parts.append(block)
+            _push_before(text, block, queues, lambda first: first >= byte)
         falling.append(np.concatenate([np.zeros(0, np.int64), *parts]))
         _push_before(text, seeds_by[byte], queues, lambda first: first > byte)
 
     rising: list[np.ndarray] = [np.zeros(0, np.int64)] * 256
     for byte in range(255, -1, -1):
-        parts, now = [], queues[byte].take()
-        while len(now):
-            parts.append(now)
-            _push_before(text, now, queues, lambda first: first < byte)
-            now = now[now > 0] - 1
-            now = now[text[now] == byte]
+        parts = []
+        for block in queues[byte].blocks():
+            parts.append(block)
+            _push_before(text, block, queues, lambda first: first <= byte)
         rising[byte] = np.concatenate([np.zeros(0, np.int64), *parts])[::-1]
         _push_before(text, falling[byte][::-1], queues, lambda first: first < byte)
     return np.concatenate([x for pair in zip(falling, rising) for x in pair])
@@ -210,9 +217,10 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 yield pa.RecordBatch.from_arrays([same("row"), same("doc"), pa.array(starts.astype(np.int32)), pa.array(grams, pa.int64()), pa.array(passages, pa.binary())], names=["row", "doc", "start", "gram", "passage"])
 
     passages = texts.join(places, "row").mapInArrow(cut, "row long, doc long, start int, gram long, passage binary")
-    passages = scratch.store(passages.withColumn("digest", F.unhex(F.md5("passage"))), "passages")
+    passages = scratch.store(passages.withColumn("digest", F.unhex(F.md5(F.concat("passage", F.col("gram").cast("string").cast("binary"))))), "passages")
     groups = F.lit(1 + passages.count() // GROUP_ROWS)
-    distinct = passages.groupBy("digest").agg(F.min("doc").alias("doc"), F.first("gram").alias("gram"), F.first("passage").alias("passage")).withColumn("group", F.pmod("gram", groups))
+    common = F.broadcast(scratch.store(passages.groupBy("gram").count().where(F.col("count") > COMMON_ROWS).select("gram"), "common-grams"))
+    distinct = lambda rows: rows.groupBy("digest").agg(F.min("doc").alias("doc"), F.max("doc").alias("last"), F.first("gram").alias("gram"), F.first("passage").alias("passage"))
 
     def owners(table: pa.Table) -> pa.Table:
         """Ranges of string starts in each passage that share their first owner."""
@@ -222,7 +230,15 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             rows += [(digest, int(s), int(e) - 1, int(first[s])) for s, e in zip(edges, [*edges[1:], len(first)])]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, (pa.binary(), pa.int32(), pa.int32(), pa.int64()))], names=["digest", "from", "to", "first"])
 
-    owned = scratch.store(distinct.groupBy("group").applyInArrow(owners, "digest binary, from int, to int, first long"), "owners")
+    grouped = distinct(passages.join(common, "gram", "left_anti")).select("digest", "doc", "passage", F.pmod("gram", groups).alias("group"))
+    owned = grouped.groupBy("group").applyInArrow(owners, "digest binary, from int, to int, first long")
+    strings = distinct(passages.join(common, "gram", "left_semi")).withColumn("from", F.explode(F.sequence(F.lit(0), F.octet_length("passage") - LENGTH)))
+    strings = strings.select("digest", "doc", "last", "from", F.substring("passage", F.col("from") + 1, F.lit(LENGTH)).alias("string"))
+    # Most strings at the edge of a common one stand in one passage only and need no partner.
+    shared = strings.groupBy("string").agg(F.min("doc").alias("least"), F.count("*").alias("n")).where("n > 1").select("string", "least")
+    shared = scratch.store(shared, "shared-strings")
+    split = strings.join(shared, "string", "left").withColumn("first", F.coalesce("least", "doc")).where("first < last")
+    owned = scratch.store(owned.union(split.select("digest", "from", F.col("from").alias("to"), "first")), "owners")
     spans = passages.select("row", "doc", "start", "digest").join(owned, "digest").where("first < doc").groupBy("row").agg(F.array_sort(F.collect_set(F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to") + LENGTH).alias("end")))).alias("spans"))
 
     def merge(column: pa.Array) -> pa.Array:

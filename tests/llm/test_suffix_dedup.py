@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from reviewlens.llm import suffix_dedup
 from reviewlens.llm.suffix_dedup import LENGTH, RunQueue, remove_repeats, sorted_suffixes
 
 
@@ -30,7 +31,8 @@ def brute_force(rows):
     return out
 
 
-def test_removed_bytes_equal_brute_force(spark):
+def made_up_rows():
+    """Texts made up for the test that share passages, and a few odd ones."""
     r = random.Random(4)
     word = lambda: "".join(r.choices("abcdeé", k=r.randrange(1, 9)))
     text = lambda n: " ".join(word() for _ in range(n))
@@ -44,6 +46,10 @@ def test_removed_bytes_equal_brute_force(spark):
         rows.append((i, "".join(parts)))
     rows += [(200, rows[5][1]), (200, rows[5][1]), (201, None), (202, ""), (None, passages[3]), (203, passages[3][:49]), (204, passages[3][:50]), (3, passages[2])]
     r.shuffle(rows)
+    return rows
+
+
+def check_removed_bytes(spark, rows):
     docs = spark.createDataFrame([(i, t, "z") for i, t in rows], "doc_id long, text string, row string")
     got = remove_repeats(docs).collect()
     assert len(got) == len(rows)
@@ -51,5 +57,26 @@ def test_removed_bytes_equal_brute_force(spark):
     assert {(x.id, x.n_bytes, sizes(x), len(x.spans or []), bytes(x.kept)) for x in got} == brute_force(rows)
 
 
+def test_removed_bytes_equal_brute_force(spark):
+    check_removed_bytes(spark, made_up_rows())
+
+
+def test_common_strings_are_split_over_tasks(spark, monkeypatch):
+    sizes = spark.sparkContext.accumulator(0)
+    sort = suffix_dedup.first_owners
+
+    def counted(passages, owners):
+        sizes.add(len(passages))
+        return sort(passages, owners)
+
+    monkeypatch.setattr(suffix_dedup, "first_owners", counted)
+    monkeypatch.setattr(suffix_dedup, "COMMON_ROWS", 3)
+    check_removed_bytes(spark, made_up_rows())
+    before = sizes.value
+    line = "A line that many of these documents share, word for word."
+    check_removed_bytes(spark, [(i, f"{i * 7919:040d}{line}{i * 104729:040d}") for i in range(60)])
+    assert before > 0 and sizes.value - before < 60
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
