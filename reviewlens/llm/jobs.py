@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.decontamination import contamination
 from reviewlens.llm.language_model import fit_language_model, language_score
-from reviewlens.llm.licences import KNOWN_LICENCES, find_licences
+from reviewlens.llm.licences import find_licences, known_licences
 from reviewlens.llm.near_dedup import near_duplicates
 from reviewlens.llm.packing import pack_pieces, token_pieces
 from reviewlens.llm.quality_classifier import fit_quality_model, quality_score
@@ -58,7 +58,7 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Known licences that every document is or states."""
-    known = spark.createDataFrame(KNOWN_LICENCES, "name string, text string")
+    known = spark.createDataFrame(known_licences(), "name string, text string")
     return find_licences(read_table(spark, folder, "documents"), known).withColumnRenamed("id", "doc_id")
 
 

@@ -7,14 +7,16 @@ of known licences. Everything here is DataFrame operations.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.storage import Scratch
 
 MAX_KNOWN = 100_000
-# Licence names and texts or notices by which works state them.
-KNOWN_LICENCES = [
+# Licence names and notices by which works state them.
+NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -24,13 +26,36 @@ KNOWN_LICENCES = [
     ("MIT", "Released under the MIT License."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
 ]
+# Headings that may stand above the text of short licences.
+_HEADINGS = {
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License"],
+    "ISC": ["ISC License", "The ISC License"],
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+}
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+# What follows the word copyright within a sentence; elsewhere a line that begins with it names an owner.
+_IN_SENTENCE = r"also|and|are|disclaimer|doctrines|holders?|if|including|interest|laws?|licen[cs]e|like|line|more|notices?|of|on|or|owners?|ownership|patent|permission|resulting|statement|the\s+software|then|those|treaty"
+_OWNER_LINE = rf"(?m)^[^\p{{L}}\p{{N}}]*(copyright\b(?!\W+({_IN_SENTENCE})\b)|©|\(c\)\s*\d{{4}}|all rights reserved\W*$).*$"
 # Spellings that licence texts use for the same word.
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "sub-license": "sublicense", "organisation": "organization", "merchantibility": "merchantability", "acknowledgement": "acknowledgment", "&": " and ", "https": "http"}
 
 
+def known_licences() -> list[tuple[str, str]]:
+    """Names and texts: whole licences, with and without headings and the advice after their terms, and notices."""
+    known = list(NOTICES)
+    for file in files("reviewlens.llm").joinpath("licence_texts").iterdir():
+        name, text = file.name.removesuffix(".txt").split("_")[0], file.read_text(encoding="utf-8")
+        known += [(name, text), *((name, f"{heading}\n\n{text}") for heading in _HEADINGS.get(name, []))]
+        if _TERMS_END in text:
+            terms = text[: text.index(_TERMS_END)]
+            known += [(name, terms), (name, terms + _TERMS_END)]
+    return known
+
+
 def canonical(text: Column) -> Column:
     """The text in the form that is compared; what is left has words and single spaces only."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}]*(copyright\b|©|\(c\)\s).*$", " ")
+    text = F.regexp_replace(F.lower(text), _OWNER_LINE, " ")
     for spelling, usual in _SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(usual))
     return F.btrim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))

@@ -1,9 +1,10 @@
 import random
 import re
+import textwrap
 
 from pyspark.sql import functions as F
 
-from reviewlens.llm.licences import find_licences
+from reviewlens.llm.licences import find_licences, known_licences
 from reviewlens.llm.quality_rules import apply_quality_rules, rule_measures
 from reviewlens.llm.url_filter import judge_urls
 
@@ -77,3 +78,18 @@ def test_licences_in_any_spelling(spark):
     docs = spark.createDataFrame([(i, t, "z") for i, t in texts], "doc_id int, text string, name string")
     found = sorted((r.id, r.licence, tuple(r.notices)) for r in find_licences(docs, known).collect())
     assert found == [(1, "L1", ()), (2, None, ()), (2, None, ("L1", "L2")), (3, None, ()), (4, None, ()), (5, None, ()), (6, None, ())]
+
+
+def test_whole_licence_texts_in_any_line_width(spark):
+    texts = {name: max((t for n, t in known_licences() if n == name), key=len) for name in ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "MIT", "MPL-2.0")}
+    rows = []
+    for name, text in texts.items():
+        owner = "Copyright (c) 2021 The Example Authors\nAll rights reserved.\n\n"
+        # Examples of notices after the terms keep their lines.
+        terms, end, advice = text.partition("END OF TERMS AND CONDITIONS")
+        paragraphs = re.split(r"\n\s*\n", terms)
+        wrapped = ["\n\n".join(p if re.match(r"\W*Copyright\W", p) else textwrap.fill(" ".join(p.split()), width) for p in paragraphs) + f"\n\n{end}{advice}" for width in (50, 72)]
+        rows += [(name, owner + t) for t in [text, *wrapped]] + [(None, text + "\nOne more term.")]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id int, text string")
+    found = find_licences(docs, spark.createDataFrame(known_licences(), "name string, text string")).collect()
+    assert [r.licence for r in sorted(found)] == [name for name, _ in rows]
