@@ -10,6 +10,7 @@ Spark numbers the pieces of each length and places them by the plan.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -39,16 +40,18 @@ def _byte_letters() -> dict[str, int]:
 
 
 @cache
-def _tokenizer(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The vocabulary of a byte-level ``tokenizer.json`` whose ids follow its merges, and each id's length in bytes."""
+def _tokenizer(path: str) -> tuple[tiktoken.Encoding, np.ndarray, dict[bytes, int]]:
+    """The vocabulary of a byte-level ``tokenizer.json`` whose ids follow its merges, each id's length in bytes, and added tokens."""
     with open(path, encoding="utf-8") as file:
         described = json.load(file)
-    special = {t["content"] for t in described["added_tokens"]}
+    added = {t["content"].encode(): t["id"] for t in described["added_tokens"]}
+    if any(t["single_word"] or t["lstrip"] or t["rstrip"] or t["content"][:1].isspace() for t in described["added_tokens"]):
+        raise ValueError("added tokens that depend on the text around them or begin with white space can't be used")
     letters = _byte_letters()
-    ranks = {bytes(letters[c] for c in token): i for token, i in described["model"]["vocab"].items() if token not in special}
+    ranks = {bytes(letters[c] for c in token): i for token, i in described["model"]["vocab"].items() if token.encode() not in added}
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     sizes[list(ranks.values())] = [len(token) for token in ranks]
-    return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes
+    return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes, added
 
 
 def segment_starts(piece: TextSlice) -> np.ndarray:
@@ -77,7 +80,9 @@ class SegmentTokens:
     """Token ids of segments, each distinct one tokenized once while it is remembered."""
 
     def __init__(self, path: str):
-        self.tokenizer, self.token_bytes = _tokenizer(path)
+        self.tokenizer, self.token_bytes, self.added = _tokenizer(path)
+        # The longest of those that begin at a place counts.
+        self.added_names = re.compile(b"|".join(re.escape(name) for name in sorted(self.added, key=len, reverse=True)) or b"(?!)")
         self._forget()
 
     def _forget(self) -> None:
@@ -98,7 +103,8 @@ class SegmentTokens:
         borders = np.searchsorted(np.cumsum(self.token_bytes[joined]), np.cumsum(ends[own] - starts[own])) + 1
         counts[own] = np.diff(borders, prepend=0)
         for i in np.flatnonzero(~joins).tolist():
-            found.append(np.array(self.tokenizer.encode_ordinary(raw[starts[i] : ends[i]].decode()), np.int32))
+            segment = raw[starts[i] : ends[i]]
+            found.append(np.array([self.added[segment]] if segment in self.added else self.tokenizer.encode_ordinary(segment.decode()), np.int32))
             counts[i] = len(found[-1])
         order = np.r_[own, np.flatnonzero(~joins)]
         flat = np.concatenate([joined, *found])
@@ -106,9 +112,22 @@ class SegmentTokens:
         firsts[order] = np.cumsum(counts[order]) - counts[order]
         return flat, firsts, counts
 
+    def _starts(self, piece: TextSlice) -> np.ndarray:
+        """Where segments begin; each added token in a text is one of its own."""
+        starts, raw = segment_starts(piece), piece.data.tobytes()
+        if not self.added_names.search(raw):
+            return starts
+        begins = np.zeros(len(raw) + 1, bool)
+        begins[starts] = True
+        for first, end in zip(piece.offsets[:-1].tolist(), piece.offsets[1:].tolist()):
+            for name in self.added_names.finditer(raw, first, end):
+                begins[name.start() : name.end()] = False
+                begins[[name.start(), name.end()]] = True
+        return np.flatnonzero(begins[:-1])
+
     def encode(self, piece: TextSlice) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the slice, and per text the range of its ids."""
-        starts = segment_starts(piece)
+        starts = self._starts(piece)
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(piece.n_texts + 1, np.int64)
         ends = np.r_[starts[1:], len(piece.data)]
@@ -140,8 +159,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, id_
 
     ``ids`` holds unsigned little-endian 32-bit integers. Only documents longer
     than ``capacity`` are cut: full pieces at the end, the first one takes what is
-    left over. A null or empty text is the end id alone; names of special tokens
-    in a text are ordinary text. Repeated rows each have their pieces.
+    left over. A null or empty text is the end id alone; the name of an added token
+    in a text, such as a special one, is that token. Repeated rows each have their pieces.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,16 +10,16 @@ from reviewlens.llm.packing import END_ID, fullest_combination, pack_pieces, pla
 # Texts made up for the test, with white space of many kinds between and inside words.
 TEXTS = [
     "One two  three\nfour \n five\t six don't  ", " lead", "", None, "é à b   c　 d  　e  f", "x " * 5000,
-    "a\r\n b \x0b c\x1c d\u0085 e déjà vu à la  carte", "<|endoftext|> end", "naïve 'S it's 12 345 !? ??  😀 ok​ z", "   ",
+    "a\r\n b \x0b c\x1c d\u0085 e déjà vu à la  carte", "<|endoftext|> end", "a  <|endoftext|><|endoftext|>  b <|endoftext|>c <|endoftext| >", "<|endof", "text|> x", "<|endoftext|>", "naïve 'S it's 12 345 !? ??  😀 ok​ z", "   ",
 ]
 
 
 def test_pieces_restore_the_tokenizers_ids(spark, tokenizer_file):
     random.seed(3)
     texts = TEXTS + ["".join(random.choices("ab \n\té à1'! ", k=random.randrange(60))) for _ in range(400)]
+    texts += ["".join(random.choices(["<|endoftext|>", "<|", " ", "\n", "é", "\u00a0", "ab"], k=random.randrange(12))) for _ in range(200)]
     rows = token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tokenizer_file, capacity=64).collect()
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         own = sorted((r for r in rows if r.id == i), key=lambda r: r.piece)
         ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in own]).tolist()
