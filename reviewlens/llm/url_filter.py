@@ -4,6 +4,7 @@ URLs that a rule decides train two character models, one of allowed and one of
 blocked URLs: Markov models of several orders, each smoothed by the next lower
 one. Other URLs are judged by the difference of their log-likelihoods for each
 character, against a limit calibrated on decided URLs kept out of the counts.
+Counts are kept by the contexts themselves, in sorted arrays.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 from reviewlens.llm.words import TextSlice, text_slices
 
 ORDERS = 5
-CONTEXT_BITS = 13
 # Characters that URLs are made of; all others are one symbol more.
 _ALPHABET = ascii_lowercase + "0123456789" + "-._~:/?#[]@!$&'()*+,;=%"
 SYMBOLS = 64
+# A context is a number of up to ORDERS - 1 symbols; side and order stand before it.
+_CONTEXTS = SYMBOLS ** (ORDERS - 1)
 _SYMBOL = np.full(256, len(_ALPHABET), np.int64)
 _SYMBOL[[ord(c) for c in _ALPHABET]] = np.arange(len(_ALPHABET))
 _SYMBOL[[ord(c) for c in ascii_uppercase]] = np.arange(26)
@@ -48,8 +50,8 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def _slots(piece: TextSlice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the context class of every character, and its symbol; contexts stay within a URL."""
+def _contexts(piece: TextSlice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order, the context of every character, and its symbol; contexts stay within a URL."""
     symbols = _SYMBOL[piece.data]
     place = np.arange(len(symbols)) - np.repeat(piece.offsets[:-1], np.diff(piece.offsets))
     context = np.zeros(len(symbols), np.int64)
@@ -58,31 +60,41 @@ def _slots(piece: TextSlice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         earlier = np.full(len(symbols), SYMBOLS - 1)
         earlier[order:] = symbols[:-order]
         earlier[place < order] = SYMBOLS - 1
-        context = (context * 1_000_003 + earlier + 1) & 0x7FFFFFFF
-        yield (context * 2654435761 >> 12) & ((1 << CONTEXT_BITS) - 1), symbols
+        context = context * SYMBOLS + earlier
+        yield context, symbols
+
+
+def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The values of the wanted keys, 0 for those that aren't there."""
+    if not len(keys):
+        return np.zeros(len(wanted), values.dtype)
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[place] == wanted, values[place], 0)
 
 
 @dataclass
 class UrlModel:
-    """Counts by class (blocked, allowed), order, context class and symbol, and the calibrated limit."""
+    """Counts by sorted key of class (blocked, allowed), order, context and symbol, and the calibrated limit."""
 
+    keys: np.ndarray
     counts: np.ndarray
     limit: float = 0.0
 
     def __post_init__(self):
-        self.totals = self.counts.sum(axis=3)
-        self.kinds = np.count_nonzero(self.counts, axis=3)
+        self.contexts, firsts, self.kinds = np.unique(self.keys // SYMBOLS, return_index=True, return_counts=True)
+        self.totals = np.add.reduceat(self.counts, firsts) if len(firsts) else self.counts
 
     def score(self, urls: pa.Array) -> np.ndarray:
         """Mean difference of log-likelihoods for each character, positive for URLs like allowed ones; 0 if empty."""
         scores = np.zeros(len(urls))
         for piece in text_slices(urls):
             chance = np.full((2, len(piece.data)), 1 / SYMBOLS)
-            for order, (context, symbol) in enumerate(_slots(piece)):
+            for order, (context, symbol) in enumerate(_contexts(piece)):
                 for side in (0, 1):
-                    kinds = self.kinds[side, order, context]
-                    seen = self.totals[side, order, context] + kinds
-                    mixed = (self.counts[side, order, context, symbol] + kinds * chance[side]) / np.maximum(seen, 1)
+                    own = (side * ORDERS + order) * _CONTEXTS + context
+                    kinds = _find(self.contexts, self.kinds, own)
+                    seen = _find(self.contexts, self.totals, own) + kinds
+                    mixed = (_find(self.keys, self.counts, own * SYMBOLS + symbol) + kinds * chance[side]) / np.maximum(seen, 1)
                     chance[side] = np.where(seen > 0, mixed, chance[side])
             sums = np.r_[0.0, np.cumsum(np.log(chance[1]) - np.log(chance[0]))]
             sizes = np.diff(piece.offsets)
@@ -97,27 +109,27 @@ def url_score(url: Column | str, model: UrlModel) -> Column:
 def fit_url_model(decided: DataFrame) -> UrlModel:
     """Fit on rows (url, allowed). A fifth of them, by hash, only calibrates the limit.
 
-    The counts have a fixed number of slots, so their size doesn't follow the
-    input. Without URLs of both classes everything scores 0 and is allowed.
+    The counts grow with the number of different runs of ``ORDERS`` characters, not
+    with that of URLs. Without URLs of both classes everything scores 0 and is allowed.
     """
     calibrates = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    shape = (2, ORDERS, 1 << CONTEXT_BITS, SYMBOLS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for side in (0, 1):
                 own = batch.column("url").filter(pc.equal(batch.column("allowed"), bool(side)))
                 for piece in text_slices(own):
-                    for order, (context, symbol) in enumerate(_slots(piece)):
-                        slots, n = np.unique(np.ravel_multi_index((side, order, context, symbol), shape), return_counts=True)
-                        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(n)], names=["slot", "n"])
-
-    rows = decided.where(~calibrates).select("url", "allowed").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(shape, np.float32)
-    counts.ravel()[rows.column("slot").to_numpy()] = rows.column("n").to_numpy()
-    if not counts[0].any() or not counts[1].any():
-        return UrlModel(np.zeros(shape, np.float32), -1.0)
-    model = UrlModel(counts)
+                    for order, (context, symbol) in enumerate(_contexts(piece)):
+                        keys, n = np.unique(((side * ORDERS + order) * _CONTEXTS + context) * SYMBOLS + symbol, return_counts=True)
+                        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
+
+    rows = decided.where(~calibrates).select("url", "allowed").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    keys, counts = rows.column("key").to_numpy(), rows.column("n").to_numpy()
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    if len(np.unique(keys // (ORDERS * _CONTEXTS * SYMBOLS))) < 2:
+        return UrlModel(keys[:0], counts[:0], -1.0)
+    model = UrlModel(keys, counts)
     bins = F.floor(F.greatest(F.least(url_score("url", model), F.lit(9.99)), F.lit(-10)) * (_BINS / 20)) + _BINS // 2
     sides = np.zeros((2, _BINS))
     for r in decided.where(calibrates).select("allowed", bins.alias("bin")).groupBy("allowed", "bin").count().collect():
@@ -126,7 +138,7 @@ def fit_url_model(decided: DataFrame) -> UrlModel:
     share = sides / np.maximum(sides.sum(axis=1, keepdims=True), 1)
     wrong = np.r_[0, np.cumsum(share[1])] + share[0].sum() - np.r_[0, np.cumsum(share[0])]
     best = np.flatnonzero(wrong <= wrong.min() + 1e-9)
-    return UrlModel(counts, float(best[len(best) // 2] - _BINS / 2) * 20 / _BINS)
+    return UrlModel(keys, counts, float(best[len(best) // 2] - _BINS / 2) * 20 / _BINS)
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], url_col: str = "url") -> DataFrame:

@@ -1,12 +1,15 @@
+import math
 import random
 import re
 import textwrap
+from collections import Counter, defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from reviewlens.llm.licences import find_licences, known_licences
 from reviewlens.llm.quality_rules import apply_quality_rules, rule_measures
-from reviewlens.llm.url_filter import judge_urls
+from reviewlens.llm.url_filter import ORDERS, fit_url_model, judge_urls
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -69,6 +72,33 @@ def test_url_rules_and_likeness(spark):
     assert sum(x.verdict == "block" for x in rows[-100:-50]) >= 48 and sum(x.verdict == "allow" for x in rows[-50:]) >= 48
 
 
+def test_url_scores_equal_counts_by_real_context(spark):
+    r = random.Random(6)
+    name = lambda letters: "".join(r.choices(letters, k=12))
+    rows = [(name("abcdefghijklmnop"), False) for _ in range(3000)] + [(name("ghijklmnopqrstuv"), True) for _ in range(3000)]
+    decided = spark.createDataFrame(rows, "url string, allowed boolean")
+    counts = defaultdict(Counter)
+    for url, allowed in decided.where(F.pmod(F.xxhash64("url"), F.lit(5)) != 0).collect():
+        for i, c in enumerate(url):
+            for order in range(ORDERS):
+                counts[allowed, order, url[max(0, i - order) : i].rjust(order)][c] += 1
+
+    def score(url):
+        total = 0
+        for i, c in enumerate(url):
+            for allowed, sign in ((True, 1), (False, -1)):
+                chance = 1 / 64
+                for order in range(ORDERS):
+                    if seen := counts.get((allowed, order, url[max(0, i - order) : i].rjust(order))):
+                        chance = (seen[c] + len(seen) * chance) / (seen.total() + len(seen))
+                total += sign * math.log(chance)
+        return total / len(url)
+
+    urls = [name("efghijklmnopqrst") for _ in range(200)]
+    found = fit_url_model(decided).score(pa.array(urls))
+    assert all(math.isclose(a, score(u), abs_tol=1e-6) for a, u in zip(found, urls))
+
+
 def test_licences_in_any_spelling(spark):
     known = spark.createDataFrame([("L1", "Licensed under the Free License, version 2."), ("L2", "Copyright A\nUse it freely & well."), ("none", "...")], "name string, text string")
     texts = [
