@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.llm.byte_pairs import BytePairs, decode_ids, encode_text, read_ranks
 from reviewlens.llm.decontamination import contamination
 from reviewlens.llm.language_model import fit_language_model, language_score
 from reviewlens.llm.licences import find_licences, known_licences
@@ -23,13 +24,14 @@ from reviewlens.llm.url_filter import judge_urls
 from reviewlens.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 QUALITY_THRESHOLD = 0.3
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(file: str = TOKENIZER) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
 def held_out(folds: int, fold: int) -> Column:
@@ -112,3 +114,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_quality_model(docs, read_table(spark, folder, "labels").where(~held_out(5, 0)))
     scored = docs.select("doc_id", held_out(5, 0).alias("held_out"), quality_score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as token ids and decoded again: digests of both."""
+    vocabulary = BytePairs(read_ranks(tokenizer_path(RANKS)))
+    coded = read_table(spark, folder, "documents").select("doc_id", encode_text("text", vocabulary).alias("ids"))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(decode_ids("ids", vocabulary), 256).alias("decoded_sha256"),
+    )
