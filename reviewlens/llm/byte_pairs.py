@@ -9,9 +9,12 @@ least rank first and the leftmost of equals, with a heap of pairs over linked by
 from __future__ import annotations
 
 from base64 import b64decode
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from hashlib import blake2b
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +30,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Longer texts are split in parts of about this many characters.
 PART_CHARS = 1 << 19
 BATCH_TOKENS = 1 << 18
-# Merged pre-tokens that are remembered, so that common ones are merged once.
-REMEMBERED = 250_000
+# Merged pre-tokens that a worker remembers, at about 40 bytes each.
+REMEMBERED = 1_000_000
 _KEYS_PER_BUCKET = 4
 _FIRST_BYTE = (1 << 40) - 1
 _WORD_END = regex.compile(r"\S(?=\s)")
@@ -123,6 +126,39 @@ def merge_pairs(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class _Merged:
+    """Ids of pre-tokens that have been merged, by their hash."""
+
+    def __init__(self) -> None:
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.firsts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, hashes: np.ndarray, merge: Callable[[np.ndarray], list[list[int]]]) -> None:
+        """Let ``merge`` find the ids of those that are not known, given their positions in ``hashes``."""
+        if len(self.hashes) > REMEMBERED:
+            self.__init__()
+        new = np.flatnonzero(~np.isin(hashes, self.hashes))
+        lists = merge(new)
+        counts = np.array([len(ids) for ids in lists], np.int64)
+        order = np.argsort(hashes[new])
+        at = np.searchsorted(self.hashes, hashes[new][order])
+        self.hashes = np.insert(self.hashes, at, hashes[new][order])
+        self.firsts = np.insert(self.firsts, at, (len(self.ids) + np.cumsum(counts) - counts)[order])
+        self.counts = np.insert(self.counts, at, counts[order])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists), np.int32)])
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of known pre-tokens begin in ``ids``, and how many each has."""
+        at = np.searchsorted(self.hashes, hashes)
+        return self.firsts[at], self.counts[at]
+
+
+@lru_cache(1)
+def _merged_before(vocabulary: bytes) -> _Merged:
+    """What this process has merged with a vocabulary; workers keep it from task to task."""
+    return _Merged()
+
+
 class BytePairs:
     """A vocabulary: token bytes by id. Every single byte must be a token."""
 
@@ -141,7 +177,7 @@ class BytePairs:
     def _ready(self) -> None:
         self._pattern = regex.compile(self.split)
         self._ranks = dict(zip(self.tokens.to_pylist(), self.ids.tolist()))
-        self._merged: dict[bytes, list[int]] = {}
+        self._digest = blake2b(repr(sorted(self._ranks.items())).encode()).digest()
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if not k.startswith("_")}
@@ -161,33 +197,21 @@ class BytePairs:
             first = border.end()
         yield text[first:]
 
-    def _merge(self, word: bytes) -> list[int]:
-        ids = self._merged.get(word)
-        if ids is None:
-            ids = merge_pairs(word, self._ranks)
-            if len(self._merged) == REMEMBERED:
-                self._merged.clear()
-            if len(word) < 100:
-                self._merged[word] = ids
-        return ids
-
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pre-tokens, one after the other, and how many each has."""
         coded = pa.array(words, pa.large_string()).dictionary_encode()
         distinct = coded.dictionary.cast(pa.large_binary())
-        entries = self.entry_at[self.perfect(_hashes(distinct))]
-        known = pc.equal(self.tokens.take(pa.array(entries)), distinct).to_numpy(zero_copy_only=False)
-        merged = [self._merge(word) for word in distinct.filter(pa.array(~known)).to_pylist()]
-        counts = np.ones(len(distinct), np.int64)
-        counts[~known] = [len(m) for m in merged]
-        flat = np.empty(counts.sum(), np.int32)
-        firsts = np.cumsum(counts) - counts
-        flat[firsts[known]] = self.ids[entries[known]]
-        flat[np.repeat(~known, counts)] = [i for m in merged for i in m]
+        hashes = _hashes(distinct)
+        firsts, counts = self.entry_at[self.perfect(hashes)], np.ones(len(distinct), np.int64)
+        others = np.flatnonzero(~pc.equal(self.tokens.take(pa.array(firsts)), distinct).to_numpy(zero_copy_only=False))
+        merged = _merged_before(self._digest)
+        merged.add(hashes[others], lambda new: [merge_pairs(word, self._ranks) for word in distinct.take(pa.array(others[new])).to_pylist()])
+        firsts[others], counts[others] = merged.find(hashes[others])
+        firsts[others] += len(self.ids)
         at = coded.indices.to_numpy()
         n = counts[at]
         places = np.repeat(firsts[at] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        return flat[places], n
+        return np.concatenate([self.ids, merged.ids])[places], n
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Token ids of each text; null counts as empty."""
