@@ -11,7 +11,6 @@ as a table and spliced back right to left, so earlier offsets stay valid.
 from __future__ import annotations
 
 import math
-import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -144,51 +143,6 @@ def fit_expansion_model(annotations: DataFrame, max_iter: int = 300) -> Expansio
     return stub
 
 
-# Stand-in for a found occurrence before splitting: a Unicode noncharacter; a
-# text already holding it is split on the pattern itself instead.
-_HIT = "\ufdd2"
-
-
-def locate(comments: DataFrame, abbs: list[str], width: int = MASK_WIDTH, text_col: str = "free_text") -> DataFrame:
-    """Every occurrence of each abbreviation in the first ``width`` characters,
-    delimited by U+0020 or the text ends: id columns, abb, start_index, end_index.
-
-    Per abbreviation, one regex pass replaces each occurrence by a one-character
-    stand-in; splitting at that character (no pattern compiled per row) gives the
-    text between occurrences, and their running lengths give the offsets. No
-    token is exploded and no shuffle is needed.
-    """
-    keep = [c for c in comments.columns if c != text_col]
-    cut = comments.select(*keep, F.substring(F.col(text_col), 1, width).alias("_t"))
-    text = F.col("_t")
-    split_cols = []
-    for i, abb in enumerate(abbs):
-        pat = r"(?<![^ ])" + re.escape(abb) + r"(?![^ ])"
-        marked = F.regexp_replace(text, pat, _HIT)
-        pieces = F.when(F.instr(text, _HIT) == 0, F.split(marked, _HIT, -1)).otherwise(F.split(text, pat, -1))
-        split_cols.append(pieces.alias(f"_p{i}"))
-    # The pieces are computed once, in their own projection, and read below.
-    split = cut.select(*keep, *split_cols)
-    per_abb = []
-    for i, abb in enumerate(abbs):
-        pieces = F.col(f"_p{i}")
-        n = len(abb)
-        starts = F.transform(
-            F.sequence(F.lit(1), F.greatest(F.size(pieces) - 1, F.lit(1))),
-            lambda k: F.aggregate(F.slice(pieces, 1, k), F.lit(0), lambda acc, p: acc + F.length(p)) + (k - 1) * F.lit(n),
-        )
-        occ = F.when(F.size(pieces) > 1, F.transform(starts, lambda s: F.struct(F.lit(abb).alias("abb"), s.alias("s"))))
-        per_abb.append(F.coalesce(occ, F.array().cast("array<struct<abb:string,s:int>>")))
-    found = split.select(*keep, F.flatten(F.array(*per_abb)).alias("_occ"))
-    rows = found.select(*keep, F.explode("_occ").alias("o"))
-    return rows.select(
-        *keep,
-        F.col("o.abb").alias("abb"),
-        F.col("o.s").cast("int").alias("start_index"),
-        (F.col("o.s") + F.length(F.col("o.abb"))).cast("int").alias("end_index"),
-    )
-
-
 def splice(text: Column, spans: Column) -> Column:
     """Replace spans (array of struct start_index, end_index, expansion), right to
     left, so offsets of earlier spans stay valid; the tail is kept."""

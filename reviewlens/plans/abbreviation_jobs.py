@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators import datasets
 from reviewlens.operators import disambiguate as D
 from reviewlens.operators.cleaning import materialize
+from reviewlens.operators.word_tables import locate_terms
 from reviewlens.sources.tables import read_table
 
 IDS = list(datasets.SPAN_COLUMNS)
@@ -69,23 +70,16 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _ambiguous(spark: SparkSession, folder: str) -> list[str]:
-    terms = read_table(spark, folder, "ambiguous_terms").select("abb").distinct()
-    n = terms.count()
-    if n > 10_000:
-        raise ValueError(f"{n} ambiguous terms; the per-term scan is meant for a short list")
-    return sorted(r[0] for r in terms.collect() if r[0])
-
-
 def locate_abbreviations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every occurrence of a listed ambiguous abbreviation; the list may have any length."""
     comments = read_table(spark, folder, "labelled_comments").select("sample_id", "free_text")
-    return D.locate(comments, _ambiguous(spark, folder))
+    return locate_terms(comments, "free_text", read_table(spark, folder, "ambiguous_terms"), D.MASK_WIDTH)
 
 
 def _predicted(spark: SparkSession, folder: str) -> DataFrame:
     model = D.fit_expansion_model(annotations(spark, folder, reuse=True))
-    comments = read_table(spark, folder, "labelled_comments").select("sample_id", "free_text", F.col("free_text").alias("cmt"))
-    return model.predict(D.locate(comments, _ambiguous(spark, folder)))
+    comments = read_table(spark, folder, "labelled_comments").select("sample_id", F.col("free_text").alias("cmt"))
+    return model.predict(locate_abbreviations(spark, folder).join(comments, "sample_id"))
 
 
 def predict_expansion(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import messages
 from reviewlens.operators.cleaning import SERVING_STEPS, custom_profile, materialize, rule_hits, serving_profile
+from reviewlens.operators.tone_marks import learn_spellings, restore_marks
+from reviewlens.session import work_dir
 from reviewlens.sources.dictionaries import EMOTICON, PHRASE_ABBR, TOKEN_ABBR, CleaningResources, split_rules
 from reviewlens.sources.tables import read_table
 
@@ -69,3 +71,15 @@ def rewrite_rule_usage(spark: SparkSession, folder: str) -> DataFrame:
     numbered = usable.withColumn("rule_no", F.row_number().over(Window.partitionBy("rule_set").orderBy("priority")) - 1)
     rules = numbered.unionByName(unusable, allowMissingColumns=True).join(counts, ["rule_set", "rule_no"], "left")
     return rules.select("rule_set", "priority", "key", "value", F.coalesce("comments", F.lit(0)).alias("comments"))
+
+
+def restore_tone_marks(spark: SparkSession, folder: str, dictionary: str | None = None) -> DataFrame:
+    """Feed comments with the tone marks that buyers left out, and how many words that changed.
+
+    The spellings are learnt from all comments and written as a table to ``dictionary`` (by default a fresh
+    folder under the session's checkpoint folder), which later runs can read.
+    """
+    dictionary = dictionary or work_dir(spark, "spellings")
+    comments = messages.decode_reviews(read_table(spark, folder, "feed_messages")).select("partition", "offset", F.col("comment").alias("text"))
+    learn_spellings(comments, "text").write.mode("overwrite").parquet(dictionary)
+    return restore_marks(comments, "text", spark.read.parquet(dictionary)).select("partition", "offset", "text", "restored")

@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text
+from reviewlens.operators import word_tables
 from reviewlens.operators.cleaning import apply_step, serving_profile, training_profile
-from reviewlens.sources.dictionaries import CleaningResources
+from reviewlens.sources.dictionaries import TOKEN_ABBR, CleaningResources, split_rules
 from reviewlens.sources.tables import read_table
 
+# A compiled map of token rules is searched entry by entry, so only short lists are compiled.
+COMPILED_RULES = 2_000
+
 
 def _comments(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labelled_comments").select("sample_id", "free_text")
@@ -45,11 +49,20 @@ expand_phrases = _step_job("expand_phrases")
 remove_emoji = _step_job("remove_emoji", False)
 collapse_repeats = _step_job("collapse_repeats", False)
 strip_symbols = _step_job("strip_symbols", False)
-expand_abbreviations = _step_job("expand_abbreviations")
 emoji_to_words = _step_job("emoji_to_words")
 segment_words = _step_job("segment_words")
 
 
+def expand_abbreviations(spark: SparkSession, folder: str) -> DataFrame:
+    """sample_id and text with abbreviations expanded; a long list of rules is joined instead of compiled."""
+    usable, _ = split_rules(read_table(spark, folder, "rewrite_rules"))
+    rules = usable.where(F.col("rule_set") == TOKEN_ABBR).select("priority", "key", "value").distinct()
+    if rules.limit(COMPILED_RULES + 1).count() > COMPILED_RULES:
+        return word_tables.expand_abbreviations(_comments(spark, folder), "free_text", "text", rules).select("sample_id", "text")
+    compiled = CleaningResources(rules={TOKEN_ABBR: [(r["key"], r["value"] or "") for r in rules.orderBy("priority").collect()]})
+    return apply_step(_comments(spark, folder), "expand_abbreviations", compiled, "free_text", "text").select("sample_id", "text")
+
+
 def tokenize_words(spark: SparkSession, folder: str) -> DataFrame:
     """sample_id and tokens: the words of segment_words(free_text)."""
     seg = segment_words(spark, folder)
