@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.operators.word_tables import look_up
+
 SPLIT_ORDER = ("train", "dev", "test")
 SPAN_COLUMNS = ("abb", "start_index", "end_index", "cmt", "origin")
 
@@ -13,7 +15,7 @@ def parse_label(label: Column) -> Column:
     """Stored label text -> int: surrounding spaces removed, base-10 integer;
     null, empty or non-numeric text gives null."""
     t = F.trim(label)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int")).otherwise(F.lit(None).cast("int"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("int")).otherwise(F.lit(None).cast("int"))
 
 
 def labelled_table(labelled: DataFrame) -> DataFrame:
@@ -81,3 +83,19 @@ def dedupe_keep_last(spans: DataFrame) -> DataFrame:
     agg = spans.groupBy(*SPAN_COLUMNS).agg(F.max(split_ordinal(F.col("split"))).alias("_s"))
     split = F.element_at(F.array(*[F.lit(s) for s in SPLIT_ORDER]), F.col("_s") + 1)
     return agg.select(*SPAN_COLUMNS, split.alias("split"))
+
+
+def audit_copies(rows: DataFrame, train: str = "train") -> DataFrame:
+    """``rows`` (split, label, text) with what is wrong with their copies, the other rows of equal text.
+
+    Adds copies (how many there are), leaked (a row outside the split ``train`` has a copy in it) and conflict (a copy
+    has another label; null is none). Texts are counted first and looked up by digest, so a text that
+    much of the table repeats doesn't fill one task.
+    """
+    by_text = rows.withColumn("word", F.sha2("text", 256))
+    texts = by_text.groupBy("word").agg(
+        F.count("*").alias("n"), F.coalesce(F.bool_or(F.col("split") == train), F.lit(False)).alias("trained"), F.coalesce(F.min("label") != F.max("label"), F.lit(False)).alias("labels_differ")
+    )
+    outside = ~F.col("split").eqNullSafe(train)
+    found = look_up(by_text, texts)
+    return found.select(*rows.columns, (F.col("n") - 1).alias("copies"), (outside & F.col("trained")).alias("leaked"), (F.col("label").isNotNull() & F.col("labels_differ")).alias("conflict"))

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import keyword_flag
+from reviewlens.functions.text import keyword_flag, once
 from reviewlens.operators.cleaning import CleaningProfile
+from reviewlens.sources.pages import alone
 
-_CORRUPT = "_corrupt_record"
 # Message fields are read as strings: numbers keep their JSON text ('5').
 _FIELDS = "rating:string,comment:string,orderid:string,time:string"
 RESULT_MESSAGE_SCHEMA = "processed_comment string, sentiment int"
@@ -24,15 +24,11 @@ _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericN
 
 
 def _parse_review(value: Column) -> Column:
-    """The message's fields; null unless the value is one JSON object and nothing else.
-
-    It is parsed alone in an array and again in an object: text after the first
-    JSON value makes a second element or fails one of the two.
-    """
+    """The message's fields; null unless the value is one JSON object and nothing else."""
     text = value.cast("string")
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{_FIELDS}>>", _STRICT)
-    named = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v struct<rating:string>, {_CORRUPT} string", _STRICT | {"columnNameOfCorruptRecord": _CORRUPT})
-    return F.when((F.size(listed) == 1) & named[_CORRUPT].isNull(), F.get(listed, F.lit(0)))
+    listed = F.from_json(alone(text, '{"rating":"%s"}'), f"array<struct<{_FIELDS}>>", _STRICT)
+    is_alone = lambda found: (F.size(found) == 2) & (F.get(found, F.lit(1))["rating"] == F.xxhash64(text).cast("string"))
+    return once(listed, lambda found: F.when(is_alone(found), F.get(found, F.lit(0))))
 
 
 def _number_as_written(field: Column, text: Column, key: str) -> Column:

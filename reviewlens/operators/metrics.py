@@ -30,6 +30,13 @@ def confusion_counts(predictions: DataFrame, label: str = "label", prediction: s
     )
 
 
+def confusion_matrix(predictions: DataFrame, classes: tuple[int, ...] = (0, 1), label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """One row per true label: label, rows and a column predicted_<class> for each class, zeros included."""
+    hits = lambda row, column=None: F.count_if((F.col(label) == row) & (F.lit(True) if column is None else F.col(prediction) == column))
+    cells = lambda row: [F.lit(row).alias("label"), hits(row).alias("rows"), *(hits(row, c).alias(f"predicted_{c}") for c in classes)]
+    return predictions.agg(F.array(*(F.struct(*cells(row)) for row in classes)).alias("m")).select(F.inline("m"))
+
+
 def per_class(confusion: DataFrame) -> DataFrame:
     """class, support, tp, predicted, precision, recall, f1 and n (all rows)."""
     by_label = confusion.groupBy(F.col("label").alias("class")).agg(

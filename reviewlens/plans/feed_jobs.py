@@ -12,7 +12,7 @@ from reviewlens.operators.cleaning import SERVING_STEPS, custom_profile, materia
 from reviewlens.operators.tone_marks import learn_spellings, restore_marks
 from reviewlens.session import work_dir
 from reviewlens.sources.dictionaries import EMOTICON, PHRASE_ABBR, TOKEN_ABBR, CleaningResources, split_rules
-from reviewlens.sources.tables import read_table
+from reviewlens.sources.tables import read_table, spread
 
 _EMOJI = SERVING_STEPS.index("remove_emoji")
 # The serving order, with emoji read as words before what is left of them is removed.
@@ -26,7 +26,7 @@ def decode_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def scored_feed(spark: SparkSession, folder: str, keep=("partition", "offset")) -> DataFrame:
     res = CleaningResources.load(spark, folder)
-    decoded = messages.decode_reviews(read_table(spark, folder, "feed_messages"), keep=keep)
+    decoded = messages.decode_reviews(spread(read_table(spark, folder, "feed_messages")), keep=keep)
     return messages.score_reviews(decoded, serving_profile(res))
 
 
@@ -54,7 +54,7 @@ def decode_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def custom_clean_sentiment(spark: SparkSession, folder: str, steps: Sequence[str] = EMOJI_AS_WORDS) -> DataFrame:
     """Keyword sentiment of every feed record, cleaned by ``steps`` in the caller's order."""
-    decoded = messages.decode_reviews(read_table(spark, folder, "feed_messages"))
+    decoded = messages.decode_reviews(spread(read_table(spark, folder, "feed_messages")))
     scored = messages.score_reviews(decoded, custom_profile(steps, CleaningResources.load(spark, folder)))
     return scored.select("partition", "offset", "processed_comment", "sentiment")
 
@@ -64,7 +64,7 @@ def rewrite_rule_usage(spark: SparkSession, folder: str) -> DataFrame:
 
     Only the short lists of rules found per comment are kept and shuffled, counted before the shuffle.
     """
-    decoded = messages.decode_reviews(read_table(spark, folder, "feed_messages"))
+    decoded = messages.decode_reviews(spread(read_table(spark, folder, "feed_messages")))
     hits = materialize(rule_hits(decoded, "comment", CleaningResources.load(spark, folder)))
     counts = hits.select(F.explode("hits").alias("h")).groupBy("h.rule_set", "h.rule_no").agg(F.count(F.lit(1)).alias("comments"))
     usable, unusable = split_rules(read_table(spark, folder, "rewrite_rules").where(F.col("rule_set").isin(EMOTICON, PHRASE_ABBR, TOKEN_ABBR)))

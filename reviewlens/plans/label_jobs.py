@@ -43,6 +43,12 @@ def drop_empty_text(spark: SparkSession, folder: str) -> DataFrame:
     return t.where(F.length("text") > 0).select("sample_id", "text")
 
 
+def audit_labelled_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per row with text: its copies after cleaning, and whether it leaks from training or contradicts a copy's label."""
+    texts = training_texts(spark, folder).where(F.length("text") > 0)
+    return datasets.audit_copies(texts).select("sample_id", "copies", "leaked", "conflict")
+
+
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     return datasets.preview_rows(_labelled(spark, folder), 5, "train")
 

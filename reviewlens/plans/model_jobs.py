@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_bigrams_per_label(spark: SparkSession, folder: str) -> DataFrame:
-    return features.top_terms_per_label(_train_docs(spark, folder), k=20)
+    return features.top_terms_per_label(_train_docs(spark, folder).where(F.col("label").isin(0, 1)), k=20)
 
 
 def _prepared(spark: SparkSession, folder: str, res: CleaningResources) -> DataFrame:
@@ -140,6 +142,25 @@ def tune_text_classifier(spark: SparkSession, folder: str, grids: dict = TUNING_
     return spark.createDataFrame(out, "model string, setting double, cv_accuracy double, chosen boolean, test_accuracy double")
 
 
+def compare_classifiers(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Test confusion matrix of each classifier, fitted on word pairs alone and on single words with pairs.
+
+    All models are saved with their cleaning profile under ``model_path``, one folder per model and kind of features.
+    """
+    res = CleaningResources.load(spark, folder)
+    rows = _prepared(spark, folder, res)
+    train, test = (rows.where(F.col("split") == split) for split in ("train", "test"))
+    model_path = model_path or work_dir(spark, "compared-classifiers")
+    tables = []
+    for kind in classify.CLASSIFIERS:
+        for name, ngrams in (("pairs", classify.PAIRS), ("words_and_pairs", classify.WORDS_AND_PAIRS)):
+            model = classify.text_pipeline(kind, ngrams).fit(train)
+            classify.TextClassifier(model, "training", res, ngrams).save(f"{model_path}/{kind}-{name}")
+            matrix = metrics.confusion_matrix(classify.predict(model, test))
+            tables.append(matrix.select(F.lit(kind).alias("model"), F.lit(name).alias("features"), "*"))
+    return reduce(DataFrame.unionByName, tables)
+
+
 def model_vs_keyword_sentiment(spark: SparkSession, folder: str, label_map: dict[int, int] = CLASS_SENTIMENT) -> DataFrame:
     """Per product key, how often the trained classifier and the keyword rule agree on the feed's comments."""
     clf, _ = train_classifier(spark, folder, "logistic")

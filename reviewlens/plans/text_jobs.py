@@ -14,14 +14,14 @@ from reviewlens.functions import text
 from reviewlens.operators import word_tables
 from reviewlens.operators.cleaning import apply_step, serving_profile, training_profile
 from reviewlens.sources.dictionaries import TOKEN_ABBR, CleaningResources, split_rules
-from reviewlens.sources.tables import read_table
+from reviewlens.sources.tables import read_table, spread
 
 # A compiled map of token rules is searched entry by entry, so only short lists are compiled.
 COMPILED_RULES = 2_000
 
 
 def _comments(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "labelled_comments").select("sample_id", "free_text")
+    return spread(read_table(spark, folder, "labelled_comments").select("sample_id", "free_text"))
 
 
 def _step_job(name: str, needs_resources: bool = True):

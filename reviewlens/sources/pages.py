@@ -18,39 +18,54 @@ _TIMES = (-62135510400, 253402214400)
 _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def ratings_array(pages: DataFrame) -> DataFrame:
+# Stands before the digits of a number that is kept as text: a Unicode noncharacter.
+_NUMBER = "\ufdd3"
+# What lies between numbers (strings whole), then a JSON number that is no key.
+_NUMBERS = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
+)
+
+
+def alone(text: Column, last: str) -> Column:
+    """A JSON array of the value that ``text`` is and the string in ``last``'s place, where ``%s`` stands for it.
+
+    The string is a digest of the text, so no text can hold it: where the second and last element isn't
+    that string, the text was not one JSON value and nothing else.
+    """
+    before, after = last.split("%s")
+    return F.concat(F.lit("["), text, F.lit("," + before), F.xxhash64(text).cast("string"), F.lit(after + "]"))
+
+
+def ratings_array(pages: DataFrame, numbers_as_written: bool = False) -> DataFrame:
     """Pages with ``ratings``: the data.ratings JSON array as array<variant>.
 
     Null when the page is not status 200, the body is not a JSON object, or
-    data.ratings is missing, null or not an array.
+    data.ratings is missing, null or not an array. With ``numbers_as_written``, numbers
+    are marked strings of their digits, which :func:`as_text` reads.
     """
-    # Alone in an array and in an object: text after the first JSON value fails one of them.
     # Of a key that an object repeats, the last value counts.
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    named = F.try_parse_json(F.concat(F.lit('{"v":'), F.col("body"), F.lit("}")))
-    second = F.try_variant_get(listed, "$[1]", "variant")
-    v = F.when(named.isNotNull() & second.isNull(), F.try_variant_get(listed, "$[0]", "variant"))
-    ok = (F.col("status") == 200) & F.col("_v").isNotNull() & F.schema_of_variant("_v").startswith("OBJECT")
-    return (
-        pages.withColumn("_v", v)
-        .withColumn("ratings", F.when(ok, F.try_variant_get("_v", "$.data.ratings", "array<variant>")))
-        .drop("_v")
-    )
+    body = F.regexp_replace("body", _NUMBERS, f'$1"{_NUMBER}$2"') if numbers_as_written else F.col("body")
+    parsed = pages.withColumn("_body", body).withColumn("_v", F.try_parse_json(alone(F.col("_body"), '"%s"')))
+    is_alone = F.try_variant_get("_v", "$[1]", "string") == F.xxhash64("_body").cast("string")
+    page = F.try_variant_get("_v", "$[0]", "variant")
+    ok = (F.col("status") == 200) & is_alone & F.schema_of_variant(page).startswith("OBJECT")
+    return parsed.withColumn("ratings", F.when(ok, F.try_variant_get("_v", "$[0].data.ratings", "array<variant>"))).drop("_v", "_body")
 
 
-def review_elements(pages: DataFrame, keep=PAGE_COLUMNS) -> DataFrame:
+def review_elements(pages: DataFrame, keep=PAGE_COLUMNS, numbers_as_written: bool = False) -> DataFrame:
     """One row per element of every usable ratings array, with its position and
     whether it is a JSON object (``is_item``)."""
-    arr = ratings_array(pages)
+    arr = ratings_array(pages, numbers_as_written)
     return arr.select(*keep, F.posexplode("ratings").alias("position", "item")).withColumn(
         "is_item", F.schema_of_variant("item").startswith("OBJECT")
     )
 
 
-def review_items(pages: DataFrame, keep=PAGE_COLUMNS) -> DataFrame:
+def review_items(pages: DataFrame, keep=PAGE_COLUMNS, numbers_as_written: bool = False) -> DataFrame:
     """Only the JSON-object elements: one row per review item."""
-    return review_elements(pages, keep).where("is_item").drop("is_item")
+    return review_elements(pages, keep, numbers_as_written).where("is_item").drop("is_item")
 
 
 def json_field(item: Column, key: str) -> Column:
@@ -64,6 +79,16 @@ def as_integer(v: Column) -> Column:
     return F.when(F.schema_of_variant(v).isin(*_INT_TYPES), F.variant_get(v, "$", "bigint"))
 
 
+def _written_integer(v: Column) -> Column:
+    """The same for numbers kept as text."""
+    return F.regexp_extract(as_string(v), f"^{_NUMBER}(-?[0-9]+)$", 1).try_cast("bigint")
+
+
+def json_text(v: Column) -> Column:
+    """JSON text of a value, with numbers kept as text written as they were."""
+    return F.regexp_replace(F.to_json(v), f'"{_NUMBER}([^"]*)"', "$1")
+
+
 def as_string(v: Column) -> Column:
     """The string when the variant holds a JSON string, else null."""
     return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
@@ -74,8 +99,8 @@ def as_text(v: Column) -> Column:
     string, the JSON text of anything else ('5' for 5). Absent stays null."""
     return (
         F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-        .when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
-        .otherwise(F.to_json(v))
+        .when(F.schema_of_variant(v) == "STRING", F.regexp_replace(F.variant_get(v, "$", "string"), f"^{_NUMBER}", ""))
+        .otherwise(json_text(v))
     )
 
 
@@ -117,8 +142,8 @@ def flatten_review_pages(pages: DataFrame) -> DataFrame:
 def project_reviews(pages: DataFrame, zone: str = "UTC", extra: tuple[str, ...] = ()) -> DataFrame:
     """Message fields as strings: 'N/A' for an absent key, null for JSON null.
 
-    ``extra`` page columns (such as item_id) are carried along."""
-    items = review_items(pages).withColumns(
+    Numbers are written as in the page. ``extra`` page columns (such as item_id) are carried along."""
+    items = review_items(pages, numbers_as_written=True).withColumns(
         {
             "_rs": json_field(F.col("item"), "rating_star"),
             "_c": json_field(F.col("item"), "comment"),
@@ -137,8 +162,8 @@ def project_reviews(pages: DataFrame, zone: str = "UTC", extra: tuple[str, ...]
         na_or_text("_rs").alias("rating"),
         na_or_text("_c").alias("comment"),
         na_or_text("_o").alias("orderid"),
-        format_epoch(as_integer(F.col("_t")), zone).alias("time"),
-        # Typed originals kept for encoding; dropped by callers that do not need them.
+        format_epoch(_written_integer(F.col("_t")), zone).alias("time"),
+        # JSON values kept for encoding; dropped by callers that do not need them.
         F.col("_rs"),
         F.col("_c"),
         F.col("_o"),
@@ -155,7 +180,7 @@ def format_review_time(pages: DataFrame, zone: str = "UTC") -> DataFrame:
 def _json_value(v: Column) -> Column:
     """JSON text of a message field: '"N/A"' when absent, 'null' for JSON null,
     the value's own JSON otherwise (numbers stay numbers)."""
-    return F.when(v.isNull(), F.lit('"N/A"')).otherwise(F.coalesce(F.to_json(v), F.lit("null")))
+    return F.when(v.isNull(), F.lit('"N/A"')).otherwise(F.coalesce(json_text(v), F.lit("null")))
 
 
 def encode_reviews(pages: DataFrame, zone: str = "UTC") -> DataFrame:

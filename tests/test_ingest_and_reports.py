@@ -11,6 +11,7 @@ import pytest
 
 from reviewlens.operators import metrics
 from reviewlens.plans import annotation_jobs, feed_jobs, label_jobs, page_jobs, report_jobs
+from reviewlens.sources import pages
 from reviewlens.sources.tables import read_table
 
 
@@ -105,6 +106,26 @@ def test_flatten_and_project_match_json(spark, odd):
         assert v["time"] == proj[k][3]
 
 
+def test_numbers_of_pages_stay_as_written(spark):
+    numbers = ["4.50", "1e2", "-0.0", "123456789012345678901234567890", "1E+400", "0", "5"]
+    # Bodies made up for the test; strings hold what looks like numbers, quotes and brackets.
+    item = '{"rating_star": %s, "comment": "a \\"4.50\\", [1.0]: 2e1\\\\", "orderid": [1.0, {"x1": -2.50}], "ctime": %s}'
+    good = ['{"data": {"ratings": [%s]}}' % (item % (n, c)) for n, c in [*((n, "1") for n in numbers), ("1", "1.0"), ("1", "60")]]
+    page = '{"data": {"ratings": [{"rating_star": 1}]}}'
+    bad = ["01", "1.", ".5", "1e", "+1", "1 2", "-"]
+    bodies = good + ['{"data": {"ratings": [{"rating_star": %s}]}}' % n for n in bad]
+    bodies += [page + "]", page + page, page + ", 1", page + "], [1", page.replace('"data"', "1: 2, \"data\""), "5", "", "[" + page + "]", page[:-1]]
+    rows = spark.createDataFrame([(i, 1, 1, None, 200, b) for i, b in enumerate(bodies)], "page_id int, item_id int, shop_id int, fetched_at timestamp, status int, body string")
+    got = {r.page_id: r for r in pages.project_reviews(rows).collect()}
+    assert sorted(got) == list(range(len(good)))
+    assert [got[i].rating for i in range(len(numbers))] == numbers
+    assert {r.comment for r in got.values()} == {'a "4.50", [1.0]: 2e1\\'}
+    assert {r.orderid for r in got.values()} == {'[1.0,{"x1":-2.50}]'}
+    assert [got[i].time for i in range(len(numbers) - 1, len(good))] == ["1970-01-01 00:00:01", "N/A", "1970-01-01 00:01:00"]
+    sent = {r.page_id: r.value for r in pages.encode_reviews(rows).collect()}
+    assert all(sent[i].startswith('{"rating": %s, ' % n) for i, n in enumerate(numbers))
+
+
 def test_read_review_csv_matches_csv_module(spark, odd):
     want = {}
     for r in read_table(spark, odd, "crawl_exports").collect():
@@ -117,10 +138,10 @@ def test_read_review_csv_matches_csv_module(spark, odd):
 
 def test_write_review_csv_round_trip(spark, odd, tmp_path):
     out = page_jobs.write_review_csv(spark, odd, str(tmp_path / "csv"))
-    want = {}
+    want = []
     for p in read_table(spark, odd, "rating_pages").collect():
         arr = _items(p["body"]) if p["status"] == 200 and p["body"] is not None else None
-        for i, it in enumerate(arr or []):
+        for it in arr or []:
             if not isinstance(it, dict):
                 continue
 
@@ -133,9 +154,9 @@ def test_write_review_csv_round_trip(spark, odd, tmp_path):
             t = it.get("ctime")
             t = t if isinstance(t, int) and not isinstance(t, bool) else None
             when = "N/A" if not t else datetime.fromtimestamp(t, timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-            want[(p["page_id"], i)] = (p["item_id"], cell("rating_star"), cell("comment"), cell("orderid"), when)
-    got = {(r["page_id"], r["position"]): (r["item_id"], r["rating"], r["comment"], r["order_id"], r["time"]) for r in out.collect()}
-    assert got == want
+            want.append((p["item_id"], cell("rating_star"), cell("comment"), cell("orderid"), when))
+    assert out.columns == ["item_id", "rating", "comment", "order_id", "time"]
+    assert sorted(map(tuple, out.collect())) == sorted(want)
     first = next((tmp_path / "csv").rglob("*.csv"))
     assert first.read_bytes().startswith("﻿Rating;Comment;Order ID;Time".encode("utf-8"))
 
@@ -200,7 +221,6 @@ def test_dedupe_keep_last(spark, odd):
 
 def test_merge_by_order_is_idempotent_and_batching_free(spark, odd, tmp_path):
     from reviewlens.operators import upsert
-    from reviewlens.sources import pages
 
     items = pages.flatten_review_pages(read_table(spark, odd, "rating_pages"))
     once = upsert.merge(spark, str(tmp_path / "a"), items, 1)
