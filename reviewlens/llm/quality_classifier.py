@@ -24,18 +24,18 @@ _STEP = np.uint32(0x01000193)
 _BYTE_CODES = (mix(np.arange(256, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
 
-def feature_buckets(piece: TextSlice) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Feature families of a slice: bucket numbers, and per text the range of its features."""
+def feature_buckets(piece: TextSlice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Feature families of a slice, one at a time: bucket numbers, and per text the range of its features."""
     words = hash_words(piece, lower=False)
-    families = [((words.hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32), words.bounds)]
+    yield (words.hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32), words.bounds
     # One more feature for each word that repeats the one before it, whatever the word.
     repeats = np.flatnonzero(words.hashes[1:] == words.hashes[:-1]) + 1
     repeats = repeats[~np.isin(repeats, words.bounds)]
-    families.append((np.zeros(len(repeats), np.int32), np.searchsorted(repeats, words.bounds)))
+    yield np.zeros(len(repeats), np.int32), np.searchsorted(repeats, words.bounds)
     codes, n = _BYTE_CODES[piece.data], len(piece.data)
     for size in NGRAMS:
         if n < size:
-            families.append((np.zeros(0, np.int32), np.zeros_like(piece.offsets)))
+            yield np.zeros(0, np.int32), np.zeros_like(piece.offsets)
             continue
         folded = np.full(n - size + 1, size, np.uint32)
         for k in range(size):
@@ -47,8 +47,7 @@ def feature_buckets(piece: TextSlice) -> list[tuple[np.ndarray, np.ndarray]]:
             cut = piece.offsets[1:-1] - k
             inside[cut[(cut >= 0) & (cut < len(buckets))]] = False
         kept = np.flatnonzero(inside)
-        families.append((buckets[kept], np.searchsorted(kept, piece.offsets)))
-    return families
+        yield buckets[kept], np.searchsorted(kept, piece.offsets)
 
 
 @dataclass
@@ -80,7 +79,7 @@ def train(texts: pa.Array, labels: np.ndarray, dim: int = 8, epochs: int = 4, ra
         return QualityModel(np.zeros(1 << BUCKET_BITS, np.float32), float(np.log((share + 1e-3) / (1 - share + 1e-3))))
     examples = []
     for piece in text_slices(texts):
-        families = feature_buckets(piece)
+        families = list(feature_buckets(piece))
         for i in range(piece.n_texts):
             own = np.concatenate([b[r[i] : r[i + 1]] for b, r in families])
             ids, counts = np.unique(own, return_counts=True)
