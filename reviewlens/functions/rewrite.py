@@ -7,17 +7,22 @@ itself is a narrow per-row expression with no join and no shuffle.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+from zlib import crc32
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import normalize_ws, once, only_if, squeeze_spaces, tokens
 
-# Above this many rules a sequential fold is expressed with one higher-order
-# ``aggregate`` instead of nested ``replace`` calls, keeping the plan small.
+# Up to this many rules become nested ``replace`` calls.
 _NESTED_LIMIT = 64
+# Rules with longer keys are always looked for.
+_INDEXED_KEY = 48
 
 
 def ordered_replace(c: Column, rules: Sequence[tuple[str, str]], pad_value: bool = True) -> Column:
@@ -32,14 +37,83 @@ def ordered_replace(c: Column, rules: Sequence[tuple[str, str]], pad_value: bool
         for k, v in pairs:
             c = F.replace(c, F.lit(k), F.lit(v))
         return c
-    arr = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(v).alias("v")) for k, v in pairs])
-    return F.aggregate(arr, c, lambda acc, r: F.replace(acc, r["k"], r["v"]))
+    return _replace_those_that_fire(c, pairs)
+
+
+def rules_made_possible(pairs: Sequence[tuple[str, str]]) -> list[int]:
+    """Per rule, as a bit set, itself and all later rules whose key may stand in a text only because the rule was applied.
+
+    A key that is new must take in something of what the value has and the rule's own key had not: it
+    lies in the value, reaches into it from either side, or encloses it.
+    """
+    whole, ending, beginning, around = ({} for _ in range(4))
+    long = 0
+    for i, (key, _) in enumerate(pairs):
+        n, bit = len(key), 1 << i
+        if n > _INDEXED_KEY:
+            long |= bit
+            continue
+        whole[key] = whole.get(key, 0) | bit
+        for a in range(1, n):
+            ending[key[a:]] = ending.get(key[a:], 0) | bit
+            beginning[key[:a]] = beginning.get(key[:a], 0) | bit
+            for b in range(a, n):
+                around[key[a:b]] = around.get(key[a:b], 0) | bit
+    possible = [0] * len(pairs)
+    for i in reversed(range(len(pairs))):
+        key, value = pairs[i]
+        n, left = len(value), 0
+        while left < min(len(key), n) and key[left] == value[left]:
+            left += 1
+        right = 0
+        while right < min(len(key), n) - left and key[-1 - right] == value[-1 - right]:
+            right += 1
+        new = long | around.get(value, 0)
+        for b in range(left + 1, n + 1):
+            new |= ending.get(value[:b], 0) if b < _INDEXED_KEY else 0
+            for a in range(max(0, b - _INDEXED_KEY), min(b, n - right)):
+                new |= whole.get(value[a:b], 0)
+        for a in range(max(0, n - _INDEXED_KEY), n - right):
+            new |= beginning.get(value[a:], 0)
+        new >>= i + 1
+        reached, at = 1 << i, i + 1
+        while new:
+            skip = (new & -new).bit_length() - 1
+            reached |= possible[at + skip]
+            new >>= skip + 1
+            at += skip + 1
+        possible[i] = reached
+    return possible
+
+
+def _replace_those_that_fire(c: Column, pairs: Sequence[tuple[str, str]]) -> Column:
+    """:func:`ordered_replace` for long lists: one search finds the keys in a text, and only rules that can fire are applied."""
+    possible = rules_made_possible(pairs)
+    by_key: dict[str, int] = {}
+    for (key, _), rules in zip(pairs, possible):
+        by_key[key] = by_key.get(key, 0) | rules
+    # The search gives the longest key at each place; shorter ones there are its beginnings. Keys share
+    # slots by checksum: a rule too many only looks for a key that isn't there.
+    slots = [0] * (2 * len(by_key))
+    for key in by_key:
+        slots[crc32(key.encode()) % len(slots)] |= reduce(or_, (by_key.get(key[:n], 0) for n in range(1, len(key) + 1)))
+    listed = [[i for i in range(rules.bit_length()) if rules >> i & 1] for rules in slots]
+    constant = lambda values, schema: F.from_json(F.lit(json.dumps(values)), schema)
+    table, rules = constant(listed, "array<array<int>>"), constant([{"k": k, "v": v} for k, v in pairs], "array<struct<k:string,v:string>>")
+    search = F.lit("(?=(" + _trie_regex(list(by_key), whole_tokens=False) + "))")
+
+    def run(text: Column) -> Column:
+        found = F.array_distinct(F.regexp_extract_all(text, search, 1))
+        firing = F.flatten(F.transform(found, lambda key: F.get(table, (F.crc32(key.cast("binary")) % len(slots)).cast("int"))))
+        return F.aggregate(F.array_sort(F.array_distinct(firing)), text, lambda now, i: F.replace(now, F.get(rules, i)["k"], F.get(rules, i)["v"]))
+
+    return once(c, run)
 
 
 def rewrite_with_rules(c: Column, rules: Sequence[tuple[str, str]], squeezed: bool = False) -> Column:
     """Ordered substring rewrite into space-padded values, then squeeze spaces."""
     keys = [k for k, _ in rules if k]
-    return only_if(c, keys, lambda x: squeeze_spaces(ordered_replace(x, rules)), squeezed)
+    return only_if(c, keys, lambda x: squeeze_spaces(ordered_replace(x, rules)), squeezed and len(keys) <= _NESTED_LIMIT)
 
 
 def expand_phrases(c: Column, rules: Sequence[tuple[str, str]], squeezed: bool = False) -> Column:
@@ -52,7 +126,7 @@ def expand_phrases(c: Column, rules: Sequence[tuple[str, str]], squeezed: bool =
         padded = F.concat(F.lit(" "), x, F.lit(" "))
         return squeeze_spaces(ordered_replace(padded, pairs, pad_value=False))
 
-    return only_if(c, keys, op, squeezed)
+    return only_if(c, keys, op, squeezed and len(keys) <= _NESTED_LIMIT)
 
 
 def resolve_token_rules(rules: Sequence[tuple[str, str]]) -> dict[str, str]:
@@ -125,8 +199,8 @@ def token_hits(c: Column, rules: Sequence[tuple[str, str]]) -> Column:
     return F.flatten(F.transform(known, lambda t: F.try_element_at(lookup, t)))
 
 
-def _trie_regex(entries: Sequence[str]) -> str:
-    """Regex matching the longest of ``entries`` that ends at a token boundary.
+def _trie_regex(entries: Sequence[str], whole_tokens: bool = True) -> str:
+    """Regex matching the longest of ``entries``, by default only between token boundaries.
 
     Entries are factored into a character trie; at every node the pattern tries
     to extend first and only then ends (when the node closes an entry and the
@@ -143,12 +217,12 @@ def _trie_regex(entries: Sequence[str]) -> str:
     def build(node: dict) -> str:
         alts = [re.escape(ch) + build(child) for ch, child in sorted(node.items()) if ch != END]
         if node.get(END):
-            alts.append(r"(?![^ ])")
+            alts.append(r"(?![^ ])" if whole_tokens else "")
         if len(alts) == 1:
             return alts[0]
         return "(?:" + "|".join(alts) + ")"
 
-    return r"(?<![^ ])" + build(trie)
+    return (r"(?<![^ ])" if whole_tokens else "") + build(trie)
 
 
 def compile_lexicon(entries: Sequence[str]) -> str | None:

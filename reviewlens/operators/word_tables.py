@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import once, squeeze_spaces, tokens
+from reviewlens.functions.text import normalize_ws, once, squeeze_spaces, tokens
 from reviewlens.operators.cleaning import materialize
 
 # A table of up to this many bytes of text and rows is broadcast whole.
@@ -84,6 +84,24 @@ def resolve_rules(rules: DataFrame) -> DataFrame:
     return first.where("key != value").select(F.col("key").alias("word"), "value")
 
 
+def _put_back(pieces: Column, hits: Column, put) -> Column:
+    """``pieces`` with runs replaced: ``hits``, in order and apart, say where (place), how many (n) and what was found (value).
+
+    What lies between two hits is copied as one slice, so every piece is touched once.
+    """
+
+    def rebuild(pair: Column) -> Column:
+        pieces, found = pair["pieces"], pair["hits"]
+        after = F.concat(F.array(F.lit(0)), F.transform(found, lambda hit: hit["place"] + hit["n"]))
+        parts = F.zip_with(found, F.slice(after, 1, F.size(found)), lambda hit, last: F.concat(
+            F.slice(pieces, last + 1, hit["place"] - last), F.array(put(F.get(pieces, hit["place"]), hit["value"]))
+        ))
+        end = F.element_at(after, -1)
+        return F.concat(F.flatten(parts), F.slice(pieces, end + 1, F.greatest(F.size(pieces) - end, F.lit(0))))
+
+    return F.when(hits.isNull(), pieces).otherwise(once(F.struct(pieces.alias("pieces"), hits.alias("hits")), rebuild))
+
+
 def replace_words(texts: DataFrame, pieces_col: str, table: DataFrame, word=lambda piece: piece, put=lambda piece, value: value, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``texts`` with ``pieces_col`` (array of strings) changed where ``table`` (word, value) has a piece.
 
@@ -93,22 +111,40 @@ def replace_words(texts: DataFrame, pieces_col: str, table: DataFrame, word=lamb
     row, hits = "__row", "__hits"
     numbered = materialize(texts.withColumn(row, F.monotonically_increasing_id()))
     looked_up = numbered.select(row, F.posexplode(F.transform(pieces_col, word)).alias("place", "word")).where("word is not null")
-    found = look_up(looked_up, table, broadcast_rows).groupBy(row).agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias(hits))
+    found = look_up(looked_up, table, broadcast_rows).groupBy(row).agg(F.sort_array(F.collect_list(F.struct("place", F.lit(1).alias("n"), "value"))).alias(hits))
+    changed = numbered.join(found, row, "left").withColumn(pieces_col, _put_back(F.col(pieces_col), F.col(hits), put))
+    return changed.withColumn("replaced", F.coalesce(F.size(hits), F.lit(0))).drop(row, hits)
 
-    def rebuild(pair: Column) -> Column:
-        pieces, found = pair["pieces"], pair["hits"]
-        # From after each hit's predecessor up to the hit, then what follows the last: every piece is copied once.
-        before = F.concat(F.array(F.lit(-1)), found["place"])
-        parts = F.zip_with(found, F.slice(before, 1, F.size(found)), lambda hit, last: F.concat(
-            F.slice(pieces, last + 2, hit["place"] - last - 1), F.array(put(F.get(pieces, hit["place"]), hit["value"]))
-        ))
-        end = F.element_at(before, -1)
-        return F.concat(F.flatten(parts), F.slice(pieces, end + 2, F.greatest(F.size(pieces) - end - 1, F.lit(0))))
 
-    pair = F.struct(F.col(pieces_col).alias("pieces"), F.col(hits).alias("hits"))
-    joined = numbered.join(found, row, "left")
-    changed = F.when(F.col(hits).isNull(), F.col(pieces_col)).otherwise(once(pair, rebuild))
-    return joined.withColumn(pieces_col, changed).withColumn("replaced", F.coalesce(F.size(hits), F.lit(0))).drop(row, hits)
+def segment_words(texts: DataFrame, input_col: str, output_col: str, lexicon: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """:func:`reviewlens.functions.rewrite.segment_words` for lexicon tables (column ``entry``) of any size.
+
+    Runs of syllables, of the lengths that entries have, are looked up; from the left, the
+    longest entry at a place wins and the search goes on behind it.
+    """
+    row, pieces, hits = "__row", "__pieces", "__hits"
+    entries = lexicon.select(normalize_ws(F.col("entry")).alias("word")).where("instr(word, ' ') > 0").distinct()
+    lengths = sorted(r[0] for r in entries.select(F.size(F.split("word", " "))).distinct().collect())
+    numbered = materialize(texts.withColumn(pieces, tokens(F.col(input_col))).withColumn(row, F.monotonically_increasing_id()))
+    none = F.array().cast("array<struct<place:int,n:int,word:string>>")
+
+    def of_length(n: int) -> Column:
+        firsts = F.when(F.size(pieces) >= n, F.sequence(F.lit(0), F.size(pieces) - n))
+        runs = F.transform(firsts, lambda i: F.struct(i.alias("place"), F.lit(n).alias("n"), F.array_join(F.slice(pieces, i + 1, n), " ").alias("word")))
+        return F.coalesce(runs, none)
+
+    runs = numbered.select(row, F.explode(F.concat(none, *map(of_length, lengths))).alias("run")).select(row, "run.*")
+    longest = look_up(runs, entries, broadcast_rows).groupBy(row, "place").agg(F.max(F.struct("n", F.replace("word", F.lit(" "), F.lit("_")).alias("value"))).alias("m"))
+    found = longest.groupBy(row).agg(F.sort_array(F.collect_list(F.struct("place", "m.n", "m.value"))).alias(hits))
+
+    def take(state: Column, hit: Column) -> Column:
+        taken = F.struct((hit["place"] + hit["n"]).alias("free"), F.concat(state["hits"], F.array(hit)).alias("hits"))
+        return F.when(hit["place"] >= state["free"], taken).otherwise(state)
+
+    start = F.struct(F.lit(0).alias("free"), F.array().cast("array<struct<place:int,n:int,value:string>>").alias("hits"))
+    apart = found.withColumn(hits, F.aggregate(hits, start, take, lambda state: state["hits"]))
+    joined = numbered.join(apart, row, "left")
+    return joined.withColumn(output_col, F.array_join(_put_back(F.col(pieces), F.col(hits), lambda _, value: value), " ")).drop(row, pieces, hits)
 
 
 def expand_abbreviations(texts: DataFrame, input_col: str, output_col: str, rules: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
