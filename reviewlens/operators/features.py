@@ -82,3 +82,21 @@ def top_terms_per_label(docs: DataFrame, k: int = 20, salt: int = 64) -> DataFra
     return ranked.where(F.col("rank") <= k).select(
         "label", F.col("rank").cast("int"), "bigram", "occurrences", "documents"
     )
+
+
+def setting_words(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that set a product's low-rated reviews apart: item_id, rank, word, low_reviews, other_reviews, gap.
+
+    ``reviews`` holds item_id, low (boolean) and the review's distinct words. gap is the share of the
+    product's low reviews with the word less that share of its others; only words with a gap above 0 count, and
+    products without reviews of both kinds have none. Equal gaps rank by word.
+    """
+    kinds = [F.count_if("low").alias("low_reviews"), F.count_if(~F.col("low")).alias("other_reviews")]
+    totals = reviews.groupBy("item_id").agg(*kinds).where("low_reviews > 0 and other_reviews > 0").withColumnsRenamed({"low_reviews": "lows", "other_reviews": "others"})
+    counts = reviews.select("item_id", "low", F.explode("words").alias("word")).groupBy("item_id", "word").agg(*kinds).join(totals, "item_id")
+    # Over the common denominator lows * others, gaps are whole numbers and compare exactly.
+    exact = lambda a, b: F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
+    ahead = counts.withColumn("ahead", exact("low_reviews", "others") - exact("other_reviews", "lows")).where("ahead > 0")
+    ranked = ahead.withColumn("rank", F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("ahead"), "word")))
+    gap = F.col("low_reviews") / F.col("lows") - F.col("other_reviews") / F.col("others")
+    return ranked.where(F.col("rank") <= k).select("item_id", F.col("rank").cast("int"), "word", "low_reviews", "other_reviews", gap.alias("gap"))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import classify, features, messages, metrics, reports
-from reviewlens.operators.cleaning import serving_profile
+from reviewlens.operators.cleaning import materialize, serving_profile, training_profile
 from reviewlens.plans.label_jobs import training_texts
+from reviewlens.plans.report_jobs import consolidate_reviews
 from reviewlens.session import work_dir
 from reviewlens.sources.dictionaries import CleaningResources
 from reviewlens.sources.tables import read_table
@@ -161,6 +162,21 @@ def compare_classifiers(spark: SparkSession, folder: str, model_path: str | None
     return reduce(DataFrame.unionByName, tables)
 
 
+def train_rating_sentiment(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Sentiment learnt from the star ratings of all reviews, tried on the fifth of comments that it didn't see.
+
+    3 stars say nothing; 4 and 5 count as positive. Equal comments are held out together. The model is saved with
+    its cleaning, which keeps stop words: some of them carry the sentiment.
+    """
+    reviews = consolidate_reviews(spark, folder).where("comment is not null and rating in (1, 2, 4, 5)")
+    rows = reviews.select("order_id", "comment", (F.col("rating") > 3).cast("int").alias("label"), (classify.fold_of(F.col("comment")) == 0).alias("held_out"))
+    rules = CleaningResources(rules=CleaningResources.load(spark, folder).rules)
+    cleaned = materialize(training_profile(rules).apply(rows.repartition("order_id"), "comment", "text").withColumn("label_d", F.col("label").cast("double")))
+    model = classify.rating_pipeline().fit(cleaned.where("not held_out"))
+    classify.TextClassifier(model, "training", rules, classify.WORDS_AND_PAIRS).save(model_path or work_dir(spark, "rating-sentiment"))
+    return classify.predict(model, cleaned.where("held_out")).select("order_id", "label", "probability", "prediction")
+
+
 def model_vs_keyword_sentiment(spark: SparkSession, folder: str, label_map: dict[int, int] = CLASS_SENTIMENT) -> DataFrame:
     """Per product key, how often the trained classifier and the keyword rule agree on the feed's comments."""
     clf, _ = train_classifier(spark, folder, "logistic")
