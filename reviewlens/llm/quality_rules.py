@@ -79,7 +79,8 @@ def apply_quality_rules(docs: DataFrame, text_col: str = "text", language_col: s
     windows. Other documents are dropped if a measure is further from the median of
     their language and source than ``REACH`` times the distance between its
     quartiles. Null languages and sources are groups like others; groups of fewer
-    than ``LEAST_GROUP`` documents use the sketches of their whole language.
+    than ``LEAST_GROUP`` documents use the sketches of their whole language. Repeated rows are
+    documents of their own. Other columns stay, whatever their names, unless they are added here.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = Scratch(docs.sparkSession).store(rule_measures(docs, text_col).withColumn("base_failed", failed), "measures")
@@ -101,7 +102,8 @@ def apply_quality_rules(docs: DataFrame, text_col: str = "text", language_col: s
     limits = Scratch(docs.sparkSession).store(limits, "limits")
     usual = F.lit(True)
     for k, v in values.items():
-        usual = usual & (F.abs(v - F.col(f"middle_{k}")) <= REACH * F.col(f"spread_{k}"))
-    same_group = F.col(language_col).eqNullSafe(F.col("group_language")) & F.col(source_col).eqNullSafe(F.col("group_source"))
-    judged = measured.join(limits, same_group, "left")
-    return judged.select(*(F.col(f"`{c}`") for c in measured.columns), (~F.col("base_failed") & F.coalesce(usual, F.lit(True))).alias("kept"))
+        usual = usual & (F.abs(v - F.col(f"limits.middle_{k}")) <= REACH * F.col(f"limits.spread_{k}"))
+    own = lambda c: F.col(f"docs.`{c}`")
+    same_group = own(language_col).eqNullSafe(F.col("limits.group_language")) & own(source_col).eqNullSafe(F.col("limits.group_source"))
+    judged = measured.alias("docs").join(limits.alias("limits"), same_group, "left")
+    return judged.select(*(own(c) for c in measured.columns if c != "kept"), (~F.col("base_failed") & F.coalesce(usual, F.lit(True))).alias("kept"))

@@ -52,6 +52,14 @@ def test_empty_tables(spark):
     assert judge_urls(spark.createDataFrame([], "url string"), {"a/": "allow"}).count() == 0
 
 
+def test_quality_rules_keep_columns_of_any_name(spark):
+    names = ["group_language", "group_source", "middle_word_length", "spread_symbol_share", "limits", "docs", "n", "kept", "a.b"]
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(60)), "en", "s", *names) for i in range(3)] * 2
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    judged = apply_quality_rules(docs).collect()
+    assert len(judged) == 6 and all(r.kept is True and [r[c] for c in names if c != "kept"] == [c for c in names if c != "kept"] for r in judged)
+
+
 def test_url_rules_and_likeness(spark):
     r = random.Random(2)
     name = lambda letters: "".join(r.choices(letters, k=7))
