@@ -1,9 +1,10 @@
 """Removal of byte strings that stand in an earlier document too.
 
 Strings of 50 bytes are compared through sorted suffixes. Spark first finds the
-places worth sorting: of every 50 bytes, the least 24-byte gram by hash is an
-anchor, so equal strings have equal anchors, and only anchors of several documents
-go on, each with the bytes around it. Passages are dealt by anchor into groups of
+places worth sorting. Each string has an anchor, the least 24-byte gram in it by
+hash, so equal strings have equal anchors. Tasks exchange anchors as sorted arrays
+of 4 bytes each, and only those of several documents go on, each as the passage of
+the strings that it anchors. Passages are dealt by anchor into groups of
 bounded size, whose suffixes are sorted by induction: the order of the few that
 begin a rise gives that of all others through queues of runs, one for each first
 byte, which move to disk when they grow and are read back in blocks. As only 50 bytes
@@ -15,16 +16,16 @@ is too common for one group has its strings dealt over all tasks by their 50 byt
 from __future__ import annotations
 
 import tempfile
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.storage import Scratch
-from reviewlens.llm.words import mix, text_slices
+from reviewlens.llm.words import byte_sums, mix, text_slices
 
 LENGTH = 50
 _WORD = 8
@@ -32,9 +33,16 @@ _GRAM = 3 * _WORD
 _SPAN = LENGTH - _GRAM + 1
 # Between passages; no UTF-8 text has this byte.
 _BORDER = 0xFF
-GROUP_ROWS = 200_000
-# Anchors of more passages than this are split by string.
-COMMON_ROWS = 4_000
+# Strings are anchored in blocks of this many places, so a place in a block has 21 bits at most.
+_BLOCK = 1 << 20
+_PLACE = np.uint64((1 << 21) - 1)
+# Documents whose anchors are exchanged together; a document of LONG_TEXT bytes is alone.
+SLICE_ROWS = 128
+LONG_TEXT = 1 << 20
+BUCKET_BYTES = 64 << 20
+GROUP_ROWS = 100_000
+# Anchors of more distinct passages than this are split by string.
+COMMON_ROWS = 20_000
 
 
 def _words_of_8(data: np.ndarray) -> np.ndarray:
@@ -46,35 +54,51 @@ def _words_of_8(data: np.ndarray) -> np.ndarray:
     return words
 
 
-def gram_hashes(data: np.ndarray) -> np.ndarray:
-    """Hash of the gram at each place, never zero."""
-    words = np.concatenate([_words_of_8(data), np.zeros(_GRAM, np.uint64)])
-    hashes = np.zeros(len(data), np.uint64)
-    for k in range(0, _GRAM, _WORD):
-        hashes = mix(hashes + words[k : k + len(data)])
-    return hashes | np.uint64(1)
+def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of places whose strings of 50 bytes share an anchor: first and last place, and the anchor's hash.
 
-
-def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
-    """``pick`` (minimum or maximum) over each run of ``size`` values from its place on."""
-    done = 1
-    while done < size:
-        step = min(done, size - done)
-        values = np.concatenate([pick(values[:-step], values[step:]), values[-step:]]) if len(values) > step else values
-        done += step
-    return values
-
-
-def anchors(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places of the grams that are least in some string of 50 bytes within one text."""
-    n = len(grams)
-    if n < LENGTH:
-        return np.zeros(0, np.int64)
-    least = _sliding(grams, _SPAN, np.minimum)
-    ends = np.repeat(offsets[1:], np.diff(offsets))
-    least[np.arange(n) + LENGTH > ends] = 0
-    # A gram is an anchor if it is as small as the least of a string that it lies in.
-    return np.flatnonzero(_sliding(least[::-1], _SPAN, np.maximum)[::-1] == grams)
+    ``offsets`` bound the texts in ``data``; every string within one text is in one run.
+    """
+    if len(data) < LENGTH:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    crossing = np.zeros(len(data), bool)
+    crossing[np.maximum(offsets[1:, None] - np.arange(1, LENGTH), 0).ravel()] = True
+    # Place 0 is marked by any text that ends before a whole string.
+    crossing[:1] = np.any((offsets[1:] > 0) & (offsets[1:] < LENGTH))
+    found = []
+    for base in range(0, len(data) - LENGTH + 1, _BLOCK):
+        sums, inverses = byte_sums(data[base : base + _BLOCK + LENGTH - 1])
+        grams = mix((sums[_GRAM:] - sums[:-_GRAM]) * inverses[: len(sums) - _GRAM])
+        # Of equal grams in a string the first is its anchor.
+        least = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
+        done = 1
+        while done < _SPAN:
+            step = min(done, _SPAN - done)
+            least = np.minimum(least[:-step], least[step:])
+            done += step
+        whole = ~crossing[base : base + len(least)]
+        change = np.r_[True, least[1:] != least[:-1]]
+        starts = np.flatnonzero(whole & (change | np.r_[True, ~whole[:-1]]))
+        lasts = np.flatnonzero(whole & np.r_[change[1:] | ~whole[1:], True])
+        found.append((starts + base, lasts + base, grams[(least[starts] & _PLACE).astype(np.int64)]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _bucket_keys(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket in the upper half, what tells grams of a bucket apart in the lower."""
+    bucket = (grams >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    return bucket << np.uint64(32) | grams & np.uint64(0xFFFFFFFF)
+
+
+def _binaries(chunks: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Byte strings of these sizes that follow each other in ``chunks``."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(chunks))])
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of the ranges, one after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 class RunQueue:
@@ -161,12 +185,15 @@ def sorted_suffixes(text: np.ndarray) -> np.ndarray:
     return np.concatenate([x for pair in zip(falling, rising) for x in pair])
 
 
-def first_owners(passages: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
-    """Per passage, for each string of 50 bytes in it, the least owner of a passage that has the string."""
-    text = np.frombuffer(b"".join(p + bytes([_BORDER]) for p in passages), np.uint8)
-    sizes = np.array([len(p) for p in passages])
+def first_owners(passages: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Strings of 50 bytes in the passages, as runs with the same least owner of a passage that has the string.
+
+    Each run has its passage, its first and last place in it, and that owner.
+    """
+    sizes = np.array([len(p) for p in passages.to_pylist()], np.int64)
+    text = np.frombuffer(b"".join(p + bytes([_BORDER]) for p in passages.to_pylist()), np.uint8)
     starts = np.cumsum(sizes + 1) - sizes - 1
-    passage = np.repeat(np.arange(len(passages)), sizes + 1)
+    passage = np.repeat(np.arange(len(sizes)), sizes + 1)
     whole = np.arange(len(text)) + LENGTH <= (starts + sizes)[passage]
     order = sorted_suffixes(text)
     order = order[whole[order]]
@@ -175,71 +202,106 @@ def first_owners(passages: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     for k in (*range(0, LENGTH - _WORD, _WORD), LENGTH - _WORD):
         same &= words[order[1:] + k] == words[order[:-1] + k]
     firsts = np.flatnonzero(np.r_[True, ~same][: len(order)])
-    found = np.zeros(len(text), np.int64)
+    least = np.zeros(len(text), np.int64)
     if len(order):
-        least = np.minimum.reduceat(owners[passage[order]], firsts)
-        found[order] = np.repeat(least, np.diff(np.r_[firsts, len(order)]))
-    return [found[s : s + max(0, size - LENGTH + 1)] for s, size in zip(starts.tolist(), sizes.tolist())]
+        least[order] = np.repeat(np.minimum.reduceat(owners[passage[order]], firsts), np.diff(np.r_[firsts, len(order)]))
+    places = np.flatnonzero(whole)
+    in_passage, least = passage[places], least[places]
+    new = np.r_[True, (in_passage[1:] != in_passage[:-1]) | (least[1:] != least[:-1])][: len(places)]
+    begins = np.flatnonzero(new)
+    ends = np.r_[begins[1:], len(places)][: len(begins)] - 1
+    in_passage = in_passage[begins]
+    return in_passage, places[begins] - starts[in_passage], places[ends] - starts[in_passage], least[begins]
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(row, spans): for rows (by hash of id and text) the byte ranges that an earlier document has.
+def _shared_passages(docs: DataFrame, scratch: Scratch, buckets: int) -> DataFrame:
+    """Passages whose anchor stands in several of ``docs`` (slice, n, doc, text): n, doc, start, gram, passage."""
 
-    Spans are sorted and don't touch. Ids are integers; a document is earlier if
-    its id is smaller, so rows of one id don't affect each other, and rows without
-    an id neither lose nor cause anything.
-    """
-    scratch = Scratch(docs.sparkSession)
-    texts = docs.where(F.col(id_col).isNotNull() & (F.octet_length(text_col) >= LENGTH)).select(F.xxhash64(id_col, text_col).alias("row"), F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            slices = batch.column("slice").to_numpy()
+            edges = np.flatnonzero(np.r_[True, slices[1:] != slices[:-1], True][: len(slices) + 1]) if len(slices) else []
+            for s, e in zip(edges[:-1], edges[1:]):
+                for piece in text_slices(batch.column("text").slice(s, e - s)):
+                    starts, _, grams = passages(piece.data, piece.offsets)
+                    keys, text = _bucket_keys(grams, buckets), np.searchsorted(piece.offsets, starts, "right")
+                    order = np.lexsort((text, keys))
+                    keys, text = keys[order], text[order]
+                    # A document names an anchor once, so one that is named again is in another document too.
+                    keys = keys[np.r_[True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])][: len(keys)]]
+                    used, sizes = np.unique(keys >> np.uint64(32), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int64)), pa.array(np.full(len(used), slices[s])), _binaries(keys.astype(np.uint32), 4 * sizes)], names=["bucket", "slice", "keys"])
+
+    def keep_shared(table: pa.Table) -> pa.Table:
+        lists = [np.frombuffer(k, np.uint32) for k in table.column("keys").to_pylist()]
+        keys = np.concatenate(lists)
+        order = np.argsort(keys, kind="stable")
+        again = keys[order[1:]] == keys[order[:-1]]
+        shared = np.zeros(len(keys), bool)
+        shared[order] = np.r_[False, again] | np.r_[again, False]
+        sizes = np.add.reduceat(shared, np.cumsum([0, *map(len, lists[:-1])]), dtype=np.int64)
+        kept = pa.table([table.column("bucket"), table.column("slice"), _binaries(keys[shared], 4 * sizes)], names=["bucket", "slice", "keys"])
+        return kept.filter(pa.array(sizes > 0))
+
+    def cut(texts: pa.Table, shared: pa.Table) -> pa.Table:
+        out = []
+        lists = [np.frombuffer(k, np.uint32).astype(np.uint64) | np.uint64(b << 32) for b, k in zip(shared.column("bucket").to_pylist(), shared.column("keys").to_pylist())]
+        for batch in texts.to_batches() if lists else []:
             for piece in text_slices(batch.column("text")):
-                grams = gram_hashes(piece.data)
-                at = anchors(grams, piece.offsets)
-                text = np.searchsorted(piece.offsets, at, "right") - 1
+                starts, lasts, grams = passages(piece.data, piece.offsets)
+                kept = np.isin(_bucket_keys(grams, buckets), np.concatenate(lists))
+                starts, sizes, grams = starts[kept], (lasts - starts)[kept] + LENGTH, grams[kept]
+                text = np.searchsorted(piece.offsets, starts, "right") - 1
                 rows = pa.array(text + piece.first)
-                yield pa.RecordBatch.from_arrays([pa.array(grams[at].view(np.int64)), batch.column("row").take(rows), batch.column("doc").take(rows), pa.array((at - piece.offsets[text]).astype(np.int32))], names=["gram", "row", "doc", "at"])
+                out.append(pa.RecordBatch.from_arrays([batch.column("n").take(rows), batch.column("doc").take(rows), pa.array((starts - piece.offsets[text]).astype(np.int32)), pa.array(grams.view(np.int64)), _binaries(piece.data[_ranges(starts, sizes)], sizes)], names=["n", "doc", "start", "gram", "passage"]))
+        return pa.Table.from_batches(out, pa.schema([("n", pa.int64()), ("doc", pa.int64()), ("start", pa.int32()), ("gram", pa.int64()), ("passage", pa.binary())]))
 
-    same = Window.partitionBy("gram")
-    found = texts.mapInArrow(find, "gram long, row long, doc long, at int").select("row", "at", F.min("doc").over(same).alias("a"), F.max("doc").over(same).alias("b"))
-    places = found.where("a < b").groupBy("row").agg(F.array_sort(F.collect_set("at")).alias("places"))
+    keys = "bucket long, slice long, keys binary"
+    shared = scratch.store(docs.select("slice", "text").mapInArrow(list_anchors, keys).groupBy("bucket").applyInArrow(keep_shared, keys), "shared-anchors")
+    return docs.groupBy("slice").cogroup(shared.groupBy("slice")).applyInArrow(cut, "n long, doc long, start int, gram long, passage binary")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                text = batch.column("text")[i].as_py().encode()
-                at = np.array(batch.column("places")[i].values)
-                starts = np.maximum(at + _GRAM - LENGTH, 0)
-                passages = [text[s : a + LENGTH] for s, a in zip(starts.tolist(), at.tolist())]
-                grams = [zlib.crc32(text[a : a + _GRAM]) for a in at.tolist()]
-                same = lambda column: pa.array(np.full(len(at), batch.column(column)[i].as_py()))
-                yield pa.RecordBatch.from_arrays([same("row"), same("doc"), pa.array(starts.astype(np.int32)), pa.array(grams, pa.int64()), pa.array(passages, pa.binary())], names=["row", "doc", "start", "gram", "passage"])
-
-    passages = texts.join(places, "row").mapInArrow(cut, "row long, doc long, start int, gram long, passage binary")
-    passages = scratch.store(passages.withColumn("digest", F.unhex(F.md5(F.concat("passage", F.col("gram").cast("string").cast("binary"))))), "passages")
-    groups = F.lit(1 + passages.count() // GROUP_ROWS)
-    common = F.broadcast(scratch.store(passages.groupBy("gram").count().where(F.col("count") > COMMON_ROWS).select("gram"), "common-grams"))
-    distinct = lambda rows: rows.groupBy("digest").agg(F.min("doc").alias("doc"), F.max("doc").alias("last"), F.first("gram").alias("gram"), F.first("passage").alias("passage"))
+
+def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc, text_hash, spans): for ids and hashes of texts the byte ranges that an earlier document has.
+
+    Spans are sorted and don't touch. Ids are integers; a document is earlier if
+    its id is smaller, so rows of one id don't affect each other, and rows without
+    an id neither lose nor cause anything.
+    """
 
     def owners(table: pa.Table) -> pa.Table:
-        """Ranges of string starts in each passage that share their first owner."""
-        rows = []
-        for digest, first in zip(table.column("digest").to_pylist(), first_owners(table.column("passage").to_pylist(), table.column("doc").to_numpy())):
-            edges = np.flatnonzero(np.r_[True, first[1:] != first[:-1]][: len(first)])
-            rows += [(digest, int(s), int(e) - 1, int(first[s])) for s, e in zip(edges, [*edges[1:], len(first)])]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, (pa.binary(), pa.int32(), pa.int32(), pa.int64()))], names=["digest", "from", "to", "first"])
-
-    grouped = distinct(passages.join(common, "gram", "left_anti")).select("digest", "doc", "passage", F.pmod("gram", groups).alias("group"))
-    owned = grouped.groupBy("group").applyInArrow(owners, "digest binary, from int, to int, first long")
-    strings = distinct(passages.join(common, "gram", "left_semi")).withColumn("from", F.explode(F.sequence(F.lit(0), F.octet_length("passage") - LENGTH)))
-    strings = strings.select("digest", "doc", "last", "from", F.substring("passage", F.col("from") + 1, F.lit(LENGTH)).alias("string"))
+        """Strings of each passage (gram, passage, doc, last) that a passage of a smaller document than ``last`` has."""
+        table = table.combine_chunks()
+        doc, last = table.column("doc").to_numpy(), table.column("last").to_numpy()
+        _, gram, uses = np.unique(table.column("gram").to_numpy(), return_inverse=True, return_counts=True)
+        # The only passage of an anchor has nothing to be compared with.
+        alone, others = np.flatnonzero(uses[gram] == 1), np.flatnonzero(uses[gram] > 1)
+        size = pc.binary_length(table.column("passage")).to_numpy()
+        rows, begins, ends, first = firstowners(table.column("passage").take(pa.array(others)).combine_chunks(), doc[others])
+        rows, begins, ends, first = np.r_[alone, others[rows]], np.r_[np.zeros(len(alone), np.int64), begins], np.r_[size[alone] - LENGTH, ends], np.r_[doc[alone], first]
+        used = first < last[rows]
+        keys = table.select(["a", "b"]).take(pa.array(rows[used]))
+        return pa.table([*keys.columns, pa.array(begins[used].astype(np.int32)), pa.array(ends[used].astype(np.int32)), pa.array(first[used])], names=["a", "b", "from", "to", "first"])
+
+    scratch = Scratch(docs.sparkSession)
+    texts = docs.where(F.col(id_col).isNotNull() & (F.octet_length(text_col) >= LENGTH)).select(F.monotonically_increasing_id().alias("n"), F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    texts = scratch.store(texts.withColumn("slice", F.when(F.octet_length("text") < LONG_TEXT, F.floor(F.col("n") / SLICE_ROWS)).otherwise(-1 - F.col("n"))), "texts")
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    digests = [F.xxhash64("gram", "passage").alias("a"), F.xxhash64("passage", "gram").alias("b")]
+    found = scratch.store(_shared_passages(texts, scratch, 1 + size // BUCKET_BYTES).select("*", *digests), "passages")
+
+    distinct = scratch.store(found.groupBy("gram", "passage").agg(F.min("doc").alias("doc"), F.max("doc").alias("last")).select("*", *digests), "distinct-passages")
+    groups = F.lit(1 + distinct.count() // GROUP_ROWS)
+    common = scratch.store(distinct.groupBy("gram").count().where(F.col("count") > COMMON_ROWS).select("gram"), "common-anchors")
+    owned = distinct.join(common, "gram", "left_anti").groupBy(F.pmod("gram", groups)).applyInArrow(owners, "a long, b long, from int, to int, first long")
+    strings = distinct.join(common, "gram", "left_semi").withColumn("from", F.explode(F.sequence(F.lit(0), F.octet_length("passage") - LENGTH)))
+    strings = strings.select("a", "b", "doc", "last", "from", F.substring("passage", F.col("from") + 1, F.lit(LENGTH)).alias("string"))
     # Most strings at the edge of a common one stand in one passage only and need no partner.
-    shared = strings.groupBy("string").agg(F.min("doc").alias("least"), F.count("*").alias("n")).where("n > 1").select("string", "least")
-    shared = scratch.store(shared, "shared-strings")
+    shared = scratch.store(strings.groupBy("string").agg(F.min("doc").alias("least"), F.count("*").alias("n")).where("n > 1").select("string", "least"), "shared-strings")
     split = strings.join(shared, "string", "left").withColumn("first", F.coalesce("least", "doc")).where("first < last")
-    owned = scratch.store(owned.union(split.select("digest", "from", F.col("from").alias("to"), "first")), "owners")
-    spans = passages.select("row", "doc", "start", "digest").join(owned, "digest").where("first < doc").groupBy("row").agg(F.array_sort(F.collect_set(F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to") + LENGTH).alias("end")))).alias("spans"))
+    owned = scratch.store(owned.union(split.select("a", "b", "from", F.col("from").alias("to"), "first")), "owners")
+    span = F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to") + LENGTH).alias("end"))
+    spans = found.select("n", "doc", "start", "a", "b").join(owned, ["a", "b"]).where("first < doc").groupBy("n").agg(F.array_sort(F.collect_list(span)).alias("spans"))
 
     def merge(column: pa.Array) -> pa.Array:
         out = []
@@ -253,7 +315,9 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             out.append(merged)
         return pa.array(out, column.type)
 
-    result = scratch.store(spans.select("row", F.arrow_udf(merge, "array<struct<start:int,end:int>>")("spans").alias("spans")), "spans")
+    spans = spans.select("n", F.arrow_udf(merge, "array<struct<start:int,end:int>>")("spans").alias("spans"))
+    # Repeated rows have the same spans.
+    result = scratch.store(texts.select("n", "doc", "text_hash").join(spans, "n").groupBy("doc", "text_hash").agg(F.first("spans").alias("spans")), "spans")
     scratch.keep_only(result)
     return result
 
@@ -265,7 +329,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A null text is empty; repeated rows are judged each.
     """
     spans = repeated_spans(docs, id_col, text_col)
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(spans, "row", "left")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("text_hash"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = rows.join(spans, ["doc", "text_hash"], "left")
 
     def keep(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []

@@ -45,6 +45,14 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers, _inverses
 
 
+def byte_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums of the bytes' values; a range's sum times the second array at its start is its hash, unmixed."""
+    powers, inverses = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
+    return sums, inverses
+
+
 @dataclass
 class TextSlice:
     """Some consecutive texts: their bytes, and the offsets of each in them."""
