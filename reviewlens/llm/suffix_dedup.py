@@ -277,7 +277,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         # The only passage of an anchor has nothing to be compared with.
         alone, others = np.flatnonzero(uses[gram] == 1), np.flatnonzero(uses[gram] > 1)
         size = pc.binary_length(table.column("passage")).to_numpy()
-        rows, begins, ends, first = firstowners(table.column("passage").take(pa.array(others)).combine_chunks(), doc[others])
+        rows, begins, ends, first = first_owners(table.column("passage").take(pa.array(others)).combine_chunks(), doc[others])
         rows, begins, ends, first = np.r_[alone, others[rows]], np.r_[np.zeros(len(alone), np.int64), begins], np.r_[size[alone] - LENGTH, ends], np.r_[doc[alone], first]
         used = first < last[rows]
         keys = table.select(["a", "b"]).take(pa.array(rows[used]))
