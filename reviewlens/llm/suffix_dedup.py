@@ -215,7 +215,7 @@ def first_owners(passages: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _shared_passages(docs: DataFrame, scratch: Scratch, buckets: int) -> DataFrame:
-    """Passages whose anchor stands in several of ``docs`` (slice, n, doc, text): n, doc, start, gram, passage."""
+    """Passages whose anchor stands in several of ``docs`` (slice, doc, text_hash, text): doc, text_hash, start, gram, passage."""
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -253,12 +253,12 @@ def _shared_passages(docs: DataFrame, scratch: Scratch, buckets: int) -> DataFra
                 starts, sizes, grams = starts[kept], (lasts - starts)[kept] + LENGTH, grams[kept]
                 text = np.searchsorted(piece.offsets, starts, "right") - 1
                 rows = pa.array(text + piece.first)
-                out.append(pa.RecordBatch.from_arrays([batch.column("n").take(rows), batch.column("doc").take(rows), pa.array((starts - piece.offsets[text]).astype(np.int32)), pa.array(grams.view(np.int64)), _binaries(piece.data[_ranges(starts, sizes)], sizes)], names=["n", "doc", "start", "gram", "passage"]))
-        return pa.Table.from_batches(out, pa.schema([("n", pa.int64()), ("doc", pa.int64()), ("start", pa.int32()), ("gram", pa.int64()), ("passage", pa.binary())]))
+                out.append(pa.RecordBatch.from_arrays([batch.column("doc").take(rows), batch.column("text_hash").take(rows), pa.array((starts - piece.offsets[text]).astype(np.int32)), pa.array(grams.view(np.int64)), _binaries(piece.data[_ranges(starts, sizes)], sizes)], names=["doc", "text_hash", "start", "gram", "passage"]))
+        return pa.Table.from_batches(out, pa.schema([("doc", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int32()), ("gram", pa.int64()), ("passage", pa.binary())]))
 
     keys = "bucket long, slice long, keys binary"
     shared = scratch.store(docs.select("slice", "text").mapInArrow(list_anchors, keys).groupBy("bucket").applyInArrow(keep_shared, keys), "shared-anchors")
-    return docs.groupBy("slice").cogroup(shared.groupBy("slice")).applyInArrow(cut, "n long, doc long, start int, gram long, passage binary")
+    return docs.groupBy("slice").cogroup(shared.groupBy("slice")).applyInArrow(cut, "doc long, text_hash long, start int, gram long, passage binary")
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -285,10 +285,11 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     scratch = Scratch(docs.sparkSession)
     texts = docs.where(F.col(id_col).isNotNull() & (F.octet_length(text_col) >= LENGTH)).select(F.monotonically_increasing_id().alias("n"), F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
-    texts = scratch.store(texts.withColumn("slice", F.when(F.octet_length("text") < LONG_TEXT, F.floor(F.col("n") / SLICE_ROWS)).otherwise(-1 - F.col("n"))), "texts")
+    texts = scratch.store(texts.withColumn("slice", F.when(F.octet_length("text") < LONG_TEXT, F.floor(F.col("n") / SLICE_ROWS)).otherwise(-1 - F.col("n"))).drop("n"), "texts")
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     digests = [F.xxhash64("gram", "passage").alias("a"), F.xxhash64("passage", "gram").alias("b")]
     found = scratch.store(_shared_passages(texts, scratch, 1 + size // BUCKET_BYTES).select("*", *digests), "passages")
+    scratch.keep_only(found)
 
     distinct = scratch.store(found.groupBy("gram", "passage").agg(F.min("doc").alias("doc"), F.max("doc").alias("last")).select("*", *digests), "distinct-passages")
     groups = F.lit(1 + distinct.count() // GROUP_ROWS)
@@ -301,23 +302,22 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     split = strings.join(shared, "string", "left").withColumn("first", F.coalesce("least", "doc")).where("first < last")
     owned = scratch.store(owned.union(split.select("a", "b", "from", F.col("from").alias("to"), "first")), "owners")
     span = F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to") + LENGTH).alias("end"))
-    spans = found.select("n", "doc", "start", "a", "b").join(owned, ["a", "b"]).where("first < doc").groupBy("n").agg(F.array_sort(F.collect_list(span)).alias("spans"))
+    # Repeated rows have the same spans, which become one.
+    spans = found.select("doc", "text_hash", "start", "a", "b").join(owned, ["a", "b"]).where("first < doc").groupBy("doc", "text_hash").agg(F.collect_list(span).alias("spans"))
 
     def merge(column: pa.Array) -> pa.Array:
-        out = []
-        for spans in column.to_pylist():
-            merged: list[dict] = []
-            for s in spans:
-                if merged and s["start"] <= merged[-1]["end"]:
-                    merged[-1]["end"] = max(merged[-1]["end"], s["end"])
-                else:
-                    merged.append(s)
-            out.append(merged)
-        return pa.array(out, column.type)
-
-    spans = spans.select("n", F.arrow_udf(merge, "array<struct<start:int,end:int>>")("spans").alias("spans"))
-    # Repeated rows have the same spans.
-    result = scratch.store(texts.select("n", "doc", "text_hash").join(spans, "n").groupBy("doc", "text_hash").agg(F.first("spans").alias("spans")), "spans")
+        sizes = pc.list_value_length(column).to_numpy()
+        spans = column.flatten()
+        row = np.repeat(np.arange(len(sizes)), sizes) << 32
+        starts, ends = row + spans.field("start").to_numpy(), row + spans.field("end").to_numpy()
+        order = np.argsort(starts, kind="stable")
+        starts, reach = starts[order], np.maximum.accumulate(ends[order])
+        first = np.flatnonzero(np.r_[True, starts[1:] > reach[:-1]][: len(starts)])
+        begin, end = starts[first], reach[np.r_[first[1:], len(starts)][: len(first)] - 1]
+        merged = pa.StructArray.from_arrays([pa.array((x & 0xFFFFFFFF).astype(np.int32)) for x in (begin, end)], fields=list(column.type.value_type))
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(begin >> 32, np.arange(len(sizes) + 1)).astype(np.int32)), merged, type=column.type)
+
+    result = scratch.store(spans.select("doc", "text_hash", F.arrow_udf(merge, "array<struct<start:int,end:int>>")("spans").alias("spans")), "spans")
     scratch.keep_only(result)
     return result
 

@@ -18,6 +18,22 @@ def test_suffix_order_equals_sorting(monkeypatch):
             assert prefixes == sorted(prefixes)
 
 
+def test_every_string_is_in_one_passage_of_its_anchor(monkeypatch):
+    r = random.Random(3)
+    for block in (37, 1 << 20):
+        monkeypatch.setattr(suffix_dedup, "_BLOCK", block)
+        for _ in range(50):
+            texts = [bytes(r.choices(b"ab", k=r.choice([0, 3, 49, 50, 51, 80, 200]))) for _ in range(r.randrange(1, 6))]
+            data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+            places, anchors = [], {}
+            for first, last, gram in zip(*(x.tolist() for x in suffix_dedup.passages(data, offsets))):
+                for place in range(first, last + 1):
+                    places.append(place)
+                    anchors.setdefault(bytes(data[place : place + LENGTH]), set()).add(gram)
+            assert places == [o + i for o, t in zip(offsets.tolist(), texts) for i in range(len(t) - LENGTH + 1)]
+            assert all(len(grams) == 1 for grams in anchors.values())
+
+
 def brute_force(rows):
     out = set()
     for doc, text in rows:
