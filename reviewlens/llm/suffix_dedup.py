@@ -283,7 +283,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         keys = table.select(["a", "b"]).take(pa.array(rows[used]))
         return pa.table([*keys.columns, pa.array(begins[used].astype(np.int32)), pa.array(ends[used].astype(np.int32)), pa.array(first[used])], names=["a", "b", "from", "to", "first"])
 
-    scratch = Scratch(docs.sparkSession)
+    scratch = Scratch(docs.sparkSession, drop_shuffles=True)
     texts = docs.where(F.col(id_col).isNotNull() & (F.octet_length(text_col) >= LENGTH)).select(F.monotonically_increasing_id().alias("n"), F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     texts = scratch.store(texts.withColumn("slice", F.when(F.octet_length("text") < LONG_TEXT, F.floor(F.col("n") / SLICE_ROWS)).otherwise(-1 - F.col("n"))).drop("n"), "texts")
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
