@@ -55,9 +55,11 @@ def look_up(words: DataFrame, table: DataFrame, broadcast_rows: int = BROADCAST_
     size = table.agg(F.count("*").alias("rows"), F.sum(_text_bytes(table)).alias("bytes")).first()
     if size["rows"] <= broadcast_rows and (size["bytes"] or 0) <= BROADCAST_BYTES:
         return words.join(F.broadcast(table), "word")
-    counts = words.groupBy("word").agg(F.count("*").alias("n"))
+    # The table may have a column of any name, so the counts get one of their own.
+    uses = "__uses"
+    counts = words.groupBy("word").agg(F.count("*").alias(uses))
     known = table.where(_text_bytes(table) <= COMMON_BYTES).join(counts, "word")
-    common = materialize(known.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).drop("n"))
+    common = materialize(known.orderBy(F.desc(uses), "word").limit(COMMON_WORDS).drop(uses))
     rest = words.join(F.broadcast(common.select("word")), "word", "left_anti")
     return words.join(F.broadcast(common), "word").unionByName(rest.join(table, "word"))
 

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from reviewlens.operators import classify, datasets, metrics
+from reviewlens.operators import classify, datasets, metrics, word_tables
 from reviewlens.plans import label_jobs, model_jobs
 
 
@@ -53,3 +53,11 @@ def test_audit_finds_leaks_and_contradictions(spark, sf_odd):
     assert sorted(map(tuple, got.drop("split", "label", "text").collect())) == sorted(audited(rows))
     texts = label_jobs.training_texts(spark, sf_odd).where(F.length("text") > 0).select("sample_id", "split", "label", "text")
     assert sorted(map(tuple, label_jobs.audit_labelled_comments(spark, sf_odd).collect())) == sorted(audited([tuple(r) for r in texts.collect()]))
+
+
+def test_audit_of_more_texts_than_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(word_tables, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(word_tables, "COMMON_WORDS", 2)
+    rows = [(i, ("train", "test")[i % 2], i % 3 % 2, f"text {i * i % 7}") for i in range(30)]
+    got = datasets.audit_copies(spark.createDataFrame(rows, "sample_id long, split string, label int, text string"))
+    assert sorted(map(tuple, got.drop("split", "label", "text").collect())) == sorted(audited(rows))
