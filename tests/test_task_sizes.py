@@ -1,8 +1,8 @@
-"""How work is dealt over tasks."""
+"""How work and files are dealt over tasks."""
 
 from pyspark.sql import functions as F
 
-from reviewlens.sources import tables
+from reviewlens.sources import csv_files, tables
 
 
 def test_larger_tables_get_more_parts(spark, tmp_path, monkeypatch):
@@ -12,3 +12,10 @@ def test_larger_tables_get_more_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "TASK_BYTES", 50_000)
     assert tables.spread(rows).rdd.getNumPartitions() > 20
     assert tables.spread(rows).count() == 20_000
+
+
+def test_products_are_not_split_over_all_tasks(spark, tmp_path):
+    rows = spark.range(400).repartition(8).select((F.col("id") % 5).alias("item_id"), *[F.lit("x").alias(c) for c in ("rating", "comment", "order_id", "time")])
+    csv_files.write_review_csv(rows, str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("item_id=*/*.csv"))) == 5
+    assert csv_files.read_review_csv_files(spark, str(tmp_path / "csv")).count() == 400
