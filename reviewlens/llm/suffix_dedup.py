@@ -287,23 +287,24 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.where(F.col(id_col).isNotNull() & (F.octet_length(text_col) >= LENGTH)).select(F.monotonically_increasing_id().alias("n"), F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     texts = scratch.store(texts.withColumn("slice", F.when(F.octet_length("text") < LONG_TEXT, F.floor(F.col("n") / SLICE_ROWS)).otherwise(-1 - F.col("n"))).drop("n"), "texts")
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    # Digests don't compress, so they are taken anew wherever passages are read instead of being stored with them.
     digests = [F.xxhash64("gram", "passage").alias("a"), F.xxhash64("passage", "gram").alias("b")]
-    found = scratch.store(_shared_passages(texts, scratch, 1 + size // BUCKET_BYTES).select("*", *digests), "passages")
+    found = scratch.store(_shared_passages(texts, scratch, 1 + size // BUCKET_BYTES), "passages")
     scratch.keep_only(found)
 
-    distinct = scratch.store(found.groupBy("gram", "passage").agg(F.min("doc").alias("doc"), F.max("doc").alias("last")).select("*", *digests), "distinct-passages")
+    distinct = scratch.store(found.groupBy("gram", "passage").agg(F.min("doc").alias("doc"), F.max("doc").alias("last")), "distinct-passages")
     groups = F.lit(1 + distinct.count() // GROUP_ROWS)
     common = scratch.store(distinct.groupBy("gram").count().where(F.col("count") > COMMON_ROWS).select("gram"), "common-anchors")
-    owned = distinct.join(common, "gram", "left_anti").groupBy(F.pmod("gram", groups)).applyInArrow(owners, "a long, b long, from int, to int, first long")
+    owned = distinct.join(common, "gram", "left_anti").select("*", *digests).groupBy(F.pmod("gram", groups)).applyInArrow(owners, "a long, b long, from int, to int, first long")
     strings = distinct.join(common, "gram", "left_semi").withColumn("from", F.explode(F.sequence(F.lit(0), F.octet_length("passage") - LENGTH)))
-    strings = strings.select("a", "b", "doc", "last", "from", F.substring("passage", F.col("from") + 1, F.lit(LENGTH)).alias("string"))
+    strings = strings.select(*digests, "doc", "last", "from", F.substring("passage", F.col("from") + 1, F.lit(LENGTH)).alias("string"))
     # Most strings at the edge of a common one stand in one passage only and need no partner.
     shared = scratch.store(strings.groupBy("string").agg(F.min("doc").alias("least"), F.count("*").alias("n")).where("n > 1").select("string", "least"), "shared-strings")
     split = strings.join(shared, "string", "left").withColumn("first", F.coalesce("least", "doc")).where("first < last")
     owned = scratch.store(owned.union(split.select("a", "b", "from", F.col("from").alias("to"), "first")), "owners")
     span = F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to") + LENGTH).alias("end"))
     # Repeated rows have the same spans, which become one.
-    spans = found.select("doc", "text_hash", "start", "a", "b").join(owned, ["a", "b"]).where("first < doc").groupBy("doc", "text_hash").agg(F.collect_list(span).alias("spans"))
+    spans = found.select("doc", "text_hash", "start", *digests).join(owned, ["a", "b"]).where("first < doc").groupBy("doc", "text_hash").agg(F.collect_list(span).alias("spans"))
 
     def merge(column: pa.Array) -> pa.Array:
         sizes = pc.list_value_length(column).to_numpy()

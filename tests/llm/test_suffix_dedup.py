@@ -96,3 +96,13 @@ def test_common_strings_are_split_over_tasks(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_passages_are_stored_without_digests(spark, monkeypatch):
+    stored, store = {}, suffix_dedup.Scratch.store
+    monkeypatch.setattr(suffix_dedup.Scratch, "store", lambda self, df, name: stored.update({name: df.columns}) or store(self, df, name))
+    shared = "a passage of well over fifty bytes that both of these documents hold"
+    docs = spark.createDataFrame([(1, f"one {shared}"), (2, f"two {shared}")], "doc_id long, text string")
+    assert {r["doc"] for r in suffix_dedup.repeated_spans(docs).collect()} == {2}
+    assert stored["passages"] == ["doc", "text_hash", "start", "gram", "passage"]
+    assert stored["distinct-passages"] == ["gram", "passage", "doc", "last"]
