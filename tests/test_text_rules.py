@@ -213,3 +213,19 @@ def test_expansion_holding_a_tab_is_segmented_like_plain_python(spark):
     df = spark.createDataFrame([("k c",)], "c string")
     out = serving_profile(res).apply(df, "c", "p").first()["p"]
     assert out == B.serving("k c", {"emoticon": [], "phrase_abbr": [], "token_abbr": [("k", "a\tb")]}, set(), ["a b"])
+
+
+def test_every_character_is_treated_alike_with_and_without_shortcuts(spark):
+    """Squeezed texts skip searches that can't find anything; a character of any kind must not slip through."""
+    chars = [chr(i) for i in (*range(1, 0x3100), *range(0xFE00, 0xFF20), *range(0x1D7C0, 0x1D800), *range(0x1F000, 0x1FB00))]
+    texts = spark.createDataFrame([(f"a{c}b đẹp",) for c in chars], "t string")
+    steps = (text.drop_digit_tokens, text.remove_emoji, text.strip_symbols, text.collapse_repeats)
+    differ = [~step(F.col("t"), True).eqNullSafe(step(F.col("t"), False)) for step in steps]
+    assert texts.select(*[F.count_if(d) for d in differ]).first() == (0,) * len(steps)
+
+
+def test_whitespace_of_every_kind_is_stripped(spark):
+    spaces = [c for c in map(chr, range(0x3100)) if c.isspace()]
+    assert apply_col(spark, text.strip_ws, [f" {c} a{c}b{c} " for c in spaces]) == [f"a{c}b" for c in spaces]
+    assert apply_col(spark, text.squeeze_spaces, [f"  {c}  a   {c}   b {c}" for c in spaces]) == [f"a {c} b" if c != " " else "a b" for c in spaces]
+    assert apply_col(spark, text.squeeze_spaces, ["", " ", "   ", None]) == ["", "", "", None]
