@@ -14,6 +14,14 @@ def test_larger_tables_get_more_parts(spark, tmp_path, monkeypatch):
     assert tables.spread(rows).count() == 20_000
 
 
+def test_repeated_texts_get_more_parts(spark, tmp_path, monkeypatch):
+    spark.range(20_000).select(F.lit("the same text").alias("text")).coalesce(1).write.parquet(str(tmp_path / "t"))
+    monkeypatch.setattr(tables, "TASK_ROWS", 1_000)
+    rows = tables.spread(spark.read.parquet(str(tmp_path / "t")))
+    assert rows.rdd.getNumPartitions() == 20
+    assert max(rows.rdd.glom().map(len).collect()) <= 1_100
+
+
 def test_products_are_not_split_over_all_tasks(spark, tmp_path):
     rows = spark.range(400).repartition(8).select((F.col("id") % 5).alias("item_id"), *[F.lit("x").alias(c) for c in ("rating", "comment", "order_id", "time")])
     csv_files.write_review_csv(rows, str(tmp_path / "csv"))
