@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from reviewlens.operators import consolidate
 from reviewlens.sources import csv_files, tables
 
 
@@ -27,3 +28,16 @@ def test_products_are_not_split_over_all_tasks(spark, tmp_path):
     csv_files.write_review_csv(rows, str(tmp_path / "csv"))
     assert len(list((tmp_path / "csv").glob("item_id=*/*.csv"))) == 5
     assert csv_files.read_review_csv_files(spark, str(tmp_path / "csv")).count() == 400
+
+
+def test_documents_are_parsed_after_they_are_spread(spark, sf_small):
+    sources = [tables.read_table(spark, sf_small, t) for t in ("feed_messages", "rating_pages", "crawl_exports")]
+    plan = consolidate.review_versions(*map(tables.spread, sources))._jdf.queryExecution().optimizedPlan().toString()
+    scans = [part.split("Relation")[0] for part in plan.split("Repartition")[1:]]
+    assert len(scans) == 3
+    assert not any(parser in scan for scan in scans for parser in ("parseJson", "regexp_extract_all", "from_json"))
+
+
+def test_null_and_empty_arrays_give_no_rows(spark):
+    rows = spark.createDataFrame([(1, ["a", None]), (2, []), (3, None)], "id int, found array<string>")
+    assert sorted(map(tuple, tables.exploded(rows, ("id",), "found", "place", "element").collect())) == [(1, 0, "a"), (1, 1, None)]
