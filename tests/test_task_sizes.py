@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from reviewlens.operators import consolidate
+from reviewlens.operators import classify, consolidate
 from reviewlens.sources import csv_files, tables
 
 
@@ -41,3 +41,18 @@ def test_documents_are_parsed_after_they_are_spread(spark, sf_small):
 def test_null_and_empty_arrays_give_no_rows(spark):
     rows = spark.createDataFrame([(1, ["a", None]), (2, []), (3, None)], "id int, found array<string>")
     assert sorted(map(tuple, tables.exploded(rows, ("id",), "found", "place", "element").collect())) == [(1, 0, "a"), (1, 1, None)]
+
+
+def test_texts_are_split_once_for_all_fits(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(n):
+        read.add(1)
+        return "good and cheap" if n % 2 else "bad and dear"
+
+    train = spark.range(40).select(text("id").alias("text"), (F.col("id") % 2).cast("double").alias("label_d"), (F.col("id") % 5).cast("int").alias("fold"))
+    model = classify.tune("logistic", train).bestModel
+    assert read.value == 40
+    told = model.transform(spark.createDataFrame([("good and cheap",), ("bad and dear",)], "text string"))
+    assert [r["prediction"] for r in told.collect()] == [1.0, 0.0]
