@@ -137,7 +137,10 @@ class _Merged:
         """Let ``merge`` find the ids of those that are not known, given their positions in ``hashes``."""
         if len(self.hashes) > REMEMBERED:
             self.__init__()
-        new = np.flatnonzero(~np.isin(hashes, self.hashes))
+        # A search in the sorted hashes costs by what is looked up; np.isin would go through all that is remembered.
+        new = np.flatnonzero(np.searchsorted(self.hashes, hashes) == np.searchsorted(self.hashes, hashes, "right"))
+        if not len(new):
+            return
         lists = merge(new)
         counts = np.array([len(ids) for ids in lists], np.int64)
         order = np.argsort(hashes[new])

@@ -1,6 +1,7 @@
 import os
 import random
 from hashlib import sha256
+from time import process_time
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 import tiktoken
 
 from reviewlens.llm import jobs
-from reviewlens.llm.byte_pairs import PART_CHARS, SPLIT, BytePairs, PerfectHash, decode_ids, encode_text, merge_pairs, read_ranks
+from reviewlens.llm.byte_pairs import PART_CHARS, SPLIT, BytePairs, PerfectHash, _Merged, decode_ids, encode_text, merge_pairs, read_ranks
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +45,26 @@ def test_merging_takes_the_least_rank_first():
         assert merge_pairs(word, ranks) == merged_one_by_one(word, ranks)
 
 
+def test_known_words_are_found_without_going_through_all_that_is_remembered():
+    hashes = np.random.default_rng(3).permutation(np.arange(1, 800_001, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    merged = _Merged()
+    ids_of = lambda new: [[int(i), 7] for i in new]
+    merged.add(hashes, ids_of)
+
+    def seconds(call):
+        times = []
+        for _ in range(5):
+            start = process_time()
+            call()
+            times.append(process_time() - start)
+        return min(times)
+
+    assert seconds(lambda: merged.add(hashes[:500], ids_of)) < seconds(lambda: np.sort(hashes)) / 5
+    merged.add(np.array([5, 6], np.uint64), lambda new: [[1, 2, 3]] * len(new))
+    firsts, counts = merged.find(np.r_[hashes[:500], np.uint64(5)])
+    assert merged.ids[firsts[:500]].tolist() == list(range(500)) and counts.tolist() == [2] * 500 + [3]
+
+
 def test_texts_give_the_ids_of_the_reference_library_and_come_back(spark, ranks):
     r = random.Random(2)
     # Texts made up for the test: odd white space, scripts, symbols, names of special tokens.
