@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.functions import rewrite, text
-from reviewlens.operators.cleaning import serving_profile, training_profile
+from reviewlens.operators.cleaning import SERVING_STEPS, TRAINING_STEPS, apply_step, serving_profile, training_profile
 from reviewlens.sources.dictionaries import CleaningResources
 from reviewlens.sources.tables import read_table
 
@@ -229,3 +229,30 @@ def test_whitespace_of_every_kind_is_stripped(spark):
     assert apply_col(spark, text.strip_ws, [f" {c} a{c}b{c} " for c in spaces]) == [f"a{c}b" for c in spaces]
     assert apply_col(spark, text.squeeze_spaces, [f"  {c}  a   {c}   b {c}" for c in spaces]) == [f"a {c} b" if c != " " else "a b" for c in spaces]
     assert apply_col(spark, text.squeeze_spaces, ["", " ", "   ", None]) == ["", "", "", None]
+
+
+# A made-up dictionary; one expansion holds a tab.
+SPACED = CleaningResources(
+    stop_words={"space": ["và"], "underscore": ["và"]},
+    rules={"emoticon": [(":)", "🙂")], "phrase_abbr": [("sp", "sản\tphẩm")], "token_abbr": [("k", "không"), ("bỏ", "")]},
+    lexicon=["giao hàng", "sản phẩm"],
+)
+
+
+def test_whitespace_is_no_longer_looked_for_once_only_spaces_are_left(spark):
+    plain = CleaningResources(SPACED.stop_words, {"emoticon": [(":)", "🙂")], "token_abbr": [("k", "không")]}, SPACED.lexicon)
+    cleaned = serving_profile(plain).apply(spark.createDataFrame([("a",)], "t string"), "t", "p")
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count(text._STRIP) == 1
+
+
+def test_profiles_equal_their_steps_applied_one_by_one(spark):
+    """Steps in a profile spare searches by what earlier steps leave; alone they spare none."""
+    spaces = [c for c in map(chr, range(0x3100)) if c.isspace()]
+    made = ["", " ", None, "và", "bỏ", "k bỏ k", "sp", "giao  hàng", "@a b.c", "12", ":)", "kk kkk", "www.a", "sp k và 1 :)"]
+    made += [f"{a}sp{c}k{c}.{c}giao{c}hàng{a}:){c}haha{c}1a{c}😍{c}#b{c}và{c}tốtt{a}" for c in spaces for a in ("", c, ". ")]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(made)], "i int, t string").repartition(1)
+    for profile, names in ((serving_profile, SERVING_STEPS), (training_profile, TRAINING_STEPS)):
+        one_by_one = rows.withColumn("p", F.col("t"))
+        for name in names:
+            one_by_one = apply_step(one_by_one, name, SPACED, "p", "p")
+        assert sorted(profile(SPACED).apply(rows, "t", "p").collect()) == sorted(one_by_one.collect())
